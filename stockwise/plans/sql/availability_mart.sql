@@ -1,0 +1,2 @@
+WITH @{cte_mart}
+SELECT * FROM mart

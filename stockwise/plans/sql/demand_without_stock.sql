@@ -1,0 +1,18 @@
+WITH @{cte_inventory},
+@{cte_sales_demand},
+@{cte_purchase_supply},
+keys AS (
+    SELECT Material, Plant, StorageLocation FROM sales
+    UNION
+    SELECT Material, Plant, StorageLocation FROM purchase
+)
+SELECT k.Material, k.Plant, k.StorageLocation, s.RequestedQuantity, s.OpenConfdDelivQtyInOrdQtyUnit,
+    po.PurchaseOrderQtyATP
+FROM keys k
+LEFT JOIN sales s ON s.Material IS NOT DISTINCT FROM k.Material AND s.Plant IS NOT DISTINCT FROM k.Plant
+    AND s.StorageLocation IS NOT DISTINCT FROM k.StorageLocation
+LEFT JOIN purchase po ON po.Material IS NOT DISTINCT FROM k.Material AND po.Plant IS NOT DISTINCT FROM k.Plant
+    AND po.StorageLocation IS NOT DISTINCT FROM k.StorageLocation
+WHERE NOT EXISTS (
+    SELECT 1 FROM inventory inv
+    WHERE inv.Material = k.Material AND inv.Plant = k.Plant AND inv.StorageLocation = k.StorageLocation)

@@ -1,0 +1,12 @@
+WITH @{cte_stock_groups},
+@{cte_stock_targets}
+SELECT g.Material, g.Plant, g.StorageLocation, g.MaterialBaseUnit,
+    g.Inbound_ShippingQty AS InboundBefore,
+    CAST(CASE WHEN g.StorageLocation = t.TargetStorageLocation AND u.UnassignedInbound IS NOT NULL
+              THEN u.UnassignedInbound ELSE 0 END AS DECIMAL(38,0)) AS InboundCredit,
+    CAST(g.Inbound_ShippingQty + CASE WHEN g.StorageLocation = t.TargetStorageLocation AND u.UnassignedInbound IS NOT NULL
+              THEN u.UnassignedInbound ELSE 0 END AS DECIMAL(38,0)) AS InboundAfter
+FROM stock_groups g
+LEFT JOIN targets t ON t.Material = g.Material AND t.Plant = g.Plant
+LEFT JOIN unassigned u ON u.Material = g.Material AND u.Plant = g.Plant
+WHERE coalesce(trim(g.StorageLocation, ' '), '') <> ''

@@ -1,0 +1,2 @@
+WITH @{cte_inventory}
+SELECT * FROM inventory

@@ -1,0 +1,10 @@
+WITH @{cte_inventory},
+@{cte_sales_demand},
+@{cte_future_demand},
+@{cte_purchase_supply}
+SELECT inv.Material, inv.Plant, inv.StorageLocation, inv.MaterialBaseUnit, inv.TotalOnHand,
+    s.RequestedQuantity, s.SalesOrderItemCount, f.FutureRequestedQty, po.PurchaseOrderQtyATP
+FROM inventory inv
+LEFT JOIN sales s ON s.Material = inv.Material AND s.Plant = inv.Plant AND s.StorageLocation = inv.StorageLocation
+LEFT JOIN future f ON f.Material = inv.Material AND f.Plant = inv.Plant AND f.StorageLocation = inv.StorageLocation
+LEFT JOIN purchase po ON po.Material = inv.Material AND po.Plant = inv.Plant AND po.StorageLocation = inv.StorageLocation

@@ -1,0 +1,31 @@
+WITH @{cte_mart}
+SELECT 'sales_demand' AS model_name, CAST(count(*) AS BIGINT) AS row_count,
+    CAST(count(DISTINCT (Material, Plant, StorageLocation)) FILTER (
+        WHERE Material IS NOT NULL AND Plant IS NOT NULL AND StorageLocation IS NOT NULL) AS BIGINT) AS distinct_keys,
+    count(*) FILTER (WHERE Material IS NULL OR Plant IS NULL OR StorageLocation IS NULL) = 0
+        AND count(DISTINCT (Material, Plant, StorageLocation)) FILTER (
+            WHERE Material IS NOT NULL AND Plant IS NOT NULL AND StorageLocation IS NOT NULL) = count(*) AS is_unique
+FROM sales
+UNION ALL
+SELECT 'future_demand', count(*),
+    count(DISTINCT (Material, Plant, StorageLocation)) FILTER (
+        WHERE Material IS NOT NULL AND Plant IS NOT NULL AND StorageLocation IS NOT NULL),
+    count(*) FILTER (WHERE Material IS NULL OR Plant IS NULL OR StorageLocation IS NULL) = 0
+        AND count(DISTINCT (Material, Plant, StorageLocation)) FILTER (
+            WHERE Material IS NOT NULL AND Plant IS NOT NULL AND StorageLocation IS NOT NULL) = count(*)
+FROM future
+UNION ALL
+SELECT 'open_purchase_supply', count(*),
+    count(DISTINCT (Material, Plant, StorageLocation)) FILTER (
+        WHERE Material IS NOT NULL AND Plant IS NOT NULL AND StorageLocation IS NOT NULL),
+    count(*) FILTER (WHERE Material IS NULL OR Plant IS NULL OR StorageLocation IS NULL) = 0
+        AND count(DISTINCT (Material, Plant, StorageLocation)) FILTER (
+            WHERE Material IS NOT NULL AND Plant IS NOT NULL AND StorageLocation IS NOT NULL) = count(*)
+FROM purchase
+UNION ALL
+SELECT 'product_dimension', count(*), count(DISTINCT Material),
+    count(*) FILTER (WHERE Material IS NULL) = 0 AND count(DISTINCT Material) = count(*)
+FROM product_dim
+UNION ALL
+SELECT 'availability_mart', (SELECT count(*) FROM mart), (SELECT count(*) FROM inventory),
+    (SELECT count(*) FROM mart) = (SELECT count(*) FROM inventory)

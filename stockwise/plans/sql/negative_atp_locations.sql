@@ -1,0 +1,8 @@
+WITH @{cte_inventory},
+@{cte_sales_demand}
+SELECT inv.Material, inv.Plant, inv.StorageLocation, inv.MaterialBaseUnit, inv.ValuateFreeStock, inv.TotalOnHand,
+    s.OpenConfdDelivQtyInOrdQtyUnit, s.SalesOrderItemCount,
+    CAST(coalesce(inv.ValuateFreeStock, 0) - coalesce(s.OpenConfdDelivQtyInOrdQtyUnit, 0) AS DECIMAL(38,3)) AS CumATP
+FROM inventory inv
+JOIN sales s ON s.Material = inv.Material AND s.Plant = inv.Plant AND s.StorageLocation = inv.StorageLocation
+WHERE coalesce(inv.ValuateFreeStock, 0) - coalesce(s.OpenConfdDelivQtyInOrdQtyUnit, 0) < 0

@@ -1,0 +1,2 @@
+WITH @{cte_sales_demand}
+SELECT * FROM sales

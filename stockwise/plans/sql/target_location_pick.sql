@@ -1,0 +1,3 @@
+WITH @{cte_stock_groups},
+@{cte_stock_targets}
+SELECT Material, Plant, CAST(NamedGroups AS BIGINT) AS NamedGroups, TargetStorageLocation FROM targets

@@ -1,0 +1,3 @@
+WITH @{cte_stock_groups},
+@{cte_stock_targets}
+SELECT Material, Plant, CAST(UnassignedInbound AS DECIMAL(38,0)) AS UnassignedInbound FROM unassigned
