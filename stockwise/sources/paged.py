@@ -1,0 +1,177 @@
+"""Keyset-paged scan as a Spark Python Data Source.
+
+An entity is read in pages ordered by its full key: each page holds the next N
+rows after the last key of the previous page, so no row is lost or repeated at a
+page boundary (paging on part of the key would skip the rest of a key's rows).
+The key space is split into ranges, one input partition per range, and every
+partition pages through its own range on an executor. A fetch error fails the
+task and so the scan; nothing partial is returned.
+
+With ``distinctKeys`` the scan keeps only the first row of each key in fetch
+order, which is how re-fetched copies are dropped while paging.
+
+Pages come from a page fetcher. The one provided here serves landed Parquet
+extracts: it reads a range once (filter pushed into the Parquet reader), sorts it
+by key, and answers "next N after cursor" from that sorted range.
+"""
+
+from __future__ import annotations
+
+import bisect
+import json
+from collections.abc import Iterator, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+FORMAT = "keyset_pages"
+DEFAULT_PAGE_SIZE = 5000
+
+
+class KeyRange(InputPartition):
+    """Keys ``low <= key < high``; ``None`` leaves a side open."""
+
+    def __init__(self, low: list | None, high: list | None):
+        super().__init__((low, high))
+        self.low = low
+        self.high = high
+
+
+def _sort_key(values: Sequence) -> tuple:
+    # NULL sorts before any value, like the source's key order.
+    return tuple((v is not None, v) for v in values)
+
+
+class ParquetPageFetcher:
+    """Pages of one key range of a landed Parquet extract, in key order."""
+
+    def __init__(self, path: str, columns: list[str], keys: list[str], order: list[str], key_range: KeyRange):
+        import pyarrow.dataset as ds
+
+        dataset = ds.dataset(path, format="parquet")
+        flt = None
+        if key_range.low is not None:
+            flt = _tuple_compare(keys, key_range.low, ">=")
+        if key_range.high is not None:
+            hi = _tuple_compare(keys, key_range.high, "<")
+            # Rows with a NULL key part sort first, so they belong to the first range.
+            flt = (hi | _any_null(keys)) if flt is None else (flt & hi)
+        table = dataset.to_table(columns=list(dict.fromkeys(columns + order)), filter=flt)
+        rows = table.to_pylist()
+        rows.sort(key=lambda r: _sort_key([r[c] for c in order]))
+        self._rows = rows
+        self._keys = [_sort_key([r[k] for k in keys]) for r in rows]
+        self._key_names = keys
+
+    def page(self, after: list | None, size: int) -> list[dict]:
+        start = 0 if after is None else bisect.bisect_right(self._keys, _sort_key(after))
+        return self._rows[start:start + size]
+
+
+def _tuple_compare(keys: list[str], bound: list, op: str):
+    """Arrow expression for ``(k1, k2, ...) >= bound`` or ``< bound``, compared left to right."""
+    import pyarrow.dataset as ds
+
+    expr = None
+    for i in range(len(keys) - 1, -1, -1):
+        col, val = ds.field(keys[i]), bound[i]
+        if expr is None:
+            expr = (col >= val) if op == ">=" else (col < val)
+        else:
+            expr = ((col > val) if op == ">=" else (col < val)) | ((col == val) & expr)
+    return expr
+
+
+def _any_null(keys: list[str]):
+    import pyarrow.dataset as ds
+
+    expr = None
+    for k in keys:
+        step = ds.field(k).is_null()
+        expr = step if expr is None else (expr | step)
+    return expr
+
+
+class KeysetPagedReader(DataSourceReader):
+    def __init__(self, options: dict, schema: T.StructType):
+        self.path = options["path"]
+        self.keys = [k for k in options["keys"].split(",") if k]
+        self.order = [k for k in options.get("order", options["keys"]).split(",") if k]
+        self.page_size = int(options.get("pageSize", DEFAULT_PAGE_SIZE))
+        self.distinct_keys = options.get("distinctKeys", "false").lower() == "true"
+        self.ranges = json.loads(options.get("ranges", "[]"))
+        self.columns = [f.name for f in schema.fields]
+        if self.page_size < 1:
+            raise ValueError("pageSize must be at least 1")
+
+    def partitions(self) -> list[KeyRange]:
+        if not self.ranges:
+            return [KeyRange(None, None)]
+        bounds = [None, *self.ranges, None]
+        return [KeyRange(bounds[i], bounds[i + 1]) for i in range(len(bounds) - 1)]
+
+    def read(self, partition: KeyRange) -> Iterator[tuple]:
+        fetcher = ParquetPageFetcher(self.path, self.columns, self.keys, self.order, partition)
+        cursor = None
+        last_emitted = None
+        while True:
+            page = fetcher.page(cursor, self.page_size)
+            if not page:
+                return
+            for row in page:
+                key = [row[k] for k in self.keys]
+                if self.distinct_keys and key == last_emitted:
+                    continue
+                last_emitted = key
+                yield tuple(row[c] for c in self.columns)
+            cursor = [page[-1][k] for k in self.keys]
+            if len(page) < self.page_size:
+                return
+
+
+class KeysetPagedSource(DataSource):
+    """``spark.read.format("keyset_pages")`` over a landed Parquet extract."""
+
+    @classmethod
+    def name(cls) -> str:
+        return FORMAT
+
+    def schema(self):
+        raise ValueError("keyset_pages needs a declared schema: use .schema(...)")
+
+    def reader(self, schema: T.StructType) -> DataSourceReader:
+        return KeysetPagedReader(self.options, schema)
+
+
+def key_ranges(df: DataFrame, keys: Sequence[str], parts: int) -> list[list]:
+    """Split points of the key space into about ``parts`` ranges, sampled by Spark's range partitioner.
+
+    Only one key per range reaches the driver.
+    """
+    if parts <= 1:
+        return []
+    ranged = df.select(*keys).repartitionByRange(parts, *keys)
+    firsts = ranged.groupBy(F.spark_partition_id().alias("p")).agg(
+        F.min(F.struct(*[F.col(k) for k in keys])).alias("first"))
+    rows = sorted((r["first"] for r in firsts.collect() if r["first"] is not None),
+                  key=lambda s: _sort_key(list(s)))
+    return [list(r) for r in rows[1:]]
+
+
+def keyset_paged_scan(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],
+                      page_size: int = DEFAULT_PAGE_SIZE, ranges: Sequence[Sequence] = (),
+                      order: Sequence[str] | None = None, distinct_keys: bool = False) -> DataFrame:
+    """Read ``path`` page by page in key order, one input partition per key range."""
+    spark.dataSource.register(KeysetPagedSource)
+    reader = (
+        spark.read.format(FORMAT).schema(schema)
+        .option("path", path)
+        .option("keys", ",".join(keys))
+        .option("order", ",".join(order or keys))
+        .option("pageSize", str(int(page_size)))
+        .option("distinctKeys", str(bool(distinct_keys)).lower())
+        .option("ranges", json.dumps([list(r) for r in ranges]))
+    )
+    return reader.load()
