@@ -40,7 +40,11 @@ def delimited_export(df: DataFrame, path: str) -> None:
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, header: bool,
                    empty_as_null: bool = True) -> DataFrame:
-    """Read pipe-separated files back with a declared schema, spaces kept."""
+    """Read pipe-separated files back with a declared schema, spaces kept.
+
+    With ``empty_as_null=False`` an empty field reads as ``''``; that is exact for
+    scrubbed exports, which never hold NULL.
+    """
     reader = (
         spark.read.schema(schema)
         .option("sep", SEPARATOR)
@@ -52,9 +56,10 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, header:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
     )
+    rows = reader.csv(path)
     if not empty_as_null:
-        reader = reader.option("nullValue", "\u0000null\u0000").option("emptyValue", "")
-    return reader.csv(path)
+        rows = rows.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in rows.columns])
+    return rows
 
 
 def scrub_all(df: DataFrame) -> DataFrame:

@@ -82,8 +82,13 @@ def chunked_parallel_export(spark: SparkSession, source_dir: str, chunk_size: in
 
 
 def _change_order() -> list:
-    """Version order of product records: change instant, then landing time and position."""
-    return [epoch_millis(F.col("LastChangeDateTime")), F.col("landed_at"), F.col("page_no"), F.col("page_row")]
+    """Version order of product records: change instant, then landing time and position.
+
+    Rows tied on all of these are ordered by their values (NULL lowest), so the pick is
+    deterministic.
+    """
+    return [epoch_millis(F.col("LastChangeDateTime")), F.col("landed_at"), F.col("page_no"), F.col("page_row"),
+            F.struct(*[F.col(c) for c in PRODUCT_COLUMNS])]
 
 
 def keyed_upsert(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:

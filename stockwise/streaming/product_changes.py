@@ -30,6 +30,8 @@ from stockwise.session import checkpoint_root, source_tag
 from stockwise.sources.landed import landed_path, read_landed
 
 ORDER_COLUMNS = ("_instant", "_is_change", "_landed_at", "_page_no", "_page_row")
+# Layout and merge-rule version of the stored stream state; a new version starts from a fresh state.
+STATE_VERSION = "state-1"
 _VERSION = re.compile(r"v=(\d+)\.([0-9a-f]+)")
 
 
@@ -48,8 +50,9 @@ def _versioned(df: DataFrame, is_change: bool) -> DataFrame:
 def merge_latest(current: DataFrame, changes: DataFrame) -> DataFrame:
     """Latest version per product of a snapshot (with ordering fields) and a batch of change rows."""
     both = current.unionByName(_versioned(changes, True))
-    return last_per_key(both, ["Product"], [F.col(c) for c in ORDER_COLUMNS],
-                        columns=[*PRODUCT_COLUMNS, *ORDER_COLUMNS])
+    # Versions tied on every ordering field are ordered by their values, so the pick is deterministic.
+    order = [F.col(c) for c in ORDER_COLUMNS] + [F.struct(*[F.col(c) for c in PRODUCT_COLUMNS])]
+    return last_per_key(both, ["Product"], order, columns=[*PRODUCT_COLUMNS, *ORDER_COLUMNS])
 
 
 def _fs(spark: SparkSession, path: str):
@@ -74,10 +77,9 @@ def committed_snapshots(spark: SparkSession, snapshots: str) -> dict[int, str]:
 class SnapshotWriter:
     """``foreachBatch`` function that turns each change batch into the next snapshot."""
 
-    def __init__(self, spark: SparkSession, snapshots: str, base_dir: str):
+    def __init__(self, snapshots: str, base_dir: str):
         self.snapshots = snapshots.rstrip("/")
         self.base_dir = base_dir
-        self.spark = spark
 
     def starting_snapshot(self, spark: SparkSession) -> DataFrame:
         return _versioned(read_landed(spark, self.base_dir, "products"), False)
@@ -102,7 +104,7 @@ def latest_snapshot(spark: SparkSession, snapshots: str) -> DataFrame | None:
 
 def stream_locations(spark: SparkSession, source_dir: str) -> tuple[str, str]:
     """Checkpoint and snapshot folders of the stream for one input folder, under the checkpoint root."""
-    root = f"{checkpoint_root(spark)}/stockwise/product_change_stream/{source_tag(source_dir)}"
+    root = f"{checkpoint_root(spark)}/stockwise/product_change_stream/{STATE_VERSION}/{source_tag(source_dir)}"
     return f"{root}/checkpoint", f"{root}/snapshots"
 
 
@@ -130,7 +132,7 @@ def run_product_change_stream(spark: SparkSession, source_dir: str, changes_path
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
     changes = reader.parquet(path)
-    query = (changes.writeStream.foreachBatch(SnapshotWriter(spark, snapshots, source_dir))
+    query = (changes.writeStream.foreachBatch(SnapshotWriter(snapshots, source_dir))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     snapshot = latest_snapshot(spark, snapshots)

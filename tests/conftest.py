@@ -6,6 +6,7 @@ import datetime as dt
 import math
 import os
 import tempfile
+import uuid
 from collections import Counter
 from decimal import Decimal
 from pathlib import Path
@@ -14,7 +15,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from stockwise.session import build_session
+from stockwise.session import build_session, checkpoint_root
 
 TABLES = (
     "stock_lines", "sales_orders", "sales_order_items", "sales_schedule_lines", "purchase_order_items",
@@ -61,6 +62,12 @@ def spark(scratch: Path) -> SparkSession:
     session.stop()
 
 
+def fresh_stream_state(spark: SparkSession) -> dict[str, str]:
+    """Checkpoint and snapshot folders of a new stream state below the session's checkpoint root."""
+    root = f"{checkpoint_root(spark)}/stockwise-tests/{uuid.uuid4().hex}"
+    return {"checkpoint": f"{root}/checkpoint", "snapshots": f"{root}/snapshots"}
+
+
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for t in TABLES:
@@ -86,7 +93,7 @@ def _norm(v):
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if hasattr(v, "asDict"):
-        return tuple((k, _norm(x)) for k, x in v.asDict().items())
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
