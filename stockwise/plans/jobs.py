@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from stockwise.operators.ordering import with_position
 from stockwise.plans import availability as avail
 from stockwise.plans import demand, inventory, products as prod, supply
 from stockwise.schemas import BILLING_ITEM_COLUMNS, HIERARCHY_COLUMNS, PRODUCT_COLUMNS, STOCK_COLUMNS
-from stockwise.session import resolve_as_of, table_root
+from stockwise.session import resolve_as_of, run_concurrently, table_root
 from stockwise.sinks.tables import replace_table
 from stockwise.sources.landed import read_landed, without_metadata
 
@@ -225,12 +226,12 @@ def availability_mart(spark: SparkSession, source_dir: str, as_of: dt.date | str
     """
     day = resolve_as_of(spark, as_of)
     parts = _summaries(spark, source_dir, day)
-    stored = {
-        "inventory": replace_table(parts["inventory"], _stored(spark, "INT_Inventory", target_dir)),
-        "sales": replace_table(parts["sales"], _stored(spark, "INT_Sales", target_dir)),
-        "purchase": replace_table(parts["purchase"], _stored(spark, "INT_PurchaseOrders", target_dir)),
-        "products": replace_table(parts["products"], _stored(spark, "INT_Products", target_dir)),
-    }
+    tables = {"inventory": "INT_Inventory", "sales": "INT_Sales", "purchase": "INT_PurchaseOrders",
+              "products": "INT_Products"}
+    written = run_concurrently([
+        partial(replace_table, parts[key], _stored(spark, name, target_dir)) for key, name in tables.items()
+    ])
+    stored = dict(zip(tables, written))
     mart = avail.availability_mart(stored["inventory"], stored["sales"], parts["future"],
                                    stored["purchase"], stored["products"])
     return replace_table(mart, _stored(spark, "MART_Availability", target_dir))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from stockwise.operators import cleaning, profiling
 from stockwise.operators.aggregations import first_per_key
 from stockwise.operators.filters import org_range_filter
 from stockwise.schemas import BILLING_ITEM_COLUMNS, STOCK_COLUMNS
-from stockwise.session import table_root
+from stockwise.session import run_concurrently, table_root
 from stockwise.sinks.tables import replace_table
 from stockwise.sources.landed import read_landed, without_metadata
 
@@ -71,12 +72,13 @@ def staging_full_load(spark: SparkSession, source_dir: str, target_dir: str | No
                       specs: Sequence[StagingSpec] = STAGING_SPECS) -> DataFrame:
     """Replace every staging table from the landed extracts; one report row per table."""
     root = (target_dir or table_root(spark)).rstrip("/")
-    report = []
-    for spec in specs:
-        landed = read_landed(spark, source_dir, spec.extract)
-        staged, dates = stage_frame(landed, spec)
+
+    def load(spec: StagingSpec) -> tuple[str, int, int, int]:
+        staged, dates = stage_frame(read_landed(spark, source_dir, spec.extract), spec)
         stored = replace_table(staged, f"{root}/{spec.table}")
-        report.append((spec.table, stored.count(), len(stored.columns), len(dates)))
+        return spec.table, stored.count(), len(stored.columns), len(dates)
+
+    report = run_concurrently([partial(load, spec) for spec in specs])
     schema = "staging_table string, rows_written bigint, columns_written int, date_columns int"
     return spark.createDataFrame(report, schema)
 

@@ -11,11 +11,18 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import SparkSession
 
 TABLE_DIR_CONF = "spark.stockwise.tableDir"
+# Independent Spark jobs a run submits at the same time (writes of separate tables).
+CONCURRENT_JOBS = 4
+
+R = TypeVar("R")
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -96,3 +103,17 @@ def resolve_as_of(spark: SparkSession, as_of: dt.date | str | None) -> dt.date:
     if isinstance(as_of, dt.date):
         return as_of
     return dt.date.fromisoformat(str(as_of))
+
+
+def run_concurrently(tasks: Sequence[Callable[[], R]], workers: int = CONCURRENT_JOBS) -> list[R]:
+    """Run independent Spark actions from a thread pool; results in task order.
+
+    Spark runs jobs from several threads at once, so small independent writes
+    share the executors instead of waiting for each other. The first failure is
+    raised after all tasks have finished.
+    """
+    if len(tasks) <= 1 or workers <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
