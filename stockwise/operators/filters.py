@@ -16,9 +16,9 @@ SALES_ORG_HIGH = "7600"
 
 
 def text_range(c: Column | str, low: str, high: str) -> Column:
-    """``low <= c < high`` by code point; NULL fails."""
+    """``low <= c < high`` by code point; NULL fails (a filter drops NULL), and the range reaches the scan."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.coalesce((c >= F.lit(low)) & (c < F.lit(high)), F.lit(False))
+    return (c >= F.lit(low)) & (c < F.lit(high))
 
 
 def org_range_filter(df: DataFrame, low: str = SALES_ORG_LOW, high: str = SALES_ORG_HIGH,
@@ -47,9 +47,9 @@ def code_in(df: DataFrame, column: str, values: Iterable[str]) -> DataFrame:
 
 
 def is_false(c: Column | str) -> Column:
-    """True only for a false flag; NULL fails."""
+    """True only for a false flag; NULL fails in a filter, and the test reaches the scan."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(~c, F.lit(False))
+    return c == F.lit(False)
 
 
 def on_or_after(day: Column | str, as_of: dt.date) -> Column:

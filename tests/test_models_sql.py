@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import AS_OF, assert_same_bag, data_dir, duck_for, duck_rows, spark_rows
+from support import AS_OF, assert_same_bag, data_dir, duck_for, duck_rows, spark_rows
 from stockwise.plans import jobs, sqltext
 
 MATERIALS = ["ZT10000", "ZT10001"]

@@ -7,7 +7,7 @@ from functools import partial
 
 import pytest
 
-from conftest import AS_OF, assert_same_bag, data_dir, duck_for, duck_rows, fresh_stream_state, spark_rows
+from support import AS_OF, assert_same_bag, data_dir, duck_for, duck_rows, fresh_stream_state, spark_rows
 from stockwise.plans import jobs, sqltext, staging
 from stockwise.sinks import jobs as sink_jobs
 from stockwise.sources import jobs as source_jobs
