@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockwise.session import checkpoint_root
+
 
 def sort_nulls_last(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Ascending sort, NULLs last at every step."""
@@ -20,6 +22,7 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     each range partition's row count gives its starting offset; only one row per
     partition meets in a single task.
     """
+    checkpoint_root(df.sparkSession)
     sorted_rows = df.orderBy(*order).select(
         "*", F.spark_partition_id().alias("__part"), F.monotonically_increasing_id().alias("__id"),
     ).checkpoint(eager=True)

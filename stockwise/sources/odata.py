@@ -48,18 +48,16 @@ def read_json_pages(spark: SparkSession, path: str, record: T.StructType, lenien
 def write_json_pages(records: DataFrame, path: str, page_size: int = 5000) -> None:
     """Write records as page documents of at most ``page_size`` records, one page per line.
 
-    Pages are formed within each partition (by position in the partition), so no
-    record moves and no page grows beyond ``page_size``.
+    Pages are numbered within each partition by the record's position there, so a
+    page never gathers more than ``page_size`` records, however skewed the data.
     """
     cols = records.columns
-    numbered = records.select(
+    # monotonically_increasing_id keeps the record's position within its partition in the low 33 bits.
+    position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    paged = records.select(
         F.struct(*[F.col(f"`{c}`") for c in cols]).alias("record"),
         F.spark_partition_id().alias("part"),
-        F.monotonically_increasing_id().alias("rid"),
-    )
-    first = numbered.groupBy("part").agg(F.min("rid").alias("first"))
-    paged = numbered.join(first, "part").select(
-        "record", "part", F.floor((F.col("rid") - F.col("first")) / F.lit(int(page_size))).alias("page"),
+        F.floor(position / F.lit(int(page_size))).alias("page"),
     )
     pages = paged.groupBy("part", "page").agg(F.collect_list("record").alias(RESULTS))
     pages.select(F.to_json(F.struct(F.struct(F.col(RESULTS)).alias(ENVELOPE)), {"ignoreNullFields": "false"})

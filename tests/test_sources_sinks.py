@@ -106,3 +106,19 @@ def test_delimited_export_quotes_separators(spark, out):
     exports.delimited_export(df, out)
     back = exports.read_delimited(spark, out, df.schema, header=True).first()
     assert tuple(back) == ("a|b", 'say "hi"', "x\ny", "  pad  ", None, None)
+
+
+def test_paged_scan_aborts_on_a_read_error(spark, scratch):
+    items = read_landed(spark, data_dir("sf0.001"), "sales_order_items")
+    missing = str(scratch / "no-such-extract.parquet")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        keyset_paged_scan(spark, missing, without_metadata(items).schema, ["SalesOrder", "SalesOrderItem"]).collect()
+
+
+def test_staging_load_fails_when_an_extract_cannot_be_read(spark, scratch):
+    from stockwise.plans.staging import staging_full_load
+
+    empty = scratch / "no-extracts"
+    empty.mkdir(exist_ok=True)
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        staging_full_load(spark, str(empty), target_dir=str(scratch / "staging-out"))
