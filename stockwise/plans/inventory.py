@@ -56,8 +56,9 @@ def stock_type_pivot(stock: DataFrame, scale: int = 0) -> DataFrame:
     Unknown stock types, ``''`` included, land in no bucket but keep their group.
     Blank locations are kept as stored (NULL, ``''`` and ``' '`` are three groups).
     """
-    rows = distinct_stock(stock)
-    qty = to_quantity(F.col(QUANTITY), scale=scale)
+    rows = distinct_stock(stock).select(
+        *GROUP_KEY, "InventoryStockType", to_quantity(F.col(QUANTITY), scale=scale).alias("__qty"))
+    qty = F.col("__qty")
     kind = F.col("InventoryStockType")
     buckets = []
     for code, name in STOCK_BUCKETS:
