@@ -19,8 +19,10 @@ from __future__ import annotations
 
 import bisect
 import json
+import sys
 from collections.abc import Iterator, Sequence
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -164,6 +166,8 @@ def keyset_paged_scan(spark: SparkSession, path: str, schema: T.StructType, keys
                       page_size: int = DEFAULT_PAGE_SIZE, ranges: Sequence[Sequence] = (),
                       order: Sequence[str] | None = None, distinct_keys: bool = False) -> DataFrame:
     """Read ``path`` page by page in key order, one input partition per key range."""
+    # Ship this module's reader with the job, so executors need not have the package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(KeysetPagedSource)
     reader = (
         spark.read.format(FORMAT).schema(schema)
