@@ -26,6 +26,7 @@ from stockwise.plans import demand, inventory, products as prod, supply
 from stockwise.schemas import BILLING_ITEM_COLUMNS, HIERARCHY_COLUMNS, PRODUCT_COLUMNS, STOCK_COLUMNS
 from stockwise.session import resolve_as_of, run_concurrently, table_root
 from stockwise.sinks.tables import replace_table
+from stockwise.sources import calendar
 from stockwise.sources.landed import read_landed, without_metadata
 
 
@@ -350,6 +351,22 @@ def calendar_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
     return per_day.select("day_date", *[c.alias(n) for n, c in attrs.items()], "orders")
 
 
+def date_dimension(spark: SparkSession, source_dir: str, start_month: int = 4) -> DataFrame:
+    """The calendar over whole years, from the first to the last year of any sales order date.
+
+    One aggregate finds the span (a single row reaches the driver); the days are then
+    generated across the cluster.
+    """
+    headers = _read(spark, source_dir, "sales_orders")
+    days = headers.select(F.explode(F.array(epoch_to_date(F.col("CreationDate")),
+                                            epoch_to_date(F.col("RequestedDeliveryDate")))).alias("d"))
+    span = days.agg(F.min("d").alias("lo"), F.max("d").alias("hi")).first()
+    if span["lo"] is None:
+        return calendar.date_dimension(spark, dt.date(1970, 1, 1), dt.date(1969, 12, 31), start_month)
+    return calendar.date_dimension(spark, dt.date(span["lo"].year, 1, 1), dt.date(span["hi"].year, 12, 31),
+                                   start_month)
+
+
 def fiscal_year(spark: SparkSession, source_dir: str, start_month: int = 4) -> DataFrame:
     """Fiscal year (April to March) of each sales order's creation day."""
     headers = _read(spark, source_dir, "sales_orders").select("SalesOrder", "CreationDate").distinct()

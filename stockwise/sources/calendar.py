@@ -22,12 +22,12 @@ def date_range(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
 
 def date_dimension(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END,
                    fiscal_start_month: int = 4) -> DataFrame:
-    """The 12-column calendar: date, short date text, calendar parts, names, weekend flag, fiscal year."""
+    """The 12-column calendar: timestamp and date, calendar parts, names, weekend flag, fiscal year."""
     days = date_range(spark, start, end)
     attrs = calendar_columns(F.col("date"))
     return days.select(
         F.col("date").cast("timestamp_ntz").alias("date"),
-        F.date_format("date", "yyyy-MM-dd").alias("date_short"),
+        F.col("date").alias("date_short"),
         *[c.alias(n) for n, c in attrs.items()],
         fiscal_year(F.col("date"), fiscal_start_month).alias("fiscal_year"),
     )

@@ -46,6 +46,7 @@ CASES = {
     "quantity_casts": (jobs.quantity_casts, {}),
     "calendar_attributes": (jobs.calendar_attributes, {}),
     "fiscal_year": (jobs.fiscal_year, {}),
+    "date_dimension": (jobs.date_dimension, {}),
     "scrub_text": (jobs.scrub_text, {}),
     "projected_entity_scan": (partial(source_jobs.projected_entity_scan, columns=["ProductType", "ProductGroup"]), {}),
     "product_incremental_extract": (partial(jobs.product_incremental_extract, last_run=LAST_RUN),
