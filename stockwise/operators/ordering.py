@@ -23,7 +23,10 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     partition meets in a single task.
     """
     checkpoint_root(df.sparkSession)
-    sorted_rows = df.orderBy(*order).select(
+    # A unique last sort key lets the range partitioner split a sort key shared by many rows; such rows
+    # are equal in every sort column, so their relative order is free.
+    tagged = df.select("*", F.monotonically_increasing_id().alias("__tie"))
+    sorted_rows = tagged.orderBy(*order, F.col("__tie")).select(
         "*", F.spark_partition_id().alias("__part"), F.monotonically_increasing_id().alias("__id"),
     ).checkpoint(eager=True)
     sizes = sorted_rows.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"), F.min("__id").alias("__first"))

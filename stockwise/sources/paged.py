@@ -17,7 +17,6 @@ by key, and answers "next N after cursor" from that sorted range.
 
 from __future__ import annotations
 
-import bisect
 import json
 import sys
 from collections.abc import Iterator, Sequence
@@ -47,7 +46,13 @@ def _sort_key(values: Sequence) -> tuple:
 
 
 class ParquetPageFetcher:
-    """Pages of one key range of a landed Parquet extract, in key order."""
+    """Pages of one key range of a landed Parquet extract, in key order.
+
+    The range is read once as Arrow (filter pushed into the Parquet reader) and
+    sorted; only the rows of the page being served become Python objects. Pages
+    are asked for in order, so each page resumes where the previous one ended,
+    skipping rows whose key is not greater than the cursor.
+    """
 
     def __init__(self, path: str, columns: list[str], keys: list[str], order: list[str], key_range: KeyRange):
         import pyarrow.dataset as ds
@@ -61,15 +66,21 @@ class ParquetPageFetcher:
             # Rows with a NULL key part sort first, so they belong to the first range.
             flt = (hi | _any_null(keys)) if flt is None else (flt & hi)
         table = dataset.to_table(columns=list(dict.fromkeys(columns + order)), filter=flt)
-        rows = table.to_pylist()
-        rows.sort(key=lambda r: _sort_key([r[c] for c in order]))
-        self._rows = rows
-        self._keys = [_sort_key([r[k] for k in keys]) for r in rows]
-        self._key_names = keys
+        self._table = table.sort_by([(c, "ascending") for c in order], null_placement="at_start")
+        self._keys = keys
+        self._pos = 0
 
     def page(self, after: list | None, size: int) -> list[dict]:
-        start = 0 if after is None else bisect.bisect_right(self._keys, _sort_key(after))
-        return self._rows[start:start + size]
+        if after is not None:
+            cursor = _sort_key(after)
+            while self._pos < self._table.num_rows:
+                head = self._table.slice(self._pos, 1).select(self._keys).to_pylist()[0]
+                if _sort_key([head[k] for k in self._keys]) > cursor:
+                    break
+                self._pos += 1
+        rows = self._table.slice(self._pos, size).to_pylist()
+        self._pos += len(rows)
+        return rows
 
 
 def _tuple_compare(keys: list[str], bound: list, op: str):
