@@ -4,9 +4,10 @@ The hierarchy code of a product comes from its sales-delivery rows: the first by
 sales organisation, channel and hierarchy (NULLs last). Its first six characters
 are the level-2 code, looked up as text in the hierarchy sheet.
 
-The hierarchy sheet is small and fixed-size, so Spark's size check broadcasts it;
-the description and sales-delivery tables grow with the product count and are
-joined by key.
+The level-2 mapping has a few dozen codes that many products share, so it is
+broadcast after a row-count check rather than joined by its hot prefix key; the
+description and sales-delivery tables grow with the product count and are joined
+by product.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwise.operators.aggregations import first_per_key
-from stockwise.operators.joins import prefix_lookup
+from stockwise.operators.joins import left_lookup, prefix_lookup
 from stockwise.schemas import SALES_DELIVERY_COLUMNS
 
 # Language of the product description the reports show.
@@ -107,13 +108,12 @@ def product_master(products: DataFrame) -> DataFrame:
 
 
 def attribute_lookup_join(items: DataFrame, products: DataFrame, null_safe: bool = False) -> DataFrame:
-    """Sales items with product type, group and base unit of their material; NULL without a match."""
-    attrs = products.select(F.col("Product"), "ProductType", "ProductGroup", "BaseUnit")
+    """Sales items with product type, group and base unit of their material; NULL without a match.
+
+    A NULL material matches nothing unless ``null_safe`` is set.
+    """
+    attrs = products.select(F.col("Product").alias("Material"), "ProductType", "ProductGroup", "BaseUnit")
     left = items.select("SalesOrder", "SalesOrderItem", "Material")
-    if null_safe:
-        cond = left["Material"].eqNullSafe(attrs["Product"])
-    else:
-        cond = left["Material"] == attrs["Product"]
-    return left.join(attrs, cond, "left").select(
+    return left_lookup(left, attrs, ["Material"], null_safe).select(
         "SalesOrder", "SalesOrderItem", "Material", "ProductType", "ProductGroup", "BaseUnit",
     )
