@@ -69,6 +69,7 @@ CASES = {
     "parse_time_durations": (staging.parse_time_durations, {}),
     "combine_date_time": (staging.combine_date_time, {}),
     "column_profile": (staging.column_profile, {}),
+    "sales_billing_extract": (staging.sales_billing_extract, {}),
     "infer_types_by_name": (staging.infer_types_by_name, {}),
     "infer_types_by_length": (staging.infer_types_by_length, {}),
     "sanitized_bulk_export": (sink_jobs.sanitized_bulk_export, {}),
@@ -85,3 +86,25 @@ def test_query_matches_reference_sql(spark, name, folder):
     cols, expected = duck_rows(duck_for(source), sqltext.load(name, **params))
     assert df.columns == cols
     assert_same_bag(spark_rows(df), expected, f"{name} on {folder}")
+
+
+# Stored staging table -> reference SQL of its rows.
+STAGED = {
+    "STG_SalesOrder": "staged_sales_orders",
+    "STG_BillingItem": "staged_billing_items",
+    "STG_MaterialStock": "staged_stock_lines",
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_staging_tables_read_back_as_staged(spark, scratch, folder):
+    source = data_dir(folder)
+    target = str(scratch / f"staging-{folder}")
+    report = {r.staging_table: r for r in staging.staging_full_load(spark, source, target_dir=target).collect()}
+    con = duck_for(source)
+    for table, sql_name in STAGED.items():
+        stored = spark.read.parquet(f"{target}/{table}")
+        cols, expected = duck_rows(con, sqltext.load(sql_name))
+        assert stored.columns == cols
+        assert_same_bag(spark_rows(stored), expected, f"{table} on {folder}")
+        assert report[table].rows_written == len(expected)
