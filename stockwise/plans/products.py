@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwise.operators.aggregations import first_per_key
+from stockwise.operators.filters import code_equals
 from stockwise.operators.joins import left_lookup, prefix_lookup
 from stockwise.schemas import SALES_DELIVERY_COLUMNS
 
@@ -28,7 +29,7 @@ SALES_DELIVERY_ORDER = ("ProductSalesOrg", "ProductDistributionChnl", "ProductHi
 
 def descriptions_in(descriptions: DataFrame, language: str = DESCRIPTION_LANGUAGE) -> DataFrame:
     """Product and description in one language code, compared exactly."""
-    return descriptions.filter(F.col("Language") == F.lit(language)).select("Product", "ProductDescription")
+    return code_equals(descriptions, "Language", language).select("Product", "ProductDescription")
 
 
 def first_sales_delivery(sales_delivery: DataFrame) -> DataFrame:

@@ -62,6 +62,7 @@ def test_json_pages_round_trip_and_envelope_check(spark, out):
     assert all(len(r.value) > 0 for r in spark.read.text(f"{out}/pages").collect())
     back = read_json_pages(spark, f"{out}/pages", SALES_ORDERS)
     assert_same_bag(spark_rows(back), spark_rows(headers), "json pages")
+    # An empty page and a made-up error page without the envelope.
     spark.createDataFrame([('{"d": {"results": []}}',), ('{"error": "no envelope"}',)], "value string") \
         .write.mode("overwrite").text(f"{out}/more")
     with pytest.raises((PySparkException, Py4JJavaError)):
