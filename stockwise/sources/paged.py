@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import json
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -46,10 +46,9 @@ def _sort_key(values: Sequence) -> tuple:
 
 
 class ParquetPageFetcher:
-    """Pages of one key range of a landed Parquet extract, in key order.
+    """Pages of one key range of a landed Parquet extract, in key order, as Arrow tables.
 
-    The range is read once as Arrow (filter pushed into the Parquet reader) and
-    sorted; only the rows of the page being served become Python objects. Pages
+    The range is read once (filter pushed into the Parquet reader) and sorted. Pages
     are asked for in order, so each page resumes where the previous one ended,
     skipping rows whose key is not greater than the cursor.
     """
@@ -70,18 +69,42 @@ class ParquetPageFetcher:
         self._keys = keys
         self._pos = 0
 
-    def page(self, after: list | None, size: int) -> list[dict]:
+    def _key_at(self, i: int) -> list:
+        row = self._table.slice(i, 1).select(self._keys).to_pylist()[0]
+        return [row[k] for k in self._keys]
+
+    def page(self, after: list | None, size: int):
         if after is not None:
             cursor = _sort_key(after)
-            while self._pos < self._table.num_rows:
-                head = self._table.slice(self._pos, 1).select(self._keys).to_pylist()[0]
-                if _sort_key([head[k] for k in self._keys]) > cursor:
-                    break
+            while self._pos < self._table.num_rows and _sort_key(self._key_at(self._pos)) <= cursor:
                 self._pos += 1
-        rows = self._table.slice(self._pos, size).to_pylist()
-        self._pos += len(rows)
+        rows = self._table.slice(self._pos, size)
+        self._pos += rows.num_rows
         return rows
 
+    def exhausted(self) -> bool:
+        return self._pos >= self._table.num_rows
+
+
+def _same_as_previous(page, keys: list[str], previous: list | None):
+    """Boolean mask: the row's key equals the key of the row before it (NULL equal to NULL)."""
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    n = page.num_rows
+    same = None
+    for i, k in enumerate(keys):
+        col = page.column(k).combine_chunks()
+        prev_value = None if previous is None else previous[i]
+        before = pa.concat_arrays([pa.array([prev_value], type=col.type), col.slice(0, n - 1)])
+        both_null = pc.and_(pc.is_null(col), pc.is_null(before))
+        equal = pc.or_(both_null, pc.fill_null(pc.equal(col, before), False))
+        same = equal if same is None else pc.and_(same, equal)
+    if previous is None:
+        first = pa.array([False] + [True] * (n - 1))
+        same = pc.and_(same, first)
+    return same
+
 
 def _tuple_compare(keys: list[str], bound: list, op: str):
     """Arrow expression for ``(k1, k2, ...) >= bound`` or ``< bound``, compared left to right."""
@@ -125,22 +148,24 @@ class KeysetPagedReader(DataSourceReader):
         bounds = [None, *self.ranges, None]
         return [KeyRange(bounds[i], bounds[i + 1]) for i in range(len(bounds) - 1)]
 
-    def read(self, partition: KeyRange) -> Iterator[tuple]:
+    def read(self, partition: KeyRange):
+        import pyarrow.compute as pc
+
         fetcher = ParquetPageFetcher(self.path, self.columns, self.keys, self.order, partition)
         cursor = None
         last_emitted = None
         while True:
             page = fetcher.page(cursor, self.page_size)
-            if not page:
+            if page.num_rows == 0:
                 return
-            for row in page:
-                key = [row[k] for k in self.keys]
-                if self.distinct_keys and key == last_emitted:
-                    continue
-                last_emitted = key
-                yield tuple(row[c] for c in self.columns)
-            cursor = [page[-1][k] for k in self.keys]
-            if len(page) < self.page_size:
+            last_key = [page.column(k)[page.num_rows - 1].as_py() for k in self.keys]
+            if self.distinct_keys:
+                page = page.filter(pc.invert(_same_as_previous(page, self.keys, last_emitted)))
+            if page.num_rows:
+                yield from page.select(self.columns).to_batches()
+            last_emitted = last_key
+            cursor = last_key
+            if fetcher.exhausted():
                 return
 
 
