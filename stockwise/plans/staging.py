@@ -87,13 +87,14 @@ def plant_stock_load(spark: SparkSession, source_dir: str, plants: Sequence[str]
                      target_dir: str | None = None) -> DataFrame:
     """Load distinct stock records of the listed plants into the plant stock staging table.
 
-    The plant list is pushed into the Parquet scan; with stock files partitioned by
-    plant it also prunes partitions, so each plant is read once whatever the split.
+    The plant list is pushed into the Parquet scan. The table is written with one
+    folder per plant, so later reads of some plants prune the others; the result
+    does not depend on how the plants are split across reads.
     """
     stock = read_landed(spark, source_dir, "stock_lines")
     picked = stock.filter(F.col("Plant").isin(sorted(set(plants)))).select(*STOCK_COLUMNS).distinct()
     root = (target_dir or table_root(spark)).rstrip("/")
-    return replace_table(picked, f"{root}/STG_MaterialStockPlant")
+    return replace_table(picked, f"{root}/STG_MaterialStockPlant", partition_by=("Plant",))
 
 
 # ---------------------------------------------------------------- cleaning steps as jobs

@@ -22,10 +22,22 @@ TEXT_NARROW = 100
 WIDE_TEXT_MARKERS = ("description", "name", "text")
 
 
-def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Replace the table at ``path`` with ``df`` in one write and return it read back."""
-    df.write.mode("overwrite").format(fmt).save(path)
-    return df.sparkSession.read.format(fmt).load(path)
+def replace_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the table at ``path`` with ``df`` in one write and return it read back.
+
+    With ``partition_by`` the table is laid out in one folder per value, so readers
+    filtering on those columns skip the other folders; the whole table is still
+    replaced, and the read-back keeps ``df``'s column order.
+    """
+    writer = df.write.mode("overwrite").format(fmt)
+    if partition_by:
+        writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+    writer.save(path)
+    if not partition_by:
+        return df.sparkSession.read.format(fmt).load(path)
+    # The declared schema keeps partition values as written (codes like "0010" are not read as numbers).
+    back = df.sparkSession.read.format(fmt).schema(df.schema).load(path)
+    return back.select(*[F.col(f"`{c}`") for c in df.columns])
 
 
 def append_rows(df: DataFrame, path: str, chunk_size: int = 100_000, fmt: str = "parquet") -> DataFrame:

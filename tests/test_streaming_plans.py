@@ -100,3 +100,19 @@ def test_staging_load_report(spark):
     assert report["STG_SalesOrder"].date_columns == 3
     assert report["STG_Product"].columns_written == 19
     assert report["STG_BillingItem"].columns_written == 12
+
+
+def test_plant_stock_table_prunes_plant_folders(spark, scratch):
+    target = str(scratch / "plant-stock")
+    loaded = staging.plant_stock_load(spark, data_dir("sf0.001"), plants=["1010", "1020", "210A"], target_dir=target)
+    assert loaded.columns[:3] == ["Material", "Plant", "StorageLocation"]
+    plan = _plan(spark.read.parquet(f"{target}/STG_MaterialStockPlant").filter(F.col("Plant") == "1010"))
+    assert "PartitionFilters: [isnotnull(Plant" in plan and "(Plant#" in plan
+    assert {r.Plant for r in loaded.select("Plant").distinct().collect()} <= {"1010", "1020", "210A"}
+
+
+def test_numeric_plant_codes_stay_text(spark, scratch):
+    loaded = staging.plant_stock_load(spark, data_dir("sf0.001"), plants=["1010", "1020"],
+                                      target_dir=str(scratch / "plant-stock-numeric"))
+    assert dict(loaded.dtypes)["Plant"] == "string"
+    assert {r.Plant for r in loaded.select("Plant").distinct().collect()} <= {"1010", "1020"}
