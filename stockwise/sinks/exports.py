@@ -2,11 +2,14 @@
 
 Files are written by Spark tasks in parallel, one or more per partition; a row
 limit per file bounds each file for bulk loaders. Values holding the separator, a
-quote or a line break are quoted so that they read back intact.
+quote or a line break are quoted so that they read back intact. An export goes to
+a folder that must not exist yet; :func:`export_folder` names a fresh one per run.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,9 +19,14 @@ from stockwise.functions.text import scrub
 SEPARATOR = "|"
 
 
+def export_folder(root: str, name: str) -> str:
+    """A fresh folder for one run of an export: ``<root>/<name>/run=<id>``."""
+    return f"{root.rstrip('/')}/{name}/run={uuid.uuid4().hex}"
+
+
 def _csv_writer(df: DataFrame, header: bool, chunk_size: int | None):
     writer = (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .option("sep", SEPARATOR)
         .option("header", header)
         .option("encoding", "UTF-8")

@@ -1,8 +1,8 @@
 """Sink jobs: typed creation, replace, append, exports and keyed upsert of landed extracts.
 
-Each job writes below the table root of the session (``<root>/<table>`` or
-``<root>/exports/<name>``) unless a target is given, and returns what it wrote,
-read back.
+Each job writes below the table root of the session unless a target is given:
+tables as new versions of ``<root>/<table>``, exports into a fresh
+``<root>/exports/<name>/run=<id>`` folder. It returns what it wrote, read back.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from stockwise.functions.dates import epoch_millis
 from stockwise.schemas import PRODUCT_COLUMNS
 from stockwise.session import table_root
 from stockwise.sinks import exports
-from stockwise.sinks.tables import append_rows, create_typed_table as create_empty, keyed_upsert as upsert
+from stockwise.sinks.tables import append_rows, create_empty_version, create_typed_table as create_empty
+from stockwise.sinks.tables import keyed_upsert as upsert
 from stockwise.sinks.tables import replace_table, write_new_version
 from stockwise.sources.landed import read_landed, without_metadata
 
@@ -40,9 +41,8 @@ def chunked_append(spark: SparkSession, source_dir: str, chunk_size: int = APPEN
                    target_dir: str | None = None) -> DataFrame:
     """Start from an empty sales item table, append all rows in chunks, return the table read back."""
     items = _sales_items(spark, source_dir)
-    path = _target(spark, "STG_SalesOrderItem_appended", target_dir)
-    create_empty(items, path)
-    return append_rows(items, path, chunk_size)
+    version = create_empty_version(items, _target(spark, "STG_SalesOrderItem_appended", target_dir))
+    return append_rows(items, version, chunk_size)
 
 
 def replace_table_load(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -53,7 +53,7 @@ def replace_table_load(spark: SparkSession, source_dir: str, target_dir: str | N
 def delimited_export(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Export sales items as pipe-separated files with a header and read them back."""
     items = _sales_items(spark, source_dir)
-    path = _target(spark, "exports/sales_order_items_delimited", target_dir)
+    path = exports.export_folder(_target(spark, "exports", target_dir), "sales_order_items_delimited")
     exports.delimited_export(items, path)
     return exports.read_delimited(spark, path, items.schema, header=True)
 
@@ -66,7 +66,7 @@ def _purchase_items_text(spark: SparkSession, source_dir: str) -> DataFrame:
 def sanitized_bulk_export(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Export purchase items as headerless, scrubbed pipe-separated files and read them back."""
     items = _purchase_items_text(spark, source_dir)
-    path = _target(spark, "exports/purchase_order_items_bulk", target_dir)
+    path = exports.export_folder(_target(spark, "exports", target_dir), "purchase_order_items_bulk")
     exports.sanitized_bulk_export(items, path)
     return exports.read_delimited(spark, path, exports.all_text_schema(items.columns), header=False,
                                   empty_as_null=False)
@@ -76,7 +76,7 @@ def chunked_parallel_export(spark: SparkSession, source_dir: str, chunk_size: in
                             target_dir: str | None = None) -> DataFrame:
     """Export scrubbed stock rows as headerless files of at most ``chunk_size`` rows, written in parallel."""
     stock = without_metadata(read_landed(spark, source_dir, "stock_lines"))
-    path = _target(spark, "exports/stock_lines_bulk", target_dir)
+    path = exports.export_folder(_target(spark, "exports", target_dir), "stock_lines_bulk")
     exports.sanitized_bulk_export(stock, path, chunk_size=chunk_size)
     return exports.exported_files(spark, path)
 

@@ -1,13 +1,16 @@
 """Table writers: replace, append, typed creation and keyed upsert.
 
-Stored tables are Parquet folders. A full refresh is one overwrite write, so the
-new content and schema replace the old in a single job. A keyed upsert never
-overwrites the table it reads: each result is written as a new version folder.
+A stored table is a folder of versions, ``<table>/v=<n>.<id>``, each a complete
+Parquet table; a version counts once its ``_SUCCESS`` marker exists, and readers
+take the latest (:func:`read_latest`). A full refresh writes a new version in one
+job, so content and schema are replaced at once and readers never see a partial
+table. Nothing is deleted: earlier versions stay until an operator removes them.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,25 +26,33 @@ WIDE_TEXT_MARKERS = ("description", "name", "text")
 
 
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` in one write and return it read back.
+    """Replace the table at ``path`` with ``df`` (a new version, one write) and return it read back.
 
-    With ``partition_by`` the table is laid out in one folder per value, so readers
-    filtering on those columns skip the other folders; the whole table is still
-    replaced, and the read-back keeps ``df``'s column order.
+    With ``partition_by`` the version is laid out in one folder per value, so readers
+    filtering on those columns skip the other folders; the read-back keeps ``df``'s
+    column order and declared types.
     """
-    writer = df.write.mode("overwrite").format(fmt)
+    version = new_version_path(df.sparkSession, path)
+    writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
-        writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
-    writer.save(path)
-    if not partition_by:
-        return df.sparkSession.read.format(fmt).load(path)
-    # The declared schema keeps partition values as written (codes like "0010" are not read as numbers).
-    back = df.sparkSession.read.format(fmt).schema(df.schema).load(path)
-    return back.select(*[F.col(f"`{c}`") for c in df.columns])
+        writer = writer.partitionBy(*partition_by)
+    writer.save(version)
+    return read_version(df.sparkSession, version, df.schema if partition_by else None, fmt)
+
+
+def read_version(spark: SparkSession, version: str, schema: T.StructType | None = None,
+                 fmt: str = "parquet") -> DataFrame:
+    """One version folder read back; with ``schema``, partition values keep their declared types."""
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        # The declared schema keeps partition values as written (codes like "0010" are not read as numbers).
+        reader = reader.schema(schema)
+    back = reader.load(version)
+    return back.select(*[F.col(f"`{c}`") for c in schema.fieldNames()]) if schema is not None else back
 
 
 def append_rows(df: DataFrame, path: str, chunk_size: int = 100_000, fmt: str = "parquet") -> DataFrame:
-    """Append ``df`` to the table at ``path``; files hold at most ``chunk_size`` rows.
+    """Append ``df`` to the table version at ``path``; files hold at most ``chunk_size`` rows.
 
     Earlier rows are never removed; appending twice adds the rows twice.
     """
@@ -73,16 +84,22 @@ def sql_types_by_name(schema: T.StructType) -> list[tuple[str, int, str, int | N
     return out
 
 
+def create_empty_version(df: DataFrame, path: str) -> str:
+    """A new, empty version of the table at ``path`` with ``df``'s columns; returns its folder."""
+    version = new_version_path(df.sparkSession, path)
+    df.limit(0).write.mode("errorifexists").parquet(version)
+    return version
+
+
 def create_typed_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with an empty one of ``df``'s columns.
 
     Returns one row per column with the SQL type a database target would get.
     """
-    df.limit(0).write.mode("overwrite").parquet(path)
-    spark = df.sparkSession
+    create_empty_version(df, path)
     rows = sql_types_by_name(df.schema)
     schema = "column_name string, position int, sql_type string"
-    return spark.createDataFrame([(n, p, t) for n, p, t, _ in rows], schema)
+    return df.sparkSession.createDataFrame([(n, p, t) for n, p, t, _ in rows], schema)
 
 
 def jdbc_column_types(df: DataFrame) -> str:
@@ -105,35 +122,50 @@ def replace_jdbc_table(df: DataFrame, url: str, table: str, properties: dict[str
      .save())
 
 
-def next_version_path(spark: SparkSession, table_path: str) -> tuple[str, int]:
-    """Folder for the next version of a versioned table (``v=<n>`` below ``table_path``)."""
-    versions = list_versions(spark, table_path)
-    n = (max(versions) + 1) if versions else 0
-    return f"{table_path.rstrip('/')}/v={n:08d}", n
+_VERSION = re.compile(r"v=(\d+)\.([0-9a-f]+)")
 
 
-def list_versions(spark: SparkSession, table_path: str) -> list[int]:
-    """Committed versions of a versioned table: folders ``v=<n>`` holding a ``_SUCCESS`` marker."""
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    hconf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(table_path)
-    fs = root.getFileSystem(hconf)
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
+
+
+def list_versions(spark: SparkSession, table_path: str) -> list[tuple[int, str]]:
+    """Committed versions of a table as (number, folder), oldest first."""
+    root, fs, jvm = _fs(spark, table_path)
     if not fs.exists(root):
         return []
     out = []
     for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        m = re.fullmatch(r"v=(\d+)", name)
+        m = _VERSION.fullmatch(status.getPath().getName())
         if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(m.group(1)))
+            out.append((int(m.group(1)), status.getPath().toString()))
     return sorted(out)
 
 
+def new_version_path(spark: SparkSession, table_path: str) -> str:
+    """Folder for the next version of a table; unique even when writers race."""
+    versions = list_versions(spark, table_path)
+    n = versions[-1][0] + 1 if versions else 0
+    return f"{table_path.rstrip('/')}/v={n:010d}.{uuid.uuid4().hex[:12]}"
+
+
 def latest_version_path(spark: SparkSession, table_path: str) -> str | None:
     versions = list_versions(spark, table_path)
-    if not versions:
-        return None
-    return f"{table_path.rstrip('/')}/v={versions[-1]:08d}"
+    return versions[-1][1] if versions else None
+
+
+def read_latest(spark: SparkSession, table_path: str, fmt: str = "parquet",
+                schema: T.StructType | None = None) -> DataFrame:
+    """The current content of a stored table: its latest committed version.
+
+    Pass the table's ``schema`` when it is partitioned, so partition values keep their types.
+    """
+    version = latest_version_path(spark, table_path)
+    if version is None:
+        raise FileNotFoundError(f"no committed version of {table_path}")
+    return read_version(spark, version, schema, fmt)
 
 
 def keyed_upsert(base: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[Column],
@@ -152,7 +184,4 @@ def keyed_upsert(base: DataFrame, batch: DataFrame, keys: Sequence[str], order:
 
 def write_new_version(df: DataFrame, table_path: str) -> DataFrame:
     """Write ``df`` as the next version of the table and return that version read back."""
-    spark = df.sparkSession
-    path, _ = next_version_path(spark, table_path)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return replace_table(df, table_path)

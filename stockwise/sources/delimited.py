@@ -27,7 +27,7 @@ def read_delimited_csv(spark: SparkSession, path: str, schema: T.StructType, sep
 
 def write_delimited_csv(df: DataFrame, path: str, sep: str = SHEET_SEPARATOR) -> None:
     """Write ``df`` as one delimited UTF-8 file with a header; NULL becomes an empty field."""
-    (df.coalesce(1).write.mode("overwrite")
+    (df.coalesce(1).write.mode("errorifexists")
      .option("sep", sep).option("header", True).option("encoding", "UTF-8")
      .option("nullValue", "").option("emptyValue", "")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)

@@ -22,9 +22,11 @@ def read_landed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(LANDED[name]).parquet(landed_path(source_dir, name))
 
 
-def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a stored staging table or model by location."""
-    return spark.read.format(fmt).load(path)
+def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
+    """Read a stored staging table or model: its latest committed version."""
+    from stockwise.sinks.tables import read_latest
+
+    return read_latest(spark, path, fmt, schema)
 
 
 def without_metadata(df: DataFrame) -> DataFrame:

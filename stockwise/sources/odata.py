@@ -61,4 +61,4 @@ def write_json_pages(records: DataFrame, path: str, page_size: int = 5000) -> No
     )
     pages = paged.groupBy("part", "page").agg(F.collect_list("record").alias(RESULTS))
     pages.select(F.to_json(F.struct(F.struct(F.col(RESULTS)).alias(ENVELOPE)), {"ignoreNullFields": "false"})
-                 .alias("value")).write.mode("overwrite").text(path)
+                 .alias("value")).write.mode("errorifexists").text(path)

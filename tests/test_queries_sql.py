@@ -11,6 +11,7 @@ from support import AS_OF, assert_same_bag, data_dir, duck_for, duck_rows, fresh
 from stockwise.plans import jobs, sqltext, staging
 from stockwise.sinks import jobs as sink_jobs
 from stockwise.sources import jobs as source_jobs
+from stockwise.sources.landed import read_table
 from stockwise.streaming import product_changes
 
 PLANTS = ["1010", "1020", "1030", "1100", "1200", "2010", "2020", "210A", "3000", "3100", "4000", "4010", "5000"]
@@ -103,7 +104,7 @@ def test_staging_tables_read_back_as_staged(spark, scratch, folder):
     report = {r.staging_table: r for r in staging.staging_full_load(spark, source, target_dir=target).collect()}
     con = duck_for(source)
     for table, sql_name in STAGED.items():
-        stored = spark.read.parquet(f"{target}/{table}")
+        stored = read_table(spark, f"{target}/{table}")
         cols, expected = duck_rows(con, sqltext.load(sql_name))
         assert stored.columns == cols
         assert_same_bag(spark_rows(stored), expected, f"{table} on {folder}")

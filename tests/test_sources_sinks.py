@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from support import assert_same_bag, data_dir, spark_rows
 from stockwise.schemas import HIERARCHY_MAP, SALES_ORDERS
 from stockwise.sinks import exports
-from stockwise.sinks.tables import append_rows, create_typed_table, replace_table
+from stockwise.sinks.tables import append_rows, create_empty_version, list_versions, replace_table
 from stockwise.sources import jobs as source_jobs
 from stockwise.sources.delimited import read_delimited_csv, write_delimited_csv
-from stockwise.sources.landed import read_landed, without_metadata
+from stockwise.sources.landed import read_landed, read_table, without_metadata
 from stockwise.sources.odata import read_json_pages, write_json_pages
 from stockwise.sources.paged import keyset_paged_scan
 
@@ -78,15 +78,25 @@ def test_hierarchy_sheet_round_trip(spark, out):
     assert_same_bag(spark_rows(back), spark_rows(blanked), "hierarchy csv")
 
 
-def test_replace_is_idempotent_and_append_accumulates(spark, out):
+def test_replace_writes_versions_and_append_accumulates(spark, out):
     items = without_metadata(read_landed(spark, data_dir("sf0.001"), "sales_order_items"))
     n = items.count()
     replace_table(items, f"{out}/replaced")
     assert replace_table(items, f"{out}/replaced").count() == n
-    create_typed_table(items, f"{out}/appended")
-    assert spark.read.parquet(f"{out}/appended").count() == 0
-    assert append_rows(items, f"{out}/appended", chunk_size=100).count() == n
-    assert append_rows(items, f"{out}/appended", chunk_size=7).count() == 2 * n
+    assert read_table(spark, f"{out}/replaced").count() == n
+    assert len(list_versions(spark, f"{out}/replaced")) == 2
+    version = create_empty_version(items, f"{out}/appended")
+    assert spark.read.parquet(version).count() == 0
+    assert append_rows(items, version, chunk_size=100).count() == n
+    assert append_rows(items, version, chunk_size=7).count() == 2 * n
+
+
+def test_exports_never_write_into_an_existing_folder(spark, out):
+    items = without_metadata(read_landed(spark, data_dir("sf0.001"), "sales_order_items"))
+    exports.delimited_export(items, out)
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        exports.delimited_export(items, out)
+    assert exports.export_folder(out, "x") != exports.export_folder(out, "x")
 
 
 def test_chunked_export_laws(spark, out):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from support import AS_OF, assert_same_bag, data_dir, duck_for, duck_rows, fresh_stream_state, spark_rows
 from stockwise.plans import jobs, sqltext, staging
 from stockwise.schemas import PRODUCT_CHANGES
-from stockwise.sources.landed import read_landed
+from stockwise.sources.landed import read_landed, read_table
 from stockwise.streaming import product_changes as stream
 
 
@@ -106,7 +106,8 @@ def test_plant_stock_table_prunes_plant_folders(spark, scratch):
     target = str(scratch / "plant-stock")
     loaded = staging.plant_stock_load(spark, data_dir("sf0.001"), plants=["1010", "1020", "210A"], target_dir=target)
     assert loaded.columns[:3] == ["Material", "Plant", "StorageLocation"]
-    plan = _plan(spark.read.parquet(f"{target}/STG_MaterialStockPlant").filter(F.col("Plant") == "1010"))
+    stored = read_table(spark, f"{target}/STG_MaterialStockPlant", schema=loaded.schema)
+    plan = _plan(stored.filter(F.col("Plant") == "1010"))
     assert "PartitionFilters: [isnotnull(Plant" in plan and "(Plant#" in plan
     assert {r.Plant for r in loaded.select("Plant").distinct().collect()} <= {"1010", "1020", "210A"}
 
