@@ -128,7 +128,8 @@ def run_product_change_stream(spark: SparkSession, source_dir: str, changes_path
     checkpoint = checkpoint or default_ck
     snapshots = snapshots or default_snap
     path = _stream_path(spark, changes_path or landed_path(source_dir, "product_changes"))
-    reader = spark.readStream.schema(PRODUCT_CHANGES)
+    # Page files may land in sub-folders of the landing folder.
+    reader = spark.readStream.schema(PRODUCT_CHANGES).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
     changes = reader.parquet(path)
@@ -142,6 +143,26 @@ def run_product_change_stream(spark: SparkSession, source_dir: str, changes_path
     return snapshot
 
 
+def start_product_change_stream(spark: SparkSession, source_dir: str, every: str = "1 minute",
+                                changes_path: str | None = None, files_per_batch: int | None = None,
+                                checkpoint: str | None = None, snapshots: str | None = None):
+    """Keep applying change pages as they land, one micro-batch every ``every``; returns the running query.
+
+    By default it uses the same checkpoint and snapshots as :func:`run_product_change_stream`,
+    so the two can take turns; read the current snapshot with :func:`latest_snapshot`.
+    """
+    default_ck, default_snap = stream_locations(spark, source_dir)
+    checkpoint = checkpoint or default_ck
+    snapshots = snapshots or default_snap
+    path = _stream_path(spark, changes_path or landed_path(source_dir, "product_changes"))
+    # Page files may land in sub-folders of the landing folder.
+    reader = spark.readStream.schema(PRODUCT_CHANGES).option("recursiveFileLookup", "true")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
+    return (reader.parquet(path).writeStream.foreachBatch(SnapshotWriter(snapshots, source_dir))
+            .option("checkpointLocation", checkpoint).trigger(processingTime=every).start())
+
+
 def product_change_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """The product snapshot after applying every landed change page of ``source_dir``."""
     return run_product_change_stream(spark, source_dir)

@@ -41,17 +41,21 @@ def test_late_older_change_does_not_replace_newer_version(spark, scratch):
     source = data_dir("sf0.001")
     landing = str(scratch / "landing_late")
     changes = read_landed(spark, source, "product_changes")
-    changes.write.mode("overwrite").parquet(f"{landing}/part1")
+    changes.write.mode("errorifexists").parquet(f"{landing}/part1")
     state = fresh_stream_state(spark)
     before = {r.Product: r for r in
               stream.run_product_change_stream(spark, source, changes_path=landing, **state).collect()}
+    assert len(stream.committed_snapshots(spark, state["snapshots"])) == 1
     # A made-up late change, older than every version, arriving after the others.
     late = changes.limit(1).withColumn("LastChangeDateTime", F.lit("/Date(0)/")) \
         .withColumn("ProductType", F.lit("LATE")).withColumn("landed_at", F.lit(dt.datetime(2030, 1, 1)))
-    late.select(*PRODUCT_CHANGES.fieldNames()).write.mode("overwrite").parquet(f"{landing}/part2")
+    late.select(*PRODUCT_CHANGES.fieldNames()).write.mode("errorifexists").parquet(f"{landing}/part2")
     after = {r.Product: r for r in
              stream.run_product_change_stream(spark, source, changes_path=landing, **state).collect()}
+    assert len(stream.committed_snapshots(spark, state["snapshots"])) == 2
     assert after == before
+    expected = duck_rows(duck_for(source), sqltext.load("product_change_stream"))[1]
+    assert_same_bag(spark_rows(stream.latest_snapshot(spark, state["snapshots"])), expected, "after late change")
 
 
 def _plan(df) -> str:
@@ -117,3 +121,22 @@ def test_numeric_plant_codes_stay_text(spark, scratch):
                                       target_dir=str(scratch / "plant-stock-numeric"))
     assert dict(loaded.dtypes)["Plant"] == "string"
     assert {r.Plant for r in loaded.select("Plant").distinct().collect()} <= {"1010", "1020"}
+
+
+def test_continuous_stream_applies_pages_as_they_land(spark, scratch):
+    source = data_dir("sf0.001")
+    landing = str(scratch / "landing_continuous")
+    changes = read_landed(spark, source, "product_changes")
+    first = changes.orderBy("page_no", "page_row").limit(40)
+    first.write.mode("errorifexists").parquet(f"{landing}/p1")
+    state = fresh_stream_state(spark)
+    query = stream.start_product_change_stream(spark, source, every="1 second", changes_path=landing, **state)
+    try:
+        query.processAllAvailable()
+        changes.exceptAll(first).write.mode("errorifexists").parquet(f"{landing}/p2")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert len(stream.committed_snapshots(spark, state["snapshots"])) == 2
+    expected = duck_rows(duck_for(source), sqltext.load("product_change_stream"))[1]
+    assert_same_bag(spark_rows(stream.latest_snapshot(spark, state["snapshots"])), expected, "continuous stream")
