@@ -72,9 +72,11 @@ def product_hierarchies(products: DataFrame, sales_delivery: DataFrame) -> DataF
 def product_dimension(products: DataFrame, descriptions: DataFrame, sales_delivery: DataFrame,
                       hierarchy: DataFrame, language: str = DESCRIPTION_LANGUAGE) -> DataFrame:
     """One row per product with description, group, type, hierarchy and level-2 name."""
+    # Product identifies a product row, so partitioning on it spreads evenly, and the
+    # distinct and the joins by product all reuse this one exchange.
     base = products.select(
         F.col("Product"), F.col("ProductGroup"), F.col("ProductType"),
-    ).distinct()
+    ).repartition("Product").distinct()
     first = first_sales_delivery(sales_delivery).select("Product", "ProductHierarchy")
     dim = (
         base.join(descriptions_in(descriptions, language), "Product", "left")
