@@ -112,12 +112,17 @@ def jdbc_column_types(df: DataFrame) -> str:
 
 
 def replace_jdbc_table(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
-                       batch_size: int = 100_000) -> None:
-    """Full refresh of a database table through JDBC, typed by column name, batched inserts."""
+                       batch_size: int = 100_000, max_connections: int = 8) -> None:
+    """Full refresh of a caller-named database table through JDBC.
+
+    Text columns get widths by column name, inserts are batched, and at most
+    ``max_connections`` tasks write at once, so the database is not flooded.
+    """
     (df.write.mode("overwrite").format("jdbc")
      .option("url", url).option("dbtable", table)
      .option("createTableColumnTypes", jdbc_column_types(df))
      .option("batchsize", int(batch_size))
+     .option("numPartitions", int(max_connections))
      .options(**(properties or {}))
      .save())
 

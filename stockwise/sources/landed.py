@@ -29,6 +29,21 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema=None
     return read_latest(spark, path, fmt, schema)
 
 
+def read_jdbc_table(spark: SparkSession, url: str, table: str, partition_column: str | None = None,
+                    lower: int | None = None, upper: int | None = None, max_connections: int = 8,
+                    properties: dict[str, str] | None = None) -> DataFrame:
+    """Read a staging table kept in a database, split into ranges of a numeric column.
+
+    With ``partition_column`` and its bounds, ``max_connections`` tasks each read one
+    range; without them the table is read by a single task.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table).options(**(properties or {}))
+    if partition_column is not None:
+        reader = (reader.option("partitionColumn", partition_column).option("lowerBound", int(lower))
+                  .option("upperBound", int(upper)).option("numPartitions", int(max_connections)))
+    return reader.load()
+
+
 def without_metadata(df: DataFrame) -> DataFrame:
     """The extract without its ``__metadata`` protocol object."""
     return df.drop("__metadata")
