@@ -25,9 +25,22 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    EqualTo,
+    GreaterThan,
+    GreaterThanOrEqual,
+    In,
+    InputPartition,
+    IsNotNull,
+    IsNull,
+    LessThan,
+    LessThanOrEqual,
+)
 
 FORMAT = "keyset_pages"
+PUSHDOWN_CONF = "spark.sql.python.filterPushdown.enabled"
 DEFAULT_PAGE_SIZE = 5000
 
 
@@ -53,17 +66,21 @@ class ParquetPageFetcher:
     skipping rows whose key is not greater than the cursor.
     """
 
-    def __init__(self, path: str, columns: list[str], keys: list[str], order: list[str], key_range: KeyRange):
+    def __init__(self, path: str, columns: list[str], keys: list[str], order: list[str], key_range: KeyRange,
+                 conditions: Sequence[Sequence] = ()):
         import pyarrow.dataset as ds
 
         dataset = ds.dataset(path, format="parquet")
-        flt = None
+        flt = _conditions_expression(conditions)
         if key_range.low is not None:
-            flt = _tuple_compare(keys, key_range.low, ">=")
+            low = _tuple_compare(keys, key_range.low, ">=")
+            flt = low if flt is None else (flt & low)
         if key_range.high is not None:
             hi = _tuple_compare(keys, key_range.high, "<")
-            # Rows with a NULL key part sort first, so they belong to the first range.
-            flt = (hi | _any_null(keys)) if flt is None else (flt & hi)
+            if key_range.low is None:
+                # Rows with a NULL key part sort first, so they belong to the first range.
+                hi = hi | _any_null(keys)
+            flt = hi if flt is None else (flt & hi)
         table = dataset.to_table(columns=list(dict.fromkeys(columns + order)), filter=flt)
         self._table = table.sort_by([(c, "ascending") for c in order], null_placement="at_start")
         self._keys = keys
@@ -106,6 +123,49 @@ def _same_as_previous(page, keys: list[str], previous: list | None):
     return same
 
 
+# Conditions a scan applies while paging, like an OData $filter: (column, operator, value).
+OPERATORS = ("=", "<", "<=", ">", ">=", "in", "is null", "is not null")
+
+
+def _conditions_expression(conditions: Sequence[Sequence]):
+    import pyarrow.dataset as ds
+
+    expr = None
+    for column, op, value in conditions:
+        col = ds.field(column)
+        step = {
+            "=": lambda: col == value,
+            "<": lambda: col < value,
+            "<=": lambda: col <= value,
+            ">": lambda: col > value,
+            ">=": lambda: col >= value,
+            "in": lambda: col.isin(list(value)),
+            "is null": lambda: col.is_null(),
+            "is not null": lambda: col.is_valid(),
+        }[op]()
+        expr = step if expr is None else (expr & step)
+    return expr
+
+
+_PUSHABLE = {EqualTo: "=", LessThan: "<", LessThanOrEqual: "<=", GreaterThan: ">", GreaterThanOrEqual: ">=",
+             In: "in", IsNull: "is null", IsNotNull: "is not null"}
+
+
+def _as_condition(flt) -> tuple | None:
+    """A Spark filter as a (column, operator, value) condition, or None when it cannot be pushed."""
+    op = _PUSHABLE.get(type(flt))
+    if op is None or len(flt.attribute) != 1:
+        return None
+    if op in ("is null", "is not null"):
+        return (flt.attribute[0], op, None)
+    value = flt.value
+    if op == "in":
+        if any(v is None for v in value):
+            return None
+        return (flt.attribute[0], op, list(value))
+    return None if value is None else (flt.attribute[0], op, value)
+
+
 def _tuple_compare(keys: list[str], bound: list, op: str):
     """Arrow expression for ``(k1, k2, ...) >= bound`` or ``< bound``, compared left to right."""
     import pyarrow.dataset as ds
@@ -138,6 +198,7 @@ class KeysetPagedReader(DataSourceReader):
         self.page_size = int(options.get("pageSize", DEFAULT_PAGE_SIZE))
         self.distinct_keys = options.get("distinctKeys", "false").lower() == "true"
         self.ranges = json.loads(options.get("ranges", "[]"))
+        self.conditions = [tuple(c) for c in json.loads(options.get("conditions", "[]"))]
         self.columns = [f.name for f in schema.fields]
         if self.page_size < 1:
             raise ValueError("pageSize must be at least 1")
@@ -151,7 +212,7 @@ class KeysetPagedReader(DataSourceReader):
     def read(self, partition: KeyRange):
         import pyarrow.compute as pc
 
-        fetcher = ParquetPageFetcher(self.path, self.columns, self.keys, self.order, partition)
+        fetcher = ParquetPageFetcher(self.path, self.columns, self.keys, self.order, partition, self.conditions)
         cursor = None
         last_emitted = None
         while True:
@@ -169,6 +230,19 @@ class KeysetPagedReader(DataSourceReader):
                 return
 
 
+class FilteringKeysetPagedReader(KeysetPagedReader):
+    """The paged reader that also takes Spark's pushed filters (when filter pushdown is enabled)."""
+
+    def pushFilters(self, filters):
+        """Apply comparisons, IN-lists and NULL tests on plain columns while paging; return the rest."""
+        for flt in filters:
+            condition = _as_condition(flt)
+            if condition is None:
+                yield flt
+            else:
+                self.conditions.append(condition)
+
+
 class KeysetPagedSource(DataSource):
     """``spark.read.format("keyset_pages")`` over a landed Parquet extract."""
 
@@ -180,6 +254,8 @@ class KeysetPagedSource(DataSource):
         raise ValueError("keyset_pages needs a declared schema: use .schema(...)")
 
     def reader(self, schema: T.StructType) -> DataSourceReader:
+        if self.options.get("pushdown", "false").lower() == "true":
+            return FilteringKeysetPagedReader(self.options, schema)
         return KeysetPagedReader(self.options, schema)
 
 
@@ -200,8 +276,17 @@ def key_ranges(df: DataFrame, keys: Sequence[str], parts: int) -> list[list]:
 
 def keyset_paged_scan(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],
                       page_size: int = DEFAULT_PAGE_SIZE, ranges: Sequence[Sequence] = (),
-                      order: Sequence[str] | None = None, distinct_keys: bool = False) -> DataFrame:
-    """Read ``path`` page by page in key order, one input partition per key range."""
+                      order: Sequence[str] | None = None, distinct_keys: bool = False,
+                      conditions: Sequence[tuple] = ()) -> DataFrame:
+    """Read ``path`` page by page in key order, one input partition per key range.
+
+    ``conditions`` are (column, operator, value) tests applied while paging, with the
+    operators in :data:`OPERATORS`. With ``spark.sql.python.filterPushdown.enabled``
+    on, Spark also pushes a DataFrame's own filters of those kinds into the scan.
+    """
+    for _, op, _ in conditions:
+        if op not in OPERATORS:
+            raise ValueError(f"unsupported operator {op!r}; use one of {OPERATORS}")
     # Ship this module's reader with the job, so executors need not have the package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(KeysetPagedSource)
@@ -213,5 +298,7 @@ def keyset_paged_scan(spark: SparkSession, path: str, schema: T.StructType, keys
         .option("pageSize", str(int(page_size)))
         .option("distinctKeys", str(bool(distinct_keys)).lower())
         .option("ranges", json.dumps([list(r) for r in ranges]))
+        .option("conditions", json.dumps([list(c) for c in conditions]))
+        .option("pushdown", spark.conf.get(PUSHDOWN_CONF, "false").lower())
     )
     return reader.load()

@@ -133,3 +133,27 @@ def test_staging_load_fails_when_an_extract_cannot_be_read(spark, scratch):
     empty.mkdir(exist_ok=True)
     with pytest.raises((PySparkException, Py4JJavaError)):
         staging_full_load(spark, str(empty), target_dir=str(scratch / "staging-out"))
+
+
+def test_paged_scan_conditions_and_pushed_filters(spark):
+    source = data_dir("sf0.01")
+    items = read_landed(spark, source, "sales_order_items")
+    schema = without_metadata(items).schema
+    path = f"{source}/sales_order_items.parquet"
+    keys = ["SalesOrder", "SalesOrderItem"]
+    want = spark_rows(without_metadata(items).filter((F.col("ProductionPlant") == "1100") & (F.col("SalesOrderItem") >= "20")))
+    got = keyset_paged_scan(spark, path, schema, keys, page_size=50,
+                            conditions=[("ProductionPlant", "=", "1100"), ("SalesOrderItem", ">=", "20")])
+    assert_same_bag(spark_rows(got), want, "explicit conditions")
+    before = spark.conf.get("spark.sql.python.filterPushdown.enabled", "false")
+    try:
+        spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+        pushed = keyset_paged_scan(spark, path, schema, keys, page_size=50).filter(
+            (F.col("ProductionPlant") == "1100") & (F.col("SalesOrderItem") >= "20")
+            & F.col("StorageLocation").isNotNull() & F.col("RequestedQuantity").startswith("1"))
+        want_pushed = [r for r in want if r[6] is not None and r[7] is not None and r[7].startswith("1")]
+        assert_same_bag(spark_rows(pushed), want_pushed, "pushed filters")
+    finally:
+        spark.conf.set("spark.sql.python.filterPushdown.enabled", before)
+    with pytest.raises(ValueError):
+        keyset_paged_scan(spark, path, schema, keys, conditions=[("Material", "like", "Z%")])
