@@ -73,7 +73,8 @@ class ParquetPageFetcher:
         dataset = ds.dataset(path, format="parquet")
         flt = _conditions_expression(conditions)
         if key_range.low is not None:
-            low = _tuple_compare(keys, key_range.low, ">=")
+            # Rows with a NULL key part are read by the first range only.
+            low = _tuple_compare(keys, key_range.low, ">=") & ~_any_null(keys)
             flt = low if flt is None else (flt & low)
         if key_range.high is not None:
             hi = _tuple_compare(keys, key_range.high, "<")

@@ -157,3 +157,13 @@ def test_paged_scan_conditions_and_pushed_filters(spark):
         spark.conf.set("spark.sql.python.filterPushdown.enabled", before)
     with pytest.raises(ValueError):
         keyset_paged_scan(spark, path, schema, keys, conditions=[("Material", "like", "Z%")])
+
+
+def test_rows_with_null_key_parts_are_read_once_across_ranges(spark, scratch):
+    # Made-up keys, some with a NULL part, split into three ranges.
+    path = str(scratch / "null-keys.parquet")
+    rows = [("1", "10"), ("3", None), ("4", None), ("7", None), (None, "20"), ("5", "30"), ("7", "10"), ("3", "40")]
+    df = spark.createDataFrame(rows, "a string, b string")
+    df.coalesce(1).write.mode("errorifexists").parquet(path)
+    got = keyset_paged_scan(spark, path, df.schema, ["a", "b"], page_size=2, ranges=[["3", "10"], ["5", "10"]])
+    assert_same_bag(spark_rows(got), spark_rows(df), "null key parts")
