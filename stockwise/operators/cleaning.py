@@ -8,6 +8,7 @@ that single profile row reaches the driver.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -97,10 +98,12 @@ def epoch_columns(df: DataFrame, share: float = EPOCH_SHARE) -> list[str]:
         aggs.append(F.count(quoted(c)).alias(f"__n{i}"))
         aggs.append(F.count_if(starts_like_epoch(quoted(c))).alias(f"__e{i}"))
     row = df.agg(*aggs).first()
+    # Compare as exact fractions: e / n > share, with share as written (0.8 is 4/5).
+    ratio = Fraction(str(share))
     picked = []
     for i, c in enumerate(strings):
         n, e = row[f"__n{i}"], row[f"__e{i}"]
-        if n and e > share * n:
+        if n and e * ratio.denominator > ratio.numerator * n:
             picked.append(c)
     return picked
 

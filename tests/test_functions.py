@@ -47,6 +47,14 @@ def test_epoch_share_is_strict(spark):
     assert sorted((r[0] is None) for r in decoded.collect()) == [False] * 5 + [True]
 
 
+@pytest.mark.parametrize("n", [5, 10, 15, 35, 45, 55, 65, 95])
+def test_epoch_share_boundary_is_exact(spark, n):
+    exactly = one_column(spark, ["/Date(0)/"] * (4 * n // 5) + ["x"] * (n - 4 * n // 5))
+    one_more = one_column(spark, ["/Date(0)/"] * (4 * n // 5 + 1) + ["x"] * (n - 4 * n // 5 - 1))
+    assert cleaning.epoch_columns(exactly) == []
+    assert cleaning.epoch_columns(one_more) == ["v"]
+
+
 def test_all_null_column_is_not_decoded(spark):
     assert cleaning.epoch_columns(one_column(spark, [None, None])) == []
 
