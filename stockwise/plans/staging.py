@@ -55,17 +55,20 @@ DEFAULT_PLANTS = ("1010", "1020", "1030", "1100", "1200", "2010", "2020", "210A"
                   "5000")
 
 
-def stage_frame(landed: DataFrame, spec: StagingSpec) -> tuple[DataFrame, list[str]]:
-    """The staged rows of one extract and the columns decoded as dates."""
+def staged_rows(landed: DataFrame, spec: StagingSpec) -> DataFrame:
+    """The rows one extract stages, as text: scoped, flattened, without protocol columns, deduplicated."""
     rows = org_range_filter(landed) if spec.org_scoped else landed
     if spec.first_fetched_key:
         keep = [c for c in rows.columns if c not in ("page_no", "page_row")]
         rows = first_per_key(rows, list(spec.first_fetched_key), ["page_no", "page_row"], columns=keep)
     flat = cleaning.drop_protocol_columns(cleaning.flatten_nested(rows))
     flat = cleaning.drop_listed_columns(flat, LANDING_COLUMNS)
-    if not spec.first_fetched_key:
-        flat = flat.distinct()
-    return cleaning.decode_epoch_dates(flat)
+    return flat if spec.first_fetched_key else flat.distinct()
+
+
+def stage_frame(landed: DataFrame, spec: StagingSpec) -> tuple[DataFrame, list[str]]:
+    """The staged rows of one extract and the columns decoded as dates."""
+    return cleaning.decode_epoch_dates(staged_rows(landed, spec))
 
 
 def staging_full_load(spark: SparkSession, source_dir: str, target_dir: str | None = None,
