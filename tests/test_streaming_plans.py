@@ -140,3 +140,36 @@ def test_continuous_stream_applies_pages_as_they_land(spark, scratch):
     assert len(stream.committed_snapshots(spark, state["snapshots"])) == 2
     expected = duck_rows(duck_for(source), sqltext.load("product_change_stream"))[1]
     assert_same_bag(spark_rows(stream.latest_snapshot(spark, state["snapshots"])), expected, "continuous stream")
+
+
+def _exchange_inputs(plan: str, keys: str) -> str:
+    """The plan text of the operator directly below the first exchange on ``keys``."""
+    lines = plan.splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning(" + keys in line:
+            return lines[i + 1]
+    raise AssertionError(f"no exchange on {keys}")
+
+
+@pytest.mark.parametrize("name, keys", [
+    ("stock_type_pivot", "Material#"),
+    ("sales_demand", "Material#"),
+    ("first_row_per_key", "Product#"),
+    ("dedupe_by_key", "BillingDocument#"),
+])
+def test_hot_keys_are_combined_before_they_move(spark, name, keys):
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        getattr(jobs, name)(spark, data_dir("sf0.001")).explain()
+    below = _exchange_inputs(buf.getvalue(), keys)
+    assert "HashAggregate" in below or "ObjectHashAggregate" in below or "SortAggregate" in below
+    assert "partial_" in below
+
+
+def test_command_line_lists_every_job():
+    from stockwise.__main__ import available_jobs
+
+    names = set(available_jobs())
+    for job in ("availability_mart", "inventory_balances", "staging_full_load", "keyset_paged_scan",
+                "keyed_upsert", "product_change_stream", "date_dimension"):
+        assert job in names
