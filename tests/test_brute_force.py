@@ -55,3 +55,43 @@ def test_cursor_comparison_matches_python(spark, keys, cursor):
                    if a is not None and (a > cursor[0] or (a == cursor[0] and b is not None and b > cursor[1]))),
                   key=order)
     assert got == want
+
+
+STOCK_ROW = st.tuples(
+    st.sampled_from(["M1", "M2", "M3"]),                       # few materials, so some are hot
+    st.sampled_from(["P1", "P2"]),
+    st.sampled_from(["WA00", "WB00", "WA10", "", " ", None]),  # blank locations in every form
+    st.sampled_from(["PC", "SET"]),
+    st.sampled_from(["01", "02", "04", "07", "10", "03", "", None]),
+    st.one_of(st.none(), st.decimals(min_value=-50, max_value=50, places=1, allow_nan=False,
+                                     allow_infinity=False).map(lambda d: f"{d:.3f}")),
+    st.sampled_from(["B1", "B2"]),
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(STOCK_ROW, min_size=1, max_size=40), st.integers(min_value=0, max_value=3))
+def test_inventory_models_match_reference_sql_on_generated_stock(spark, rows, copies):
+    import duckdb
+    import pandas as pd
+
+    from stockwise import schemas
+    from stockwise.plans import inventory, sqltext
+    from support import assert_same_bag, spark_rows, _norm
+
+    records = []
+    for m, p, loc, unit, kind, qty, batch in rows + rows[:copies]:   # some exact copies
+        records.append({"Material": m, "Plant": p, "StorageLocation": loc, "Batch": batch, "Supplier": "",
+                        "Customer": "", "WBSElementInternalID": "", "SDDocument": "", "SDDocumentItem": "",
+                        "InventorySpecialStockType": "", "InventoryStockType": kind, "MaterialBaseUnit": unit,
+                        "MatlWrhsStkQtyInMatlBaseUnit": qty})
+    cols = list(schemas.STOCK_COLUMNS)
+    stock = spark.createDataFrame([tuple(r[c] for c in cols) + (None,) for r in records], schemas.STOCK_LINES)
+    con = duckdb.connect()
+    con.register("stock_lines", pd.DataFrame(records, columns=cols).astype(object))
+    for name, fn in [("inventory_balances", inventory.inventory_balances),
+                     ("stock_type_pivot", inventory.stock_type_pivot),
+                     ("target_location_pick", lambda s: inventory.target_location_pick(inventory.stock_type_pivot(s)))]:
+        rel = con.sql(sqltext.load(name))
+        expected = [tuple(_norm(x) for x in r) for r in rel.fetchall()]
+        assert_same_bag(spark_rows(fn(stock)), expected, name)
