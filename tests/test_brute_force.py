@@ -95,3 +95,40 @@ def test_inventory_models_match_reference_sql_on_generated_stock(spark, rows, co
         rel = con.sql(sqltext.load(name))
         expected = [tuple(_norm(x) for x in r) for r in rel.fetchall()]
         assert_same_bag(spark_rows(fn(stock)), expected, name)
+
+
+QTY = st.one_of(st.none(), st.decimals(min_value=0, max_value=99, places=3, allow_nan=False,
+                                       allow_infinity=False).map(lambda d: f"{d:.3f}"))
+ITEM_ROW = st.tuples(st.sampled_from(["S1", "S2", "S3"]), st.sampled_from(["10", "20", "30"]),
+                     st.sampled_from(["M1", "M2"]), st.sampled_from(["L1", "", None]), QTY,
+                     st.sampled_from(["", " ", None, "Z1"]))
+LINE_ROW = st.tuples(st.sampled_from(["S1", "S2", "S3", "S9"]), st.sampled_from(["10", "20", "30"]),
+                     QTY, QTY, QTY, QTY)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(ITEM_ROW, min_size=1, max_size=20, unique_by=lambda r: (r[0], r[1])),
+       st.lists(LINE_ROW, max_size=30))
+def test_sales_demand_matches_reference_sql_on_generated_orders(spark, items, lines):
+    import duckdb
+    import pandas as pd
+
+    from stockwise import schemas
+    from stockwise.plans import demand, sqltext
+    from support import assert_same_bag, spark_rows, _norm
+
+    item_cols, line_cols = list(schemas.SALES_ITEM_COLUMNS), list(schemas.SALES_LINE_COLUMNS)
+    item_recs = [dict(zip(item_cols, (o, i, "TAN", "", m, "P1", loc, q, "PC", rej, "0.000")))
+                 for o, i, m, loc, q, rej in items]
+    line_recs = [dict(zip(line_cols, (o, i, str(n), None, None, "PC", a, b, c, d)))
+                 for n, (o, i, a, b, c, d) in enumerate(lines)]
+    item_df = spark.createDataFrame([tuple(r[c] for c in item_cols) + (None,) for r in item_recs],
+                                    schemas.SALES_ORDER_ITEMS)
+    line_df = spark.createDataFrame([tuple(r[c] for c in line_cols) + (None,) for r in line_recs],
+                                    schemas.SALES_SCHEDULE_LINES)
+    con = duckdb.connect()
+    con.register("sales_order_items", pd.DataFrame(item_recs, columns=item_cols).astype(object))
+    con.register("sales_schedule_lines", pd.DataFrame(line_recs, columns=line_cols).astype(object))
+    for name, fn in [("sales_demand", demand.sales_demand), ("item_schedule_left_join", demand.item_schedule_left_join)]:
+        expected = [tuple(_norm(x) for x in r) for r in con.sql(sqltext.load(name)).fetchall()]
+        assert_same_bag(spark_rows(fn(item_df, line_df)), expected, name)
