@@ -132,3 +132,45 @@ def test_sales_demand_matches_reference_sql_on_generated_orders(spark, items, li
     for name, fn in [("sales_demand", demand.sales_demand), ("item_schedule_left_join", demand.item_schedule_left_join)]:
         expected = [tuple(_norm(x) for x in r) for r in con.sql(sqltext.load(name)).fetchall()]
         assert_same_bag(spark_rows(fn(item_df, line_df)), expected, name)
+
+
+PO_ITEM = st.tuples(st.sampled_from(["PO1", "PO2", "PO3"]), st.sampled_from(["10", "20"]),
+                    st.sampled_from(["M1", "M2"]), st.sampled_from(["L1", "", None]),
+                    st.sampled_from([True, False, None]))
+PO_LINE = st.tuples(st.sampled_from(["PO1", "PO2", "PO3", "PO9"]), st.sampled_from(["10", "20"]),
+                    st.one_of(st.none(), st.sampled_from(["2025-06-30", "2025-07-01", "2025-07-02"])),
+                    QTY.filter(lambda q: q is not None), st.one_of(QTY, st.just("0.000")))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(PO_ITEM, min_size=1, max_size=12, unique_by=lambda r: (r[0], r[1])), st.lists(PO_LINE, max_size=25))
+def test_open_supply_matches_reference_sql_on_generated_orders(spark, items, lines):
+    import duckdb
+    import pandas as pd
+
+    from stockwise import schemas
+    from stockwise.plans import sqltext, supply
+    from support import assert_same_bag, spark_rows, _norm
+
+    as_of = dt.date(2025, 7, 1)
+
+    def epoch(day):
+        return None if day is None else f"/Date({int((dt.datetime.fromisoformat(day) - EPOCH_ZERO).total_seconds()) * 1000})/"
+
+    item_cols = [f.name for f in schemas.PURCHASE_ORDER_ITEMS.fields if f.name != "__metadata"]
+    line_cols = list(schemas.PURCHASE_LINE_COLUMNS)
+    item_recs = [dict(zip(item_cols, (o, i, "", m, "P1", loc, "1.000", "PC", done, True, "", "0.000", "EUR")))
+                 for o, i, m, loc, done in items]
+    line_recs = [dict(zip(line_cols, (o, i, str(n), epoch(d), q, c, None)))
+                 for n, (o, i, d, q, c) in enumerate(lines)]
+    item_df = spark.createDataFrame([tuple(r[c] for c in item_cols) + (None,) for r in item_recs],
+                                    schemas.PURCHASE_ORDER_ITEMS)
+    line_df = spark.createDataFrame([tuple(r[c] for c in line_cols) + (None,) for r in line_recs],
+                                    schemas.PURCHASE_SCHEDULE_LINES)
+    con = duckdb.connect()
+    con.register("purchase_order_items", pd.DataFrame(item_recs, columns=item_cols).astype(object))
+    con.register("purchase_schedule_lines", pd.DataFrame(line_recs, columns=line_cols).astype(object))
+    for name, fn in [("open_purchase_supply", lambda i, l: supply.open_purchase_supply(i, l, as_of)),
+                     ("dated_fallback_sum", lambda i, l: supply.dated_fallback_sum(l, as_of))]:
+        expected = [tuple(_norm(x) for x in r) for r in con.sql(sqltext.load(name, as_of=as_of)).fetchall()]
+        assert_same_bag(spark_rows(fn(item_df, line_df)), expected, name)
