@@ -174,3 +174,47 @@ def test_open_supply_matches_reference_sql_on_generated_orders(spark, items, lin
                      ("dated_fallback_sum", lambda i, l: supply.dated_fallback_sum(l, as_of))]:
         expected = [tuple(_norm(x) for x in r) for r in con.sql(sqltext.load(name, as_of=as_of)).fetchall()]
         assert_same_bag(spark_rows(fn(item_df, line_df)), expected, name)
+
+
+SD_ROW = st.tuples(st.sampled_from(["A", "B", "C"]), st.sampled_from(["7500", "7510", None]),
+                   st.sampled_from(["10", "20", None]),
+                   st.sampled_from(["610001001001", "610002001001", "610009001001", "61000", "", None]))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(SD_ROW, max_size=12, unique_by=lambda r: (r[0], r[1], r[2])),
+       st.lists(st.tuples(st.sampled_from(["A", "B", "C", "D"]), st.sampled_from(["EN", "DE", "en"])),
+                max_size=8, unique=True))
+def test_product_dimension_matches_reference_sql_on_generated_products(spark, delivery, descriptions):
+    import duckdb
+    import pandas as pd
+
+    from stockwise import schemas
+    from stockwise.plans import products, sqltext
+    from support import assert_same_bag, spark_rows, _norm
+
+    prod_cols = [f.name for f in schemas.PRODUCTS.fields if f.name != "__metadata"]
+    prod_recs = [{c: (p if c == "Product" else False if c == "IsMarkedForDeletion" else f"{c[:2]}{p}")
+                  for c in prod_cols} for p in ("A", "B", "C")]
+    desc_recs = [{"Product": p, "Language": lang, "ProductDescription": f"{p}-{lang}"} for p, lang in descriptions]
+    sd_cols = list(schemas.SALES_DELIVERY_COLUMNS)
+    sd_recs = [{c: None for c in sd_cols} | {"Product": p, "ProductSalesOrg": o, "ProductDistributionChnl": ch,
+                                             "ProductHierarchy": h} for p, o, ch, h in delivery]
+    # Made-up sheet: one code with two names, one with a NULL name.
+    sheet = [("610001", "ALPHA"), ("610001", "ALPHA2"), ("610002", None)]
+    hier_recs = [{"PH2Number": a, "PH2Name": b, "PH3Number": a + "001", "PH3Name": "x", "PH4Number": a + "001001",
+                  "PH4Name": "y"} for a, b in sheet]
+
+    def frame(schema, recs):
+        names = schema.fieldNames()
+        return spark.createDataFrame([tuple(r.get(c) for c in names) for r in recs], schema)
+
+    dim = products.product_dimension(frame(schemas.PRODUCTS, prod_recs), frame(schemas.PRODUCT_DESCRIPTIONS, desc_recs),
+                                     frame(schemas.PRODUCT_SALES_DELIVERY, sd_recs), frame(schemas.HIERARCHY_MAP, hier_recs))
+    con = duckdb.connect()
+    con.register("products", pd.DataFrame(prod_recs).astype(object))
+    con.register("product_descriptions", pd.DataFrame(desc_recs, columns=["Product", "Language", "ProductDescription"]).astype(object))
+    con.register("product_sales_delivery", pd.DataFrame(sd_recs, columns=sd_cols).astype(object))
+    con.register("hierarchy_map", pd.DataFrame(hier_recs).astype(object))
+    expected = [tuple(_norm(x) for x in r) for r in con.sql(sqltext.load("product_dimension")).fetchall()]
+    assert_same_bag(spark_rows(dim), expected, "product_dimension")
