@@ -218,3 +218,46 @@ def test_product_dimension_matches_reference_sql_on_generated_products(spark, de
     con.register("hierarchy_map", pd.DataFrame(hier_recs).astype(object))
     expected = [tuple(_norm(x) for x in r) for r in con.sql(sqltext.load("product_dimension")).fetchall()]
     assert_same_bag(spark_rows(dim), expected, "product_dimension")
+
+
+HEADER = st.tuples(st.sampled_from(["S1", "S2", "S3", "S4"]), st.sampled_from(["7499", "7500", "750B", "7599", "7600"]),
+                   st.sampled_from(["A", "B", "C", "", None]),
+                   st.one_of(st.none(), st.sampled_from(["2025-06-30", "2025-07-01", "2025-07-02"])))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(HEADER, min_size=1, max_size=6, unique_by=lambda r: r[0]), st.integers(min_value=0, max_value=2),
+       st.lists(ITEM_ROW, min_size=1, max_size=15, unique_by=lambda r: (r[0], r[1])))
+def test_future_demand_matches_reference_sql_on_generated_orders(spark, headers, copies, items):
+    import duckdb
+    import pandas as pd
+
+    from stockwise import schemas
+    from stockwise.plans import demand, sqltext
+    from support import assert_same_bag, spark_rows, _norm
+
+    as_of = dt.date(2025, 7, 1)
+
+    def epoch(day):
+        return None if day is None else f"/Date({int((dt.datetime.fromisoformat(day) - EPOCH_ZERO).total_seconds()) * 1000})/"
+
+    head_cols = list(schemas.SALES_ORDER_COLUMNS)
+    head_recs = [{c: None for c in head_cols} | {"SalesOrder": o, "SalesOrganization": org,
+                                                 "OverallTotalDeliveryStatus": st_, "RequestedDeliveryDate": epoch(d),
+                                                 "SalesOrderType": "OR", "CreationDate": "/Date(0)/"}
+                 for o, org, st_, d in headers]
+    head_recs += head_recs[:copies]                                    # repeated headers
+    item_cols = list(schemas.SALES_ITEM_COLUMNS)
+    item_recs = [dict(zip(item_cols, (o, i, "TAN", "", m, "P1", loc, q, "PC", rej, "0.000")))
+                 for o, i, m, loc, q, rej in items]
+    head_df = spark.createDataFrame([tuple(r[c] for c in head_cols) + (None, None) for r in head_recs],
+                                    schemas.SALES_ORDERS)
+    item_df = spark.createDataFrame([tuple(r[c] for c in item_cols) + (None,) for r in item_recs],
+                                    schemas.SALES_ORDER_ITEMS)
+    con = duckdb.connect()
+    con.register("sales_orders", pd.DataFrame(head_recs, columns=head_cols).astype(object))
+    con.register("sales_order_items", pd.DataFrame(item_recs, columns=item_cols).astype(object))
+    for name, fn, params in [("future_demand", lambda i, h: demand.future_demand(i, h, as_of), {"as_of": as_of}),
+                             ("item_header_join", demand.item_header_join, {})]:
+        expected = [tuple(_norm(x) for x in r) for r in con.sql(sqltext.load(name, **params)).fetchall()]
+        assert_same_bag(spark_rows(fn(item_df, head_df)), expected, name)
