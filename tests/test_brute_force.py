@@ -261,3 +261,49 @@ def test_future_demand_matches_reference_sql_on_generated_orders(spark, headers,
                              ("item_header_join", demand.item_header_join, {})]:
         expected = [tuple(_norm(x) for x in r) for r in con.sql(sqltext.load(name, **params)).fetchall()]
         assert_same_bag(spark_rows(fn(item_df, head_df)), expected, name)
+
+
+CHANGE = st.tuples(st.sampled_from(["A", "B", "C", "D"]), st.sampled_from([100, 200, 300]),
+                   st.sampled_from([1, 2]), st.sampled_from([0, 1]), st.sampled_from([5, 6]),
+                   st.sampled_from(["FERT", "HAWA", None]))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(CHANGE, max_size=14), st.lists(st.sampled_from([100, 200, 300]), min_size=3, max_size=3))
+def test_product_versions_match_reference_sql_on_generated_changes(spark, changes, base_times):
+    import duckdb
+    import pandas as pd
+
+    from stockwise import schemas
+    from stockwise.plans import sqltext
+    from stockwise.sinks.jobs import _change_order
+    from stockwise.sinks.tables import keyed_upsert
+    from stockwise.streaming.product_changes import _versioned, merge_latest
+    from support import assert_same_bag, spark_rows, _norm
+
+    cols = list(schemas.PRODUCT_COLUMNS)
+
+    def product(p, ms, kind):
+        return {c: None for c in cols} | {"Product": p, "ProductType": kind, "IsMarkedForDeletion": False,
+                                          "LastChangeDateTime": f"/Date({ms}+0000)/", "BaseUnit": "PC",
+                                          "CreationDate": "/Date(0)/"}
+
+    base_recs = [product(p, ms, "BASE") for p, ms in zip(["A", "B", "C"], base_times)]
+    change_recs = [product(p, ms, kind) | {"page_no": page, "page_row": row,
+                                          "landed_at": dt.datetime(2025, 1, landed)}
+                   for p, ms, page, row, landed, kind in changes]
+    change_recs += change_recs[:2]                                      # exact repeats
+    base_df = spark.createDataFrame([tuple(r[c] for c in cols) + (None,) for r in base_recs], schemas.PRODUCTS)
+    change_df = spark.createDataFrame(
+        [tuple(r[c] for c in cols) + (None, r["page_no"], r["page_row"], r["landed_at"]) for r in change_recs],
+        schemas.PRODUCT_CHANGES)
+    con = duckdb.connect()
+    con.register("products", pd.DataFrame(base_recs, columns=cols).assign(__metadata=None).astype(object))
+    change_pdf = pd.DataFrame(change_recs, columns=cols + ["page_no", "page_row", "landed_at"])
+    change_pdf.insert(len(cols), "__metadata", None)
+    con.register("product_changes", change_pdf.astype(object) if len(change_recs) else change_pdf)
+    upsert = keyed_upsert(base_df, change_df, ["Product"], _change_order(), cols)
+    streamed = merge_latest(_versioned(base_df, False), change_df).select(*cols)
+    for name, df in [("keyed_upsert", upsert), ("product_change_stream", streamed)]:
+        expected = [tuple(_norm(x) for x in r) for r in con.sql(sqltext.load(name)).fetchall()]
+        assert_same_bag(spark_rows(df), expected, name)
