@@ -26,8 +26,8 @@ from stockwise.llm.tables import DOC_KEY, LOWEST_ID, TEXT_KEY, byte_spans, read_
 
 LENGTH = 100
 ANCHOR = 24
-# Bytes worked on at once in a task.
-SLICE = 1 << 21
+# Bytes worked on at once in a task: texts in which anchors are looked for, and surroundings that are sorted.
+SLICE, SORTED = 1 << 19, 1 << 17
 # The place of a run of starts in a document: 23 bits that tell texts with one id apart, 32 bits of first
 # start, and 8 bits with the number of further starts. The last value marks a run known to be repeated.
 TEXT_BITS, WIDTH_BITS, SETTLED = 23, 8, 255
@@ -159,45 +159,54 @@ def _batch(anchor: np.ndarray, context: np.ndarray, doc: np.ndarray, place: np.n
     return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (anchor, context, doc, place)], ["anchor", "context", "doc", "place"])
 
 
-def _names(order: np.ndarray, new: np.ndarray, size: int) -> np.ndarray:
-    names = np.zeros(size, np.int64)
-    names[order] = np.cumsum(new)
-    return names
+def _refined(names: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """Names that also tell apart what differs by ``key``; a name is one more than the number of smaller rows.
+
+    ``key`` orders by the old names first.
+    """
+    order = np.argsort(key)
+    key, old = key[order], names[order]
+    head = np.flatnonzero(np.concatenate([[True], old[1:] != old[:-1]]))
+    new = np.maximum.accumulate(np.where(np.concatenate([[True], key[1:] != key[:-1]]), np.arange(len(key)), 0))
+    refined = np.empty_like(names)
+    refined[order] = old + new - np.repeat(head, np.diff(np.append(head, len(key))))
+    return refined
 
 
-def sort_suffixes(data: np.ndarray, depth: int) -> np.ndarray:
-    """All places of ``data`` in the order of their first ``depth`` bytes at least, by a difference cover of three."""
+def sort_suffixes(data: np.ndarray) -> np.ndarray:
+    """All places of ``data``, fewer than two million, in the order of the bytes from there on, by a difference cover of three."""
     n = len(data)
-    padded = np.concatenate([data, np.zeros(3 * depth + 64, np.uint8)])
-    words = np.zeros(len(padded) - 7, np.uint64)
+    if n < 2:
+        return np.arange(n)
+    words = np.zeros(n, np.uint64)
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
     for i in range(8):
-        words = (words << np.uint64(8)) | padded[i : len(padded) - 7 + i]
-    # Sampled places are those that leave 1 or 2 when divided by three; first by triples of eight-byte words.
+        words = (words << np.uint64(8)) | padded[i : n + i]
+    # Sampled places are those that leave 1 or 2 when divided by three. They are sorted by triples of words, then
+    # by triples of the names these got, each of which stands for all the bytes covered so far. Place n is the end.
+    word = np.zeros(n + 1, np.int64)
+    word[:n] = _refined(np.ones(n, np.int64), words)
     sample = np.flatnonzero(np.arange(n) % 3)
-    keys = [words[sample + 8 * i] for i in range(3)]
-    order = np.lexsort(keys[::-1])
-    new = np.ones(len(sample), bool)
-    new[1:] = np.any([k[order][1:] != k[order][:-1] for k in keys], axis=0)
-    rank, covered = _names(sample[order], new, len(padded)), 24
-    # Then by triples of names, each of which stands for all the bytes covered so far.
-    while covered < depth and not new.all():
-        bits = np.int64(int(rank.max()).bit_length())
-        if 3 * bits <= 63:
-            key = (rank[sample] << 2 * bits) | (rank[sample + covered] << bits) | rank[sample + 2 * covered]
-            order = np.argsort(key, kind="stable")
-            new[1:] = key[order][1:] != key[order][:-1]
+    names, rank, covered, tied = np.ones(len(sample), np.int64), word, 8, np.arange(len(sample))
+    while len(tied):
+        places = sample[tied]
+        first, second, third = (rank[np.minimum(places + covered * i, n)] for i in range(3))
+        if covered == 8:  # the names of words count all places, not the sampled ones
+            names = _refined(names, (first << 42) | (second << 21) | third)
         else:
-            keys = [rank[sample + covered * i] for i in range(3)]
-            order = np.lexsort(keys[::-1])
-            new[1:] = np.any([k[order][1:] != k[order][:-1] for k in keys], axis=0)
-        rank, covered = _names(sample[order], new, len(padded)), 3 * covered
+            names[tied] = _refined(first, (first << 42) | (second << 21) | third)
+        rank, covered = np.zeros(n + 3, np.int64), 3 * covered
+        rank[sample] = names
+        tied = np.flatnonzero(np.bincount(names)[names] > 1)
+    order = np.empty(len(sample), np.int64)
+    order[names - 1] = np.arange(len(sample))
     # A remaining suffix is a byte and a sampled suffix. It is merged with those of either kind of sampled
     # place by comparing as many bytes as lead both to a sampled place.
-    bytes_ = padded.astype(np.int64)
+    bytes_ = np.concatenate([data, np.zeros(3, np.uint8)]).astype(np.int64)
     one = lambda at: (bytes_[at] << 40) | rank[at + 1]
     two = lambda at: (bytes_[at] << 48) | (bytes_[at + 1] << 40) | rank[at + 2]
     rest = np.arange(0, n, 3)
-    rest = rest[np.argsort(one(rest), kind="stable")]
+    rest = rest[np.argsort(one(rest))]
     sampled = sample[order]
     kind = sampled % 3
     before = np.arange(len(rest)) + np.searchsorted(one(sampled[kind == 1]), one(rest)) + np.searchsorted(two(sampled[kind == 2]), two(rest))
@@ -209,7 +218,7 @@ def sort_suffixes(data: np.ndarray, depth: int) -> np.ndarray:
 
 def repeated_starts(data: np.ndarray, valid: np.ndarray, length: int) -> np.ndarray:
     """The valid places whose ``length`` bytes also start at an earlier valid place, in order."""
-    order = sort_suffixes(data, length)
+    order = sort_suffixes(data)
     order = order[valid[order]]
     if len(order) < 2:
         return order[:0]
@@ -254,7 +263,7 @@ def compare_contexts(length: int):
             for entry in zip(*(batch[c].to_pylist() for c in ("anchor", "doc", "place", "context")), strict=True):
                 if held and held[-1][:3] == entry[:3]:
                     continue
-                if size > SLICE and held[-1][0] != entry[0]:
+                if size > SORTED and held[-1][0] != entry[0]:
                     if (found := spans(held)) is not None:
                         yield found
                     held, size = [], 0
