@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from stockwise.llm.tables import DOC_KEY, LOWEST_ID, TEXT_KEY, byte_spans, read_table, stored, with_keys
 
 LENGTH = 100
-ANCHOR = 24
+ANCHOR = 48
 # Bytes worked on at once in a task: texts in which anchors are looked for, and surroundings that are sorted.
 SLICE, SORTED = 1 << 19, 1 << 17
 # The place of a run of starts in a document: 23 bits that tell texts with one id apart, 32 bits of first
@@ -173,8 +173,16 @@ def _refined(names: np.ndarray, key: np.ndarray) -> np.ndarray:
     return refined
 
 
+def _by_triple(names: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
+    """Names refined by two more columns of names."""
+    if max(c.max() for c in (names, second, third)) < 1 << 21:
+        return _refined(names, (names << 42) | (second << 21) | third)
+    names = _refined(names, (names << 31) | second)
+    return _refined(names, (names << 31) | third)
+
+
 def sort_suffixes(data: np.ndarray) -> np.ndarray:
-    """All places of ``data``, fewer than two million, in the order of the bytes from there on, by a difference cover of three."""
+    """All places of ``data`` in the order of the bytes from there on, by a difference cover of three."""
     n = len(data)
     if n < 2:
         return np.arange(n)
@@ -187,14 +195,11 @@ def sort_suffixes(data: np.ndarray) -> np.ndarray:
     word = np.zeros(n + 1, np.int64)
     word[:n] = _refined(np.ones(n, np.int64), words)
     sample = np.flatnonzero(np.arange(n) % 3)
-    names, rank, covered, tied = np.ones(len(sample), np.int64), word, 8, np.arange(len(sample))
+    names, rank, covered, tied = _refined(np.ones(len(sample), np.int64), words[sample]), word, 8, np.arange(len(sample))
     while len(tied):
         places = sample[tied]
-        first, second, third = (rank[np.minimum(places + covered * i, n)] for i in range(3))
-        if covered == 8:  # the names of words count all places, not the sampled ones
-            names = _refined(names, (first << 42) | (second << 21) | third)
-        else:
-            names[tied] = _refined(first, (first << 42) | (second << 21) | third)
+        second, third = (rank[np.minimum(places + covered * i, n)] for i in (1, 2))
+        names[tied] = _by_triple(names[tied], second, third)
         rank, covered = np.zeros(n + 3, np.int64), 3 * covered
         rank[sample] = names
         tied = np.flatnonzero(np.bincount(names)[names] > 1)
