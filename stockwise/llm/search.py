@@ -3,8 +3,9 @@
 Every task indexes shards of the documents it reads and runs all queries on them. Scores
 use statistics of the whole collection, so the best of all shards merge to the exact
 answer. Within a shard, a query adds up the postings of its rare terms. For frequent terms
-it first takes the most that they give in each block of documents. Only documents whose
-sum of both can reach the query's k-th best score so far are scored in full.
+it first takes the most that they give in each block of documents. Blocks where no sum of
+both can reach the query's k-th best score so far are skipped; the rest are scored, many
+queries at a time, and only the documents that can be among the best are scored exactly.
 """
 
 from __future__ import annotations
@@ -28,7 +29,9 @@ FREQUENT = 24
 # Bound on the query terms sent to all tasks at once; more queries run in several passes.
 PASS_TERMS = 4_000_000
 # A first pass over one in so many documents gives each query a score that its k-th best can't fall below.
-FIRST_LOOK = 16
+FIRST_LOOK = 8
+# Queries run together on a shard, and the error that their rough scores may have.
+TOGETHER, SLACK = 64, 1e-2
 SEPARATORS = bytes(32 if i < 128 and not chr(i).isalnum() and chr(i) != "_" else i for i in range(256))
 HITS = "query_id long, doc_id long, score double"
 
@@ -95,28 +98,36 @@ class Shard:
         self.full = np.zeros((-(-size // BLOCK) * BLOCK, len(common)))
         dense = self.column[term] >= 0
         self.full[self.doc[dense], self.column[term[dense]]] = self.score[dense]
-        self.most = self.full.reshape(-1, BLOCK, len(common)).max(axis=1)
+        self.rough = self.full.astype(np.float32)
+        self.most = self.rough.reshape(-1, BLOCK, len(common)).max(axis=1)
 
-    def best(self, terms: np.ndarray, floor: float, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The k best documents that reach ``floor`` and their scores; the smaller id comes first on a tie."""
-        column = self.column[terms]
-        rare, column = terms[column < 0], column[column >= 0]
-        begin, sizes = self.begin[rare], self.begin[rare + 1] - self.begin[rare]
+    def _rare(self, terms: np.ndarray) -> np.ndarray:
+        """What rare terms give each document."""
+        begin, sizes = self.begin[terms], self.begin[terms + 1] - self.begin[terms]
         at = np.repeat(begin - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        partial = np.bincount(self.doc[at], self.score[at], len(self.full))
-        bound = partial + np.repeat(self.most[:, column].sum(axis=1), BLOCK) + 1e-6
-
-        def scored(docs: np.ndarray) -> np.ndarray:
-            return np.round(partial[docs] + self.full[docs[:, None], column].sum(axis=1), 9)
-
-        if len(self.ids) > 4 * k:
-            likely = np.argpartition(-bound[: len(self.ids)], 2 * k)[: 2 * k]
-            floor = max(floor, np.partition(scored(likely), -k)[-k])
-        docs = np.flatnonzero(bound[: len(self.ids)] >= max(floor, 1e-9))
-        scores = scored(docs)
-        keep = np.flatnonzero((scores >= floor) & (scores > 0))
-        keep = keep[np.lexsort((self.ids[docs[keep]], -scores[keep]))[:k]]
-        return self.ids[docs[keep]], scores[keep]
+        return np.bincount(self.doc[at], self.score[at], len(self.full))
+
+    def best(self, queries: list[np.ndarray], floors: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, the k best documents that reach its floor, and their scores; the smaller id comes first on a tie."""
+        columns = [self.column[terms] for terms in queries]
+        partial = np.stack([self._rare(terms[c < 0]) for terms, c in zip(queries, columns, strict=True)])
+        columns = [c[c >= 0] for c in columns]
+        asked = np.zeros((self.full.shape[1], len(queries)), np.float32)
+        for i, column in enumerate(columns):
+            asked[column, i] = 1
+        most = partial.reshape(len(queries), -1, BLOCK).max(axis=2) + (self.most @ asked).T + SLACK
+        blocks = np.flatnonzero((most >= floors[:, None]).any(axis=0))
+        docs = (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel()
+        docs = docs[docs < len(self.ids)]
+        rough = partial[:, docs] + (self.rough[docs] @ asked).T
+        for column, exact, bound, floor in zip(columns, partial, rough, floors, strict=True):
+            if len(docs) > k:
+                floor = max(floor, np.partition(bound, -k)[-k] - SLACK)
+            found = docs[bound >= max(floor - SLACK, 1e-9)]
+            score = np.round(exact[found] + self.full[found[:, None], column].sum(axis=1), 9)
+            keep = np.lexsort((self.ids[found], -score))[:k]
+            keep = keep[score[keep] > 0]
+            yield self.ids[found[keep]], score[keep]
 
 
 def _search(docs: DataFrame, queries: Queries, k: int) -> DataFrame:
@@ -126,7 +137,10 @@ def _search(docs: DataFrame, queries: Queries, k: int) -> DataFrame:
         places = queries.places()
         for ids, texts in _shards(batches):
             shard = Shard(ids, texts, queries, places)
-            found = [shard.best(queries.terms[a:b], floor, k) for a, b, floor in zip(queries.bounds, queries.bounds[1:], queries.floor, strict=False)]
+            found = []
+            for i in range(0, len(queries.ids), TOGETHER):
+                bounds = queries.bounds[i : i + TOGETHER + 1]
+                found += shard.best(np.split(queries.terms[bounds[0] : bounds[-1]], bounds[1:-1] - bounds[0]), queries.floor[i : i + TOGETHER], k)
             query = np.repeat(queries.ids, [len(f[0]) for f in found])
             yield pa.RecordBatch.from_arrays([pa.array(query), *(pa.array(np.concatenate([f[i] for f in found])) for i in range(2))], ["query_id", "doc_id", "score"])
 
@@ -191,7 +205,8 @@ def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
             continue
         size, block.mean_length, found = _statistics(texts, block)
         block.weight = np.log(1 + (size - found + 0.5) / (found + 0.5))
-        look = _search(texts.filter(F.pmod(F.xxhash64("doc"), F.lit(FIRST_LOOK)) == 0), block, k)
+        sample = texts.filter(F.pmod(F.xxhash64("doc"), F.lit(FIRST_LOOK)) == 0)
+        look = _search(sample.repartition(max(1, size // FIRST_LOOK // SHARD_DOCS)), block, k)
         kth = _best(look, k).filter(F.col("rank") == k).select("query_id", "score").toPandas()
         floors = dict(zip(kth["query_id"], kth["score"], strict=True))
         block.floor = np.array([floors.get(q, 0.0) for q in block.ids.tolist()])
