@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType
 
 from stockwise.llm.tables import LOWEST_ID, read_table, stored
 
@@ -181,7 +182,7 @@ def _collected(rows: DataFrame) -> Queries | None:
     )
 
 
-@F.arrow_udf("array<binary>")
+@F.arrow_udf(ArrayType(BinaryType()))
 def _terms(texts: pa.Array) -> pa.Array:
     return pa.array([sorted(set(words_of(t.as_py()))) for t in texts], pa.list_(pa.binary()))
 
