@@ -94,13 +94,13 @@ def test_bins_hold_every_piece_once(spark):
 
 def test_main_text_leaves_out_page_furniture(spark):
     chrome = '<nav><a href="/">Home</a></nav><div class="cookie-notice">Cookies</div>'
-    article = "<h1>T &amp; {0}</h1><p>One<br>two  <i>t</i>hree {0}<ul><li>a<li>b</ul><table><tr><td>1<td>2</table>"
+    article = "<h1>T &amp; {0}</h1><p>One<br>two  <i>t</i>hree {0}<ul><li>a{0}<li>b</ul><table><tr><td>1<td>{0}</table>"
     page = f"<html><body><header>Site</header>{chrome}<div>Reading room, open daily</div><div>{article}</div><script>var p='</p>'</script><footer>End"
     rows = [(i, f"http://h.example/{i}", page.format(i)) for i in range(80)]
     rows += [(90, None, None), (91, "http://x.example", "plain &eacute;"), (92, "u", "<<p>a</b><!-- <p>no")]
     found = {r.page_id: r for r in pages.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     for i in range(80):
-        assert found[i].text == f"T & {i}\nOne two three {i}\na\nb\n1 2"
+        assert found[i].text == f"T & {i}\nOne two three {i}\na{i}\nb\n1 {i}"
     assert (found[90].text, found[90].n_chars, found[91].text) == ("", 0, "plain é")
     assert len(found) == len(rows)
 
