@@ -12,12 +12,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Epoch text as the API sends it: /Date(<signed ms>)/ or /Date(<ms>+hhmm)/; the suffix is ignored.
-EPOCH_TEXT = r"^/Date\((-?[0-9]{1,18})([+-][0-9]{4})?\)/$"
+EPOCH_TEXT = r"^/Date\((-?[0-9]{1,18})([+-][0-9]{4})?\)/\z"
 EPOCH_PREFIX = "/Date("
 # ISO-8601 time of day or duration, such as PT13H05M09S.
-DURATION_TEXT = r"^PT([0-9]{1,9})H([0-9]{1,9})M([0-9]{1,9})S$"
+DURATION_TEXT = r"^PT([0-9]{1,9})H([0-9]{1,9})M([0-9]{1,9})S\z"
 # Plain date text accepted as a fallback: YYYY-MM-DD, optionally followed by HH:MM:SS.
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 # Milliseconds of 0001-01-01 00:00 and 9999-12-31 23:59:59.999; outside this range an epoch is NULL.
 MIN_EPOCH_MS = -62135596800000
@@ -41,8 +41,19 @@ def epoch_millis(text: Column | str) -> Column:
 
 
 def epoch_to_timestamp(text: Column | str) -> Column:
-    """``/Date(ms)/`` text as a zone-less timestamp, ms after 1970-01-01 00:00."""
-    return F.timestamp_add("MILLISECOND", epoch_millis(text), _epoch_zero())
+    """``/Date(ms)/`` text as a zone-less timestamp, ms after 1970-01-01 00:00.
+
+    A column already decoded, as staging tables have it, is returned as it is. Any
+    other type fails when rows are read.
+    """
+    text = _col(text)
+    kind = F.typeof(text)
+    wrong = F.raise_error(F.concat(F.lit("epoch text or a timestamp expected, not "), kind)).cast("timestamp_ntz")
+    return (
+        F.when(kind == "string", F.timestamp_add("MILLISECOND", epoch_millis(text), _epoch_zero()))
+        .when(kind.isin("timestamp_ntz", "timestamp", "date", "void"), text.try_cast("timestamp_ntz"))
+        .otherwise(wrong)
+    )
 
 
 def epoch_to_date(text: Column | str) -> Column:

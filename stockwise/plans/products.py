@@ -58,7 +58,7 @@ def hierarchy_prefix_join(sales_delivery: DataFrame, hierarchy: DataFrame) -> Da
     """Each sales-delivery row with the level-2 name of its hierarchy prefix (NULL if unmapped)."""
     rows = sales_delivery.select("Product", "ProductSalesOrg", "ProductDistributionChnl", "ProductHierarchy")
     joined = prefix_lookup(rows, "ProductHierarchy", level2_map(hierarchy),
-                           "ProductHierarchyLevel2Code", LEVEL2_LENGTH, mapping_bound=hierarchy)
+                           "ProductHierarchyLevel2Code", LEVEL2_LENGTH)
     return joined.select("Product", "ProductSalesOrg", "ProductDistributionChnl", "ProductHierarchy",
                          "ProductHierarchyLevel2Name")
 
@@ -83,7 +83,7 @@ def product_dimension(products: DataFrame, descriptions: DataFrame, sales_delive
         .join(first, "Product", "left")
     )
     dim = prefix_lookup(dim, "ProductHierarchy", level2_map(hierarchy), "ProductHierarchyLevel2Code",
-                        LEVEL2_LENGTH, mapping_bound=hierarchy)
+                        LEVEL2_LENGTH)
     return dim.select(
         F.col("Product").alias("Material"),
         "ProductDescription",

@@ -1,7 +1,9 @@
 """Table writers: replace, append, typed creation and keyed upsert.
 
-A stored table is a folder of versions, ``<table>/v=<n>.<id>``, each a complete
-Parquet table; a version counts once its ``_SUCCESS`` marker exists, and readers
+A stored table is a folder of versions, ``<table>/_versions/<n>.<id>``, each a complete
+Parquet table. Spark skips names with an underscore, so a plain read of the table's
+folder fails instead of adding up versions; the current one is also a view of the
+session under the table's name. A version counts once its ``_SUCCESS`` marker exists, and readers
 take the latest (:func:`read_latest`). A full refresh writes a new version in one
 job, so content and schema are replaced at once and readers never see a partial
 table. Nothing is deleted: earlier versions stay until an operator removes them.
@@ -37,7 +39,11 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(version)
-    return read_version(df.sparkSession, version, df.schema if partition_by else None, fmt)
+    current = read_version(df.sparkSession, version, df.schema if partition_by else None, fmt)
+    name = path.rstrip("/").rpartition("/")[2]
+    if name.isidentifier():
+        current.createOrReplaceTempView(name)
+    return current
 
 
 def read_version(spark: SparkSession, version: str, schema: T.StructType | None = None,
@@ -127,7 +133,8 @@ def replace_jdbc_table(df: DataFrame, url: str, table: str, properties: dict[str
      .save())
 
 
-_VERSION = re.compile(r"v=(\d+)\.([0-9a-f]+)")
+_VERSION = re.compile(r"(\d+)\.([0-9a-f]+)")
+VERSIONS = "_versions"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -138,7 +145,7 @@ def _fs(spark: SparkSession, path: str):
 
 def list_versions(spark: SparkSession, table_path: str) -> list[tuple[int, str]]:
     """Committed versions of a table as (number, folder), oldest first."""
-    root, fs, jvm = _fs(spark, table_path)
+    root, fs, jvm = _fs(spark, f"{table_path.rstrip('/')}/{VERSIONS}")
     if not fs.exists(root):
         return []
     out = []
@@ -153,7 +160,7 @@ def new_version_path(spark: SparkSession, table_path: str) -> str:
     """Folder for the next version of a table; unique even when writers race."""
     versions = list_versions(spark, table_path)
     n = versions[-1][0] + 1 if versions else 0
-    return f"{table_path.rstrip('/')}/v={n:010d}.{uuid.uuid4().hex[:12]}"
+    return f"{table_path.rstrip('/')}/{VERSIONS}/{n:010d}.{uuid.uuid4().hex[:12]}"
 
 
 def latest_version_path(spark: SparkSession, table_path: str) -> str | None:

@@ -27,11 +27,12 @@ def read_json_pages(spark: SparkSession, path: str, record: T.StructType, lenien
                     multi_line: bool = False) -> DataFrame:
     """Records of every page under ``path`` with the declared record schema.
 
+    A damaged page fails the read in either mode; ``lenient`` only accepts whole pages without the envelope.
     ``multi_line`` reads one pretty-printed page per file; otherwise each line is a page.
     """
     pages = (
         spark.read.schema(page_schema(record))
-        .option("mode", "DROPMALFORMED" if lenient else "FAILFAST")
+        .option("mode", "FAILFAST")
         .option("multiLine", multi_line)
         .json(path)
     )

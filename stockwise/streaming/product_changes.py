@@ -31,7 +31,7 @@ from stockwise.sources.landed import landed_path, read_landed
 
 ORDER_COLUMNS = ("_instant", "_is_change", "_landed_at", "_page_no", "_page_row")
 # Layout and merge-rule version of the stored stream state; a new version starts from a fresh state.
-STATE_VERSION = "state-1"
+STATE_VERSION = "state-2"
 _VERSION = re.compile(r"v=(\d+)\.([0-9a-f]+)")
 
 
@@ -102,10 +102,31 @@ def latest_snapshot(spark: SparkSession, snapshots: str) -> DataFrame | None:
     return spark.read.parquet(done[max(done)]).select(*PRODUCT_COLUMNS)
 
 
-def stream_locations(spark: SparkSession, source_dir: str) -> tuple[str, str]:
-    """Checkpoint and snapshot folders of the stream for one input folder, under the checkpoint root."""
-    root = f"{checkpoint_root(spark)}/stockwise/product_change_stream/{STATE_VERSION}/{source_tag(source_dir)}"
-    return f"{root}/checkpoint", f"{root}/snapshots"
+def snapshots_of(checkpoint: str) -> str:
+    """Folder of the snapshots that belong to a checkpoint. It lies inside, so neither is ever used with another."""
+    return f"{checkpoint.rstrip('/')}/snapshots"
+
+
+def _identity(spark: SparkSession, path: str) -> str:
+    """Names, sizes and times of the files of an extract, which change when it is landed again."""
+    root, fs, _ = _fs(spark, path)
+    files = sorted(fs.listStatus(root), key=lambda s: s.getPath().getName()) if fs.exists(root) else []
+    return ";".join(f"{s.getPath().getName()}:{s.getLen()}:{s.getModificationTime()}" for s in files)
+
+
+def stream_checkpoint(spark: SparkSession, source_dir: str, changes_path: str | None = None) -> str:
+    """Checkpoint of the stream for one input folder, under the checkpoint root.
+
+    State belongs to one landing of the starting products, and of the changes if they are
+    a single file: after either is landed again the stream starts anew. Files that are added
+    to a folder of changes continue the stream; those already there must not be rewritten.
+    """
+    changes = changes_path or landed_path(source_dir, "product_changes")
+    landed = [source_dir, _identity(spark, landed_path(source_dir, "products")), changes]
+    path, fs, _ = _fs(spark, changes)
+    if fs.exists(path) and fs.getFileStatus(path).isFile():
+        landed.append(_identity(spark, changes))
+    return f"{checkpoint_root(spark)}/stockwise/product_change_stream/{STATE_VERSION}/{source_tag('|'.join(landed))}"
 
 
 def _stream_path(spark: SparkSession, path: str) -> str:
@@ -117,16 +138,14 @@ def _stream_path(spark: SparkSession, path: str) -> str:
 
 
 def run_product_change_stream(spark: SparkSession, source_dir: str, changes_path: str | None = None,
-                              files_per_batch: int | None = None, checkpoint: str | None = None,
-                              snapshots: str | None = None) -> DataFrame:
+                              files_per_batch: int | None = None, checkpoint: str | None = None) -> DataFrame:
     """Apply every change page landed so far, then return the latest snapshot.
 
     Runs with ``availableNow``: it processes what has landed, in as many batches as
     ``files_per_batch`` makes, and stops. Running it again only applies new pages.
     """
-    default_ck, default_snap = stream_locations(spark, source_dir)
-    checkpoint = checkpoint or default_ck
-    snapshots = snapshots or default_snap
+    checkpoint = checkpoint or stream_checkpoint(spark, source_dir, changes_path)
+    snapshots = snapshots_of(checkpoint)
     path = _stream_path(spark, changes_path or landed_path(source_dir, "product_changes"))
     # Page files may land in sub-folders of the landing folder.
     reader = spark.readStream.schema(PRODUCT_CHANGES).option("recursiveFileLookup", "true")
@@ -145,15 +164,14 @@ def run_product_change_stream(spark: SparkSession, source_dir: str, changes_path
 
 def start_product_change_stream(spark: SparkSession, source_dir: str, every: str = "1 minute",
                                 changes_path: str | None = None, files_per_batch: int | None = None,
-                                checkpoint: str | None = None, snapshots: str | None = None):
+                                checkpoint: str | None = None):
     """Keep applying change pages as they land, one micro-batch every ``every``; returns the running query.
 
     By default it uses the same checkpoint and snapshots as :func:`run_product_change_stream`,
     so the two can take turns; read the current snapshot with :func:`latest_snapshot`.
     """
-    default_ck, default_snap = stream_locations(spark, source_dir)
-    checkpoint = checkpoint or default_ck
-    snapshots = snapshots or default_snap
+    checkpoint = checkpoint or stream_checkpoint(spark, source_dir, changes_path)
+    snapshots = snapshots_of(checkpoint)
     path = _stream_path(spark, changes_path or landed_path(source_dir, "product_changes"))
     # Page files may land in sub-folders of the landing folder.
     reader = spark.readStream.schema(PRODUCT_CHANGES).option("recursiveFileLookup", "true")

@@ -65,7 +65,7 @@ def spark(scratch: Path) -> SparkSession:
 def fresh_stream_state(spark: SparkSession) -> dict[str, str]:
     """Checkpoint and snapshot folders of a new stream state below the session's checkpoint root."""
     root = f"{checkpoint_root(spark)}/stockwise-tests/{uuid.uuid4().hex}"
-    return {"checkpoint": f"{root}/checkpoint", "snapshots": f"{root}/snapshots"}
+    return {"checkpoint": f"{root}/checkpoint"}
 
 
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:

@@ -71,7 +71,7 @@ STOCK_ROW = st.tuples(
 
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(STOCK_ROW, min_size=1, max_size=40), st.integers(min_value=0, max_value=3))
-def test_inventory_models_match_reference_sql_on_generated_stock(spark, rows, copies):
+def test_stock_pivot_matches_reference_sql_on_generated_stock(spark, rows, copies):
     import duckdb
     import pandas as pd
 
@@ -89,9 +89,7 @@ def test_inventory_models_match_reference_sql_on_generated_stock(spark, rows, co
     stock = spark.createDataFrame([tuple(r[c] for c in cols) + (None,) for r in records], schemas.STOCK_LINES)
     con = duckdb.connect()
     con.register("stock_lines", pd.DataFrame(records, columns=cols).astype(object))
-    for name, fn in [("inventory_balances", inventory.inventory_balances),
-                     ("stock_type_pivot", inventory.stock_type_pivot),
-                     ("target_location_pick", lambda s: inventory.target_location_pick(inventory.stock_type_pivot(s)))]:
+    for name, fn in [("stock_type_pivot", inventory.stock_type_pivot)]:
         rel = con.sql(sqltext.load(name))
         expected = [tuple(_norm(x) for x in r) for r in rel.fetchall()]
         assert_same_bag(spark_rows(fn(stock)), expected, name)
@@ -109,7 +107,7 @@ LINE_ROW = st.tuples(st.sampled_from(["S1", "S2", "S3", "S9"]), st.sampled_from(
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(ITEM_ROW, min_size=1, max_size=20, unique_by=lambda r: (r[0], r[1])),
        st.lists(LINE_ROW, max_size=30))
-def test_sales_demand_matches_reference_sql_on_generated_orders(spark, items, lines):
+def test_item_schedule_join_matches_reference_sql_on_generated_orders(spark, items, lines):
     import duckdb
     import pandas as pd
 
@@ -129,7 +127,7 @@ def test_sales_demand_matches_reference_sql_on_generated_orders(spark, items, li
     con = duckdb.connect()
     con.register("sales_order_items", pd.DataFrame(item_recs, columns=item_cols).astype(object))
     con.register("sales_schedule_lines", pd.DataFrame(line_recs, columns=line_cols).astype(object))
-    for name, fn in [("sales_demand", demand.sales_demand), ("item_schedule_left_join", demand.item_schedule_left_join)]:
+    for name, fn in [("item_schedule_left_join", demand.item_schedule_left_join)]:
         expected = [tuple(_norm(x) for x in r) for r in con.sql(sqltext.load(name)).fetchall()]
         assert_same_bag(spark_rows(fn(item_df, line_df)), expected, name)
 

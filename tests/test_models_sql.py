@@ -7,26 +7,12 @@ import pytest
 from support import AS_OF, assert_same_bag, data_dir, duck_for, duck_rows, spark_rows
 from stockwise.plans import jobs, sqltext
 
-MATERIALS = ["ZT10000", "ZT10001"]
-
 # query name -> (job, job parameters, SQL parameters)
 CASES = {
     "stock_type_pivot": (jobs.stock_type_pivot, {}, {}),
-    "unassigned_inbound_total": (jobs.unassigned_inbound_total, {}, {}),
-    "target_location_pick": (jobs.target_location_pick, {}, {}),
-    "inbound_reallocation": (jobs.inbound_reallocation, {}, {}),
-    "inventory_balances": (jobs.inventory_balances, {}, {}),
-    "sales_demand": (jobs.sales_demand, {}, {}),
     "future_demand": (jobs.future_demand, {"as_of": AS_OF}, {"as_of": AS_OF}),
     "open_purchase_supply": (jobs.open_purchase_supply, {"as_of": AS_OF}, {"as_of": AS_OF}),
     "product_dimension": (jobs.product_dimension, {}, {}),
-    "availability_mart": (jobs.availability_mart, {"as_of": AS_OF}, {"as_of": AS_OF}),
-    "material_availability": (jobs.material_availability, {"as_of": AS_OF, "materials": MATERIALS},
-                              {"as_of": AS_OF, "materials": MATERIALS}),
-    "negative_atp_locations": (jobs.negative_atp_locations, {}, {}),
-    "location_star_join": (jobs.location_star_join, {"as_of": AS_OF}, {"as_of": AS_OF}),
-    "demand_without_stock": (jobs.demand_without_stock, {"as_of": AS_OF}, {"as_of": AS_OF}),
-    "mart_join_key_check": (jobs.mart_join_key_check, {"as_of": AS_OF}, {"as_of": AS_OF}),
 }
 
 

@@ -25,16 +25,16 @@ def test_stream_in_batches_restart_and_replay(spark, scratch):
     first = stream.run_product_change_stream(spark, source, changes_path=landing, files_per_batch=1, **state)
     expected = duck_rows(duck_for(source), sqltext.load("product_change_stream"))[1]
     assert_same_bag(spark_rows(first), expected, "stream in four batches")
-    batches = stream.committed_snapshots(spark, state["snapshots"])
+    batches = stream.committed_snapshots(spark, stream.snapshots_of(state["checkpoint"]))
     assert len(batches) == 4
 
     again = stream.run_product_change_stream(spark, source, changes_path=landing, files_per_batch=1, **state)
     assert_same_bag(spark_rows(again), expected, "restart with nothing new")
-    assert stream.committed_snapshots(spark, state["snapshots"]) == batches
+    assert stream.committed_snapshots(spark, stream.snapshots_of(state["checkpoint"])) == batches
 
     replayed_id = max(batches)
-    stream.SnapshotWriter(state["snapshots"], source)(changes.limit(5), replayed_id)
-    assert stream.committed_snapshots(spark, state["snapshots"]) == batches
+    stream.SnapshotWriter(stream.snapshots_of(state["checkpoint"]), source)(changes.limit(5), replayed_id)
+    assert stream.committed_snapshots(spark, stream.snapshots_of(state["checkpoint"])) == batches
 
 
 def test_late_older_change_does_not_replace_newer_version(spark, scratch):
@@ -45,17 +45,17 @@ def test_late_older_change_does_not_replace_newer_version(spark, scratch):
     state = fresh_stream_state(spark)
     before = {r.Product: r for r in
               stream.run_product_change_stream(spark, source, changes_path=landing, **state).collect()}
-    assert len(stream.committed_snapshots(spark, state["snapshots"])) == 1
+    assert len(stream.committed_snapshots(spark, stream.snapshots_of(state["checkpoint"]))) == 1
     # A made-up late change, older than every version, arriving after the others.
     late = changes.limit(1).withColumn("LastChangeDateTime", F.lit("/Date(0)/")) \
         .withColumn("ProductType", F.lit("LATE")).withColumn("landed_at", F.lit(dt.datetime(2030, 1, 1)))
     late.select(*PRODUCT_CHANGES.fieldNames()).write.mode("errorifexists").parquet(f"{landing}/part2")
     after = {r.Product: r for r in
              stream.run_product_change_stream(spark, source, changes_path=landing, **state).collect()}
-    assert len(stream.committed_snapshots(spark, state["snapshots"])) == 2
+    assert len(stream.committed_snapshots(spark, stream.snapshots_of(state["checkpoint"]))) == 2
     assert after == before
     expected = duck_rows(duck_for(source), sqltext.load("product_change_stream"))[1]
-    assert_same_bag(spark_rows(stream.latest_snapshot(spark, state["snapshots"])), expected, "after late change")
+    assert_same_bag(spark_rows(stream.latest_snapshot(spark, stream.snapshots_of(state["checkpoint"]))), expected, "after late change")
 
 
 def _plan(df) -> str:
@@ -137,9 +137,9 @@ def test_continuous_stream_applies_pages_as_they_land(spark, scratch):
         query.processAllAvailable()
     finally:
         query.stop()
-    assert len(stream.committed_snapshots(spark, state["snapshots"])) == 2
+    assert len(stream.committed_snapshots(spark, stream.snapshots_of(state["checkpoint"]))) == 2
     expected = duck_rows(duck_for(source), sqltext.load("product_change_stream"))[1]
-    assert_same_bag(spark_rows(stream.latest_snapshot(spark, state["snapshots"])), expected, "continuous stream")
+    assert_same_bag(spark_rows(stream.latest_snapshot(spark, stream.snapshots_of(state["checkpoint"]))), expected, "continuous stream")
 
 
 def _exchange_inputs(plan: str, keys: str) -> str:
