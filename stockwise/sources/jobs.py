@@ -5,40 +5,32 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
+from stockwise.operators.aggregations import first_per_key
 from stockwise.operators.ordering import with_key
-from stockwise.schemas import BILLING_ITEM_COLUMNS, BILLING_ITEMS, SALES_ORDER_ITEMS
-from stockwise.sources.landed import landed_path, read_landed
-from stockwise.sources.paged import DEFAULT_PAGE_SIZE, key_ranges, keyset_paged_scan as paged_scan
+from stockwise.schemas import BILLING_ITEM_COLUMNS
+from stockwise.sources.landed import read_landed, without_metadata
 
 SALES_ITEM_KEY = ("SalesOrder", "SalesOrderItem")
 BILLING_ITEM_KEY = ("BillingDocument", "BillingDocumentItem")
 
 
-def _without(schema: T.StructType, *names: str) -> T.StructType:
-    return T.StructType([f for f in schema.fields if f.name not in names])
+def keyset_paged_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every sales order item, in (order, item) key order.
 
+    Spark deals the rows into ranges of the full key and sorts each range by itself, so
+    the whole extract is read without a page size. For single pages, resumed after the
+    last key seen, see :func:`stockwise.operators.ordering.top_n_after_cursor`.
+    """
+    return without_metadata(read_landed(spark, source_dir, "sales_order_items")).orderBy(*SALES_ITEM_KEY)
 
-def _parts(spark: SparkSession) -> int:
-    return max(1, spark.sparkContext.defaultParallelism)
 
-
-def keyset_paged_scan(spark: SparkSession, source_dir: str, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
-    """Every sales order item, read in pages of ``page_size`` in (order, item) key order."""
-    path = landed_path(source_dir, "sales_order_items")
-    ranges = key_ranges(read_landed(spark, source_dir, "sales_order_items"), SALES_ITEM_KEY, _parts(spark))
-    schema = _without(SALES_ORDER_ITEMS, "__metadata")
-    return paged_scan(spark, path, schema, SALES_ITEM_KEY, page_size, ranges)
-
-
-def composite_keyset_scan(spark: SparkSession, source_dir: str, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
-    """Billing items paged by (document, item), keeping the first fetched copy of each key."""
-    path = landed_path(source_dir, "billing_items")
-    ranges = key_ranges(read_landed(spark, source_dir, "billing_items"), BILLING_ITEM_KEY, _parts(spark))
-    schema = T.StructType([BILLING_ITEMS[c] for c in (*BILLING_ITEM_COLUMNS, "page_no", "page_row")])
-    return paged_scan(spark, path, schema, BILLING_ITEM_KEY, page_size, ranges,
-                      order=[*BILLING_ITEM_KEY, "page_no", "page_row"], distinct_keys=True)
+def composite_keyset_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first fetched copy of every billing item, in (document, item) key order."""
+    columns = [*BILLING_ITEM_COLUMNS, "page_no", "page_row"]
+    items = read_landed(spark, source_dir, "billing_items")
+    first = first_per_key(items, BILLING_ITEM_KEY, ["page_no", "page_row"], columns=columns)
+    return first.select(*columns).orderBy(*BILLING_ITEM_KEY)
 
 
 def projected_entity_scan(spark: SparkSession, source_dir: str, columns: Sequence[str] = ("Product",),

@@ -16,10 +16,14 @@ def landed_path(source_dir: str, name: str) -> str:
 
 
 def read_landed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one landed extract (``stock_lines``, ``sales_orders``, ...) with its declared schema."""
+    """Read one landed extract (``stock_lines``, ``sales_orders``, ...) with its declared schema.
+
+    A file that can't be read fails the job, also where the session is set to skip such files.
+    """
     if name not in LANDED:
         raise KeyError(f"unknown landed extract: {name}")
-    return spark.read.schema(LANDED[name]).parquet(landed_path(source_dir, name))
+    reader = spark.read.schema(LANDED[name]).options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+    return reader.parquet(landed_path(source_dir, name))
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from support import assert_same_bag, data_dir, spark_rows
+from stockwise.operators.ordering import top_n_after_cursor
 from stockwise.schemas import HIERARCHY_MAP, SALES_ORDERS
 from stockwise.sinks import exports
 from stockwise.sinks.tables import append_rows, create_empty_version, list_versions, replace_table
@@ -17,7 +18,6 @@ from stockwise.sources import jobs as source_jobs
 from stockwise.sources.delimited import read_delimited_csv, write_delimited_csv
 from stockwise.sources.landed import read_landed, read_table, without_metadata
 from stockwise.sources.odata import read_json_pages, write_json_pages
-from stockwise.sources.paged import keyset_paged_scan
 
 
 @pytest.fixture()
@@ -25,35 +25,34 @@ def out(scratch):
     return str(scratch / "out" / uuid.uuid4().hex)
 
 
-@pytest.mark.parametrize("page_size", [1, 2, 7, 5000])
-def test_paged_scan_returns_every_row_once(spark, page_size):
+def test_key_order_scan_returns_every_row_once(spark):
     source = data_dir("sf0.001")
     expected = spark_rows(without_metadata(read_landed(spark, source, "sales_order_items")))
-    got = spark_rows(source_jobs.keyset_paged_scan(spark, source, page_size=page_size))
-    assert_same_bag(got, expected, f"page size {page_size}")
+    scanned = source_jobs.keyset_paged_scan(spark, source)
+    assert_same_bag(spark_rows(scanned), expected, "key order scan")
+    keys = [(r.SalesOrder, r.SalesOrderItem) for r in scanned.collect()]
+    assert keys == sorted(keys)
 
 
-def test_composite_cursor_keeps_rows_at_page_boundaries(spark, scratch):
-    # Keys (1,10), (1,20), (1,30), (2,10) with page size 2: a cursor on the document alone would lose (1,30).
-    path = str(scratch / "composite.parquet")
-    rows = [("1", "10", 0, 0), ("1", "20", 0, 1), ("1", "30", 0, 2), ("2", "10", 0, 3), ("1", "20", 1, 0)]
-    df = spark.createDataFrame(rows, "BillingDocument string, BillingDocumentItem string, page_no long, page_row int")
-    df.coalesce(1).write.mode("overwrite").parquet(path)
-    got = keyset_paged_scan(spark, path, df.schema, ["BillingDocument", "BillingDocumentItem"], page_size=2,
-                            order=["BillingDocument", "BillingDocumentItem", "page_no", "page_row"],
-                            distinct_keys=True).collect()
-    assert sorted((r[0], r[1], r[2]) for r in got) == [("1", "10", 0), ("1", "20", 0), ("1", "30", 0), ("2", "10", 0)]
+@pytest.mark.parametrize("page_size", [1, 2, 3, 5000])
+def test_pages_of_any_size_add_up_to_the_whole(spark, page_size):
+    # Orders spread over several pages: a cursor on the order alone would lose the rest of its items.
+    rows = [("1", "10"), ("1", "20"), ("1", "30"), ("2", "10"), ("3", "10"), ("3", "20")]
+    df = spark.createDataFrame(rows[::-1], "a string, b string")
+    seen, cursor = [], ("", "")
+    while page := top_n_after_cursor(df, ["a", "b"], cursor, page_size).collect():
+        seen += [tuple(r) for r in page]
+        cursor = seen[-1]
+    assert seen == rows
 
 
-def test_paged_scan_with_key_ranges_equals_single_range(spark):
-    source = data_dir("sf0.001")
-    items = read_landed(spark, source, "sales_order_items")
-    schema = without_metadata(items).schema
-    path = f"{source}/sales_order_items.parquet"
-    one = spark_rows(keyset_paged_scan(spark, path, schema, ["SalesOrder", "SalesOrderItem"], page_size=3))
-    split = spark_rows(keyset_paged_scan(spark, path, schema, ["SalesOrder", "SalesOrderItem"], page_size=3,
-                                         ranges=[["1000000050", "10"], ["1000000120", "20"]]))
-    assert_same_bag(split, one, "split ranges")
+def test_composite_scan_keeps_the_first_fetched_copy(spark, scratch):
+    landed = str(scratch / uuid.uuid4().hex)
+    rows = [("1", "20", "old", 0, 1), ("1", "20", "new", 1, 0), ("1", "10", None, 0, 0), ("2", "10", "x", 0, 3), ("2", "10", "x", 0, 3)]
+    schema = "BillingDocument string, BillingDocumentItem string, Material string, page_no long, page_row int"
+    spark.createDataFrame(rows, schema).write.parquet(f"{landed}/billing_items.parquet")
+    got = source_jobs.composite_keyset_scan(spark, landed).select("BillingDocument", "BillingDocumentItem", "Material")
+    assert [tuple(r) for r in got.collect()] == [("1", "10", None), ("1", "20", "old"), ("2", "10", "x")]
 
 
 def test_json_pages_round_trip_and_envelope_check(spark, out):
@@ -119,11 +118,17 @@ def test_delimited_export_quotes_separators(spark, out):
     assert tuple(back) == ("a|b", 'say "hi"', "x\ny", "  pad  ", None, None)
 
 
-def test_paged_scan_aborts_on_a_read_error(spark, scratch):
-    items = read_landed(spark, data_dir("sf0.001"), "sales_order_items")
-    missing = str(scratch / "no-such-extract.parquet")
-    with pytest.raises((PySparkException, Py4JJavaError)):
-        keyset_paged_scan(spark, missing, without_metadata(items).schema, ["SalesOrder", "SalesOrderItem"]).collect()
+def test_a_damaged_file_fails_the_scan_even_if_the_session_skips_such_files(spark, scratch):
+    landed = scratch / uuid.uuid4().hex
+    (landed / "sales_order_items.parquet").mkdir(parents=True)
+    (landed / "sales_order_items.parquet" / "part-0.parquet").write_text("made-up damage: this is no Parquet file")
+    before = spark.conf.get("spark.sql.files.ignoreCorruptFiles")
+    spark.conf.set("spark.sql.files.ignoreCorruptFiles", "true")
+    try:
+        with pytest.raises((PySparkException, Py4JJavaError)):
+            source_jobs.keyset_paged_scan(spark, str(landed)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.ignoreCorruptFiles", before)
 
 
 def test_staging_load_fails_when_an_extract_cannot_be_read(spark, scratch):
@@ -135,35 +140,19 @@ def test_staging_load_fails_when_an_extract_cannot_be_read(spark, scratch):
         staging_full_load(spark, str(empty), target_dir=str(scratch / "staging-out"))
 
 
-def test_paged_scan_conditions_and_pushed_filters(spark):
+def test_conditions_on_a_key_order_scan_reach_the_files(spark, capsys):
     source = data_dir("sf0.01")
-    items = read_landed(spark, source, "sales_order_items")
-    schema = without_metadata(items).schema
-    path = f"{source}/sales_order_items.parquet"
-    keys = ["SalesOrder", "SalesOrderItem"]
-    want = spark_rows(without_metadata(items).filter((F.col("ProductionPlant") == "1100") & (F.col("SalesOrderItem") >= "20")))
-    got = keyset_paged_scan(spark, path, schema, keys, page_size=50,
-                            conditions=[("ProductionPlant", "=", "1100"), ("SalesOrderItem", ">=", "20")])
-    assert_same_bag(spark_rows(got), want, "explicit conditions")
-    before = spark.conf.get("spark.sql.python.filterPushdown.enabled", "false")
-    try:
-        spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-        pushed = keyset_paged_scan(spark, path, schema, keys, page_size=50).filter(
-            (F.col("ProductionPlant") == "1100") & (F.col("SalesOrderItem") >= "20")
-            & F.col("StorageLocation").isNotNull() & F.col("RequestedQuantity").startswith("1"))
-        want_pushed = [r for r in want if r[6] is not None and r[7] is not None and r[7].startswith("1")]
-        assert_same_bag(spark_rows(pushed), want_pushed, "pushed filters")
-    finally:
-        spark.conf.set("spark.sql.python.filterPushdown.enabled", before)
-    with pytest.raises(ValueError):
-        keyset_paged_scan(spark, path, schema, keys, conditions=[("Material", "like", "Z%")])
-
-
-def test_rows_with_null_key_parts_are_read_once_across_ranges(spark, scratch):
-    # Made-up keys, some with a NULL part, split into three ranges.
-    path = str(scratch / "null-keys.parquet")
-    rows = [("1", "10"), ("3", None), ("4", None), ("7", None), (None, "20"), ("5", "30"), ("7", "10"), ("3", "40")]
-    df = spark.createDataFrame(rows, "a string, b string")
-    df.coalesce(1).write.mode("errorifexists").parquet(path)
-    got = keyset_paged_scan(spark, path, df.schema, ["a", "b"], page_size=2, ranges=[["3", "10"], ["5", "10"]])
-    assert_same_bag(spark_rows(got), spark_rows(df), "null key parts")
+    wanted = (F.col("ProductionPlant") == "1100") & (F.col("SalesOrderItem") >= "20")
+    scanned = source_jobs.keyset_paged_scan(spark, source).filter(wanted)
+    assert_same_bag(spark_rows(scanned), spark_rows(without_metadata(read_landed(spark, source, "sales_order_items")).filter(wanted)), "filtered")
+    scanned.explain()
+    assert "EqualTo(ProductionPlant,1100)" in capsys.readouterr().out
+
+
+def test_rows_with_null_key_parts_are_read_once(spark, scratch):
+    # Made-up keys, some with a NULL part.
+    landed = str(scratch / uuid.uuid4().hex)
+    rows = [("1", "10"), ("3", None), ("4", None), (None, "20"), ("5", "30"), ("3", "40"), (None, None)]
+    spark.createDataFrame(rows, "SalesOrder string, SalesOrderItem string").write.parquet(f"{landed}/sales_order_items.parquet")
+    got = source_jobs.keyset_paged_scan(spark, landed).select("SalesOrder", "SalesOrderItem")
+    assert_same_bag([tuple(r) for r in got.collect()], rows, "null key parts")
