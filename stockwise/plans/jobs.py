@@ -24,7 +24,7 @@ from stockwise.operators.ordering import with_position
 from stockwise.plans import availability as avail
 from stockwise.plans import demand, inventory, products as prod, supply
 from stockwise.schemas import BILLING_ITEM_COLUMNS, HIERARCHY_COLUMNS, PRODUCT_COLUMNS, STOCK_COLUMNS
-from stockwise.session import resolve_as_of, run_concurrently, table_root
+from stockwise.session import checkpoint_root, resolve_as_of, run_concurrently, table_root
 from stockwise.sinks.tables import replace_table
 from stockwise.sources import calendar
 from stockwise.sources.landed import read_landed, without_metadata
@@ -272,9 +272,14 @@ def location_star_join(spark: SparkSession, source_dir: str, as_of: dt.date | st
 
 
 def mart_join_key_check(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
-    """Rows and distinct join keys of every summary joined into the mart."""
+    """Rows and distinct join keys of every summary joined into the mart.
+
+    Each summary is checkpointed, so it is computed once for its own counts and the mart's.
+    """
     day = resolve_as_of(spark, as_of)
-    p = _summaries(spark, source_dir, day)
+    checkpoint_root(spark)
+    parts = _summaries(spark, source_dir, day)
+    p = dict(zip(parts, run_concurrently([df.checkpoint for df in parts.values()]), strict=True))
     mart = avail.availability_mart(p["inventory"], p["sales"], p["future"], p["purchase"], p["products"])
     return avail.mart_join_key_check(p["inventory"], p["sales"], p["future"], p["purchase"], p["products"], mart)
 

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from stockwise.operators import cleaning, profiling
 from stockwise.operators.aggregations import first_per_key
 from stockwise.operators.filters import org_range_filter
+from stockwise.operators.ordering import union_batches
 from stockwise.schemas import BILLING_ITEM_COLUMNS, STOCK_COLUMNS
-from stockwise.session import run_concurrently, table_root
+from stockwise.session import checkpoint_root, run_concurrently, table_root
 from stockwise.sinks.tables import replace_table
 from stockwise.sources.landed import read_landed, without_metadata
 
@@ -67,8 +68,13 @@ def staged_rows(landed: DataFrame, spec: StagingSpec) -> DataFrame:
 
 
 def stage_frame(landed: DataFrame, spec: StagingSpec) -> tuple[DataFrame, list[str]]:
-    """The staged rows of one extract and the columns decoded as dates."""
-    return cleaning.decode_epoch_dates(staged_rows(landed, spec))
+    """The staged rows of one extract and the columns decoded as dates.
+
+    The deduplicated rows are checkpointed, so that finding the date columns and writing
+    the table don't each deduplicate the extract.
+    """
+    checkpoint_root(landed.sparkSession)
+    return cleaning.decode_epoch_dates(staged_rows(landed, spec).checkpoint())
 
 
 def staging_full_load(spark: SparkSession, source_dir: str, target_dir: str | None = None,
@@ -177,19 +183,38 @@ def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiling.column_profile(flatten_nested(spark, source_dir))
 
 
+# Extracts of the interactive sales and billing extract, with their keys.
+EXTRACTED = {
+    "sales_orders": ("SalesOrder",),
+    "sales_order_items": ("SalesOrder", "SalesOrderItem"),
+    "billing_items": ("BillingDocument", "BillingDocumentItem"),
+}
+
+
+def _with_key_rows(kept: DataFrame, landed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Adds ``KeyRows``: how many landed rows have the row's key (NULL equal to NULL)."""
+    counts = landed.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.count(F.lit(1)).alias("KeyRows"))
+    same_key = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    return kept.join(counts, same_key, "left").drop(*[f"_{k}" for k in keys])
+
+
 def sales_billing_extract(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Billing items as an interactive extract: first-fetched copy, decoded dates, times and date-times.
+    """Sales orders, their items and billing items in one table to explore.
 
-    The uniqueness printout of the landed entities is :func:`stockwise.plans.jobs.key_uniqueness_check`.
+    ``Entity`` names the extract a row comes from; columns that an extract lacks are NULL.
+    Dates are decoded, times are durations too (``*_td``), and both are combined to
+    date-times. Exact repeated rows appear once, and of re-fetched billing items the first
+    copy. ``KeyRows`` counts the landed rows with the same key, so a key is unique in its
+    extract where it is 1.
     """
-    items = read_landed(spark, source_dir, "billing_items")
-    first = first_per_key(items, ["BillingDocument", "BillingDocumentItem"], ["page_no", "page_row"],
-                          columns=[*BILLING_ITEM_COLUMNS, "page_no", "page_row"])
-    timed = cleaning.parse_time_durations(first)
-    combined = cleaning.combine_date_time(timed)
-    dated = cleaning.parse_suffix_dates(combined)
-    return dated.select(
-        "BillingDocument", "BillingDocumentItem", "SalesOrganization", "Material", "BillingQuantity",
-        "BillingQuantityUnit", "NetAmount", "TransactionCurrency", "ReferenceSDDocument",
-        "BillingDocumentDate", "CreationDate", "CreationTime", "CreationTime_td", "CreationDateTime",
-    )
+    parts = []
+    for name, keys in EXTRACTED.items():
+        landed = cleaning.drop_protocol_columns(cleaning.flatten_nested(read_landed(spark, source_dir, name)))
+        if name == "billing_items":
+            kept = first_per_key(landed, keys, ["page_no", "page_row"], columns=BILLING_ITEM_COLUMNS)
+        else:
+            kept = landed.distinct()
+        timed = cleaning.combine_date_time(cleaning.parse_time_durations(kept))
+        dated = cleaning.parse_suffix_dates(timed)
+        parts.append(_with_key_rows(dated, landed, keys).select(F.lit(name).alias("Entity"), "*"))
+    return union_batches(parts)

@@ -9,6 +9,7 @@ import pytest
 
 from support import AS_OF, assert_same_bag, data_dir, duck_for, duck_rows, fresh_stream_state, spark_rows
 from stockwise.plans import jobs, sqltext, staging
+from stockwise.schemas import BILLING_ITEM_COLUMNS
 from stockwise.sinks import jobs as sink_jobs
 from stockwise.sources import jobs as source_jobs
 from stockwise.sources.landed import read_table
@@ -18,6 +19,14 @@ PLANTS = ["1010", "1020", "1030", "1100", "1200", "2010", "2020", "210A", "3000"
 LAST_RUN = dt.datetime(2025, 6, 30)
 DENY = ["__metadata.id", "__metadata.uri", "__metadata.type", "NoSuchColumn"]
 
+
+def _billing_extract(spark, source):
+    """The billing part of the sales and billing extract, in the columns that the SQL states."""
+    billing = staging.sales_billing_extract(spark, source).filter("Entity = 'billing_items'")
+    timed = [*BILLING_ITEM_COLUMNS, "CreationTime_td", "CreationDateTime"]
+    return billing.select(*timed)
+
+
 # query name -> (job of (spark, folder), SQL parameters)
 CASES = {
     "schedule_line_rollup": (jobs.schedule_line_rollup, {}),
@@ -70,7 +79,7 @@ CASES = {
     "parse_time_durations": (staging.parse_time_durations, {}),
     "combine_date_time": (staging.combine_date_time, {}),
     "column_profile": (staging.column_profile, {}),
-    "sales_billing_extract": (staging.sales_billing_extract, {}),
+    "billing_extract": (_billing_extract, {}),
     "infer_types_by_name": (staging.infer_types_by_name, {}),
     "infer_types_by_length": (staging.infer_types_by_length, {}),
     "sanitized_bulk_export": (sink_jobs.sanitized_bulk_export, {}),
@@ -109,3 +118,27 @@ def test_staging_tables_read_back_as_staged(spark, scratch, folder):
         assert stored.columns == cols
         assert_same_bag(spark_rows(stored), expected, f"{table} on {folder}")
         assert report[table].rows_written == len(expected)
+
+
+def test_sales_and_billing_extract_holds_all_entities_and_counts_their_keys(spark, scratch):
+    # Made-up orders: one landed twice as it is, one with two versions, and a billing item fetched twice.
+    landed = str(scratch / "sales-and-billing")
+    orders = [("1", "/Date(86400000)/"), ("1", "/Date(86400000)/"), ("2", "/Date(0)/"), ("2", None), (None, None)]
+    tables = {
+        "sales_orders": (orders, "SalesOrder string, CreationDate string"),
+        "sales_order_items": ([("1", "10"), ("1", "20")], "SalesOrder string, SalesOrderItem string"),
+        "billing_items": (
+            [("9", "10", "PT1H0M0S", "/Date(0)/", 0, 0), ("9", "10", "PT2H0M0S", "/Date(0)/", 1, 0)],
+            "BillingDocument string, BillingDocumentItem string, CreationTime string, CreationDate string, page_no long, page_row int",
+        ),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{landed}/{name}.parquet")
+    got = staging.sales_billing_extract(spark, landed)
+    document = "coalesce(SalesOrder, BillingDocument) AS document"
+    rows = got.selectExpr("Entity", document, "day(CreationDate) AS day", "hour(CreationDateTime) AS hour", "KeyRows").collect()
+    assert_same_bag([tuple(r) for r in rows], [
+        ("sales_orders", "1", 2, None, 2), ("sales_orders", "2", 1, None, 2), ("sales_orders", "2", None, None, 2),
+        ("sales_orders", None, None, None, 1), ("sales_order_items", "1", None, None, 1), ("sales_order_items", "1", None, None, 1),
+        ("billing_items", "9", 1, 1, 2),
+    ], "sales and billing extract")
