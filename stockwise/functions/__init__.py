@@ -1,7 +1,6 @@
 """Column expressions built from Spark's built-in functions only."""
 
 from stockwise.functions.dates import (
-    add_duration,
     calendar_columns,
     duration_of,
     epoch_millis,
@@ -13,11 +12,11 @@ from stockwise.functions.dates import (
     starts_like_epoch,
 )
 from stockwise.functions.quantities import committed_else_ordered, to_quantity, wide, zero_if_null
-from stockwise.functions.text import ends_with, is_blank, is_named, prefix, right_trim, scrub
+from stockwise.functions.text import is_blank, prefix, scrub
 
 __all__ = [
-    "add_duration", "calendar_columns", "committed_else_ordered", "duration_of", "ends_with",
+    "calendar_columns", "committed_else_ordered", "duration_of",
     "epoch_millis", "epoch_to_date", "epoch_to_timestamp", "fiscal_year", "flexible_date",
-    "is_blank", "is_named", "iso_text_to_timestamp", "prefix", "right_trim", "scrub",
+    "is_blank", "iso_text_to_timestamp", "prefix", "scrub",
     "starts_like_epoch", "to_quantity", "wide", "zero_if_null",
 ]

@@ -90,11 +90,6 @@ def duration_of(text: Column | str) -> Column:
     return F.when(ok, F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds.cast("decimal(18,6)")))
 
 
-def add_duration(ts: Column | str, duration: Column | str) -> Column:
-    """Timestamp plus a day-to-second interval; NULL when either is NULL."""
-    return _col(ts) + _col(duration)
-
-
 def fiscal_year(day: Column | str, start_month: int = 4) -> Column:
     """Fiscal year that starts in ``start_month``, labelled by the calendar year it starts in."""
     return F.year(F.add_months(_col(day), -(start_month - 1)))

@@ -15,25 +15,11 @@ def is_blank(c: Column | str) -> Column:
     return F.coalesce(F.btrim(_col(c), F.lit(" ")), F.lit("")) == F.lit("")
 
 
-def is_named(c: Column | str) -> Column:
-    """Negation of :func:`is_blank`; never NULL."""
-    return ~is_blank(c)
-
-
 def prefix(c: Column | str, length: int) -> Column:
     """The first ``length`` characters; NULL stays NULL."""
     return F.substring(_col(c), 1, length)
 
 
-def ends_with(c: Column | str, suffix: str) -> Column:
-    return _col(c).endswith(suffix)
-
-
 def scrub(c: Column | str) -> Column:
     """NULL becomes ''; each CR and each LF becomes one space."""
     return F.translate(F.coalesce(_col(c).cast("string"), F.lit("")), "\r\n", "  ")
-
-
-def right_trim(c: Column | str) -> Column:
-    """Trailing spaces removed, as fixed-width ERP codes often carry them."""
-    return F.rtrim(_col(c))

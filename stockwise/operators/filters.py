@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,20 +31,11 @@ def blank_rows(df: DataFrame, column: str) -> DataFrame:
     return df.filter(is_blank(column))
 
 
-def named_rows(df: DataFrame, column: str) -> DataFrame:
-    """The complement of :func:`blank_rows`."""
-    return df.filter(~is_blank(column))
-
-
 def code_equals(df: DataFrame, column: str, value: str) -> DataFrame:
     """Exact, case-sensitive match; NULL never matches."""
     return df.filter(F.col(column) == F.lit(value))
 
 
-def code_in(df: DataFrame, column: str, values: Iterable[str]) -> DataFrame:
-    return df.filter(F.col(column).isin(list(values)))
-
-
 def is_false(c: Column | str) -> Column:
     """True only for a false flag; NULL fails in a filter, and the test reaches the scan."""
     c = F.col(c) if isinstance(c, str) else c

@@ -10,11 +10,6 @@ from pyspark.sql import functions as F
 from stockwise.session import checkpoint_root
 
 
-def sort_nulls_last(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Ascending sort, NULLs last at every step."""
-    return df.orderBy(*[F.col(c).asc_nulls_last() for c in columns])
-
-
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Number rows 1..n in ``order`` without gathering them into one partition.
 
