@@ -15,13 +15,13 @@ import argparse
 import inspect
 import sys
 
-from stockwise.plans import jobs, staging
+from stockwise.plans import jobs, refresh, staging
 from stockwise.session import TABLE_DIR_CONF, build_session
 from stockwise.sinks import jobs as sink_jobs
 from stockwise.sources import jobs as source_jobs
 from stockwise.streaming import product_changes
 
-MODULES = (jobs, staging, source_jobs, sink_jobs, product_changes)
+MODULES = (jobs, staging, refresh, source_jobs, sink_jobs, product_changes)
 
 
 def available_jobs() -> dict[str, object]:

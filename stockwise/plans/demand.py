@@ -75,6 +75,18 @@ def sales_demand(items: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def open_demand_lines(items: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every schedule line of non-rejected items: where, in which unit, when and how much is still open."""
+    kept = not_rejected(items).select(*ITEM_KEY, *_demand_key())
+    dated = lines.select(
+        *ITEM_KEY, "ScheduleLine", F.col("OrderQuantityUnit").alias("Unit"),
+        epoch_to_date(F.col("RequestedDeliveryDate")).alias("RequestedDeliveryDate"),
+        epoch_to_date(F.col("ConfirmedDeliveryDate")).alias("ConfirmedDeliveryDate"),
+        wide(to_quantity(F.col("OpenConfdDelivQtyInOrdQtyUnit"), 3), 3).alias("OpenQty"),
+    )
+    return kept.join(dated, ITEM_KEY, "inner")
+
+
 def scoped_headers(headers: DataFrame) -> DataFrame:
     """Headers of the extracted sales organisations (half-open text range)."""
     return org_range_filter(headers)

@@ -9,7 +9,7 @@ date. Jobs that store a model write it below the table root (see
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,7 @@ from stockwise.operators import ordering
 from stockwise.operators.filters import blank_rows, org_range_filter as org_range
 from stockwise.operators.ordering import with_position
 from stockwise.plans import availability as avail
-from stockwise.plans import demand, inventory, products as prod, supply
+from stockwise.plans import billing, demand, inventory, products as prod, promises, supply
 from stockwise.schemas import BILLING_ITEM_COLUMNS, HIERARCHY_COLUMNS, PRODUCT_COLUMNS, STOCK_COLUMNS
 from stockwise.session import checkpoint_root, resolve_as_of, run_concurrently, table_root
 from stockwise.sinks.tables import replace_table
@@ -141,11 +141,26 @@ def open_purchase_supply(spark: SparkSession, source_dir: str, as_of: dt.date |
                                        resolve_as_of(spark, as_of))
 
 
+def purchase_delivery_tracking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Announced, arrived and outstanding quantity of each open purchase item, and its next delivery."""
+    return supply.purchase_delivery_tracking(_read(spark, source_dir, "purchase_order_items"),
+                                             _read(spark, source_dir, "inbound_delivery_items"))
+
+
 def as_of_filter(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Purchase schedule lines due on or after ``as_of``."""
     return supply.as_of_filter(_read(spark, source_dir, "purchase_schedule_lines"), resolve_as_of(spark, as_of))
 
 
+# ---------------------------------------------------------------- billing
+
+
+def order_billing_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each sales order is worth against what has been billed for it."""
+    return billing.order_billing_status(*[_read(spark, source_dir, name) for name in (
+        "sales_orders", "sales_order_items", "billing_headers", "billing_items")])
+
+
 # ---------------------------------------------------------------- products
 
 
@@ -207,26 +222,25 @@ def hierarchy_coverage_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- availability
 
 
-def _summaries(spark: SparkSession, source_dir: str, as_of: dt.date) -> dict[str, DataFrame]:
+def mart_inputs(read: Callable[[str], DataFrame], as_of: dt.date) -> dict[str, DataFrame]:
+    """The models that the mart joins, over tables that ``read`` gives for the name of an extract."""
+    items = read("sales_order_items")
     return {
-        "inventory": inventory_balances(spark, source_dir),
-        "sales": sales_demand(spark, source_dir),
-        "future": future_demand(spark, source_dir, as_of),
-        "purchase": open_purchase_supply(spark, source_dir, as_of),
-        "products": _product_dimension(spark, source_dir),
+        "inventory": inventory.inventory_balances(read("stock_lines")),
+        "sales": demand.sales_demand(items, read("sales_schedule_lines")),
+        "future": demand.future_demand(items, read("sales_orders"), as_of),
+        "purchase": supply.open_purchase_supply(read("purchase_order_items"), read("purchase_schedule_lines"), as_of),
+        "products": prod.product_dimension(read("products"), read("product_descriptions"),
+                                           read("product_sales_delivery"), read("hierarchy_map")),
     }
 
 
-def availability_mart(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None,
-                      target_dir: str | None = None) -> DataFrame:
-    """Build and store the intermediates and the availability mart; return the stored mart.
+def _summaries(spark: SparkSession, source_dir: str, as_of: dt.date) -> dict[str, DataFrame]:
+    return mart_inputs(partial(_read, spark, source_dir), as_of)
 
-    Storing the intermediates cuts the lineage: the mart is computed from the
-    written tables, so a lost executor re-reads them instead of re-running the
-    whole plan.
-    """
-    day = resolve_as_of(spark, as_of)
-    parts = _summaries(spark, source_dir, day)
+
+def store_mart(spark: SparkSession, parts: dict[str, DataFrame], target_dir: str | None = None) -> DataFrame:
+    """Store the models that the mart joins, then the mart computed from them; returns the stored mart."""
     tables = {"inventory": "INT_Inventory", "sales": "INT_Sales", "purchase": "INT_PurchaseOrders",
               "products": "INT_Products"}
     written = run_concurrently([
@@ -238,6 +252,17 @@ def availability_mart(spark: SparkSession, source_dir: str, as_of: dt.date | str
     return replace_table(mart, _stored(spark, "MART_Availability", target_dir))
 
 
+def availability_mart(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None,
+                      target_dir: str | None = None) -> DataFrame:
+    """Build and store the intermediates and the availability mart; return the stored mart.
+
+    Storing the intermediates cuts the lineage: the mart is computed from the
+    written tables, so a lost executor re-reads them instead of re-running the
+    whole plan.
+    """
+    return store_mart(spark, _summaries(spark, source_dir, resolve_as_of(spark, as_of)), target_dir)
+
+
 def availability(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     """The availability mart as one lazy plan, without storing anything."""
     day = resolve_as_of(spark, as_of)
@@ -271,6 +296,31 @@ def location_star_join(spark: SparkSession, source_dir: str, as_of: dt.date | st
                                     open_purchase_supply(spark, source_dir, day))
 
 
+def availability_timeline(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """What each stock location will hold day by day, and how much of it can still be promised."""
+    return promises.availability_timeline(
+        inventory_balances(spark, source_dir), _demand_lines(spark, source_dir), _supply_lines(spark, source_dir),
+        resolve_as_of(spark, as_of))
+
+
+def order_promise_dates(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """The first day on which stock and purchases can serve each open sales schedule line."""
+    checkpoint_root(spark)
+    open_lines = _demand_lines(spark, source_dir).filter("OpenQty > 0").drop("ConfirmedDeliveryDate").checkpoint()
+    return promises.order_promise_dates(open_lines, inventory_balances(spark, source_dir),
+                                        _supply_lines(spark, source_dir), resolve_as_of(spark, as_of))
+
+
+def _demand_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return demand.open_demand_lines(_read(spark, source_dir, "sales_order_items"),
+                                    _read(spark, source_dir, "sales_schedule_lines"))
+
+
+def _supply_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return supply.open_supply_lines(_read(spark, source_dir, "purchase_order_items"),
+                                    _read(spark, source_dir, "purchase_schedule_lines"))
+
+
 def mart_join_key_check(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Rows and distinct join keys of every summary joined into the mart.
 

@@ -13,13 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwise.functions.dates import epoch_to_date
-from stockwise.functions.quantities import committed_else_ordered, to_quantity, wide
+from stockwise.functions.quantities import committed_else_ordered, to_quantity, wide, zero_if_null
 from stockwise.operators.filters import is_false, on_or_after
 from stockwise.operators.joins import renamed_key_join
+from stockwise.schemas import DELIVERY_ITEM_COLUMNS
 
 LINE_KEY = ["PurchasingDocument", "PurchasingDocumentItem"]
 ITEM_KEY = ["PurchaseOrder", "PurchaseOrderItem"]
 SUPPLY_KEY = ["Material", "Plant", "StorageLocation"]
+# Goods movement status of a delivery whose goods are all in stock.
+FULLY_POSTED = "C"
 
 
 def _line_quantities(lines: DataFrame, as_of: dt.date | None) -> DataFrame:
@@ -88,6 +91,47 @@ def open_purchase_supply(items: DataFrame, lines: DataFrame, as_of: dt.date) ->
     )
 
 
+def open_supply_lines(items: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every schedule line of items not yet completely delivered: where, in which unit, when and how much."""
+    open_items = items.filter(is_false(F.col("IsCompletelyDelivered"))).select(
+        *ITEM_KEY, *SUPPLY_KEY, F.col("PurchaseOrderQuantityUnit").alias("Unit"))
+    ordered = to_quantity(F.col("ScheduleLineOrderQuantity"), 3)
+    committed = to_quantity(F.col("ScheduleLineCommittedQuantity"), 3)
+    dated = lines.select(*LINE_KEY, epoch_to_date(F.col("ScheduleLineDeliveryDate")).alias("DeliveryDay"),
+                         committed_else_ordered(committed, ordered).alias("EffectiveQty"))
+    joined = renamed_key_join(open_items, dated, list(zip(ITEM_KEY, LINE_KEY)), "inner")
+    return joined.select(*SUPPLY_KEY, "Unit", "DeliveryDay", "EffectiveQty")
+
+
+def purchase_delivery_tracking(items: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Announced, arrived and expected quantity of each purchase item not yet completely delivered.
+
+    A delivery has arrived once its goods movement is fully posted. Deliveries are summed
+    per purchase item before they meet the items, so an item appears once, announced or not.
+    """
+    quantity = to_quantity(F.col("ActualDeliveryQuantity"), 3)
+    arrived = F.coalesce(F.col("GoodsMovementStatus") == FULLY_POSTED, F.lit(False))
+    announced = deliveries.select(*DELIVERY_ITEM_COLUMNS).distinct().groupBy(
+        F.col("ReferenceSDDocument").alias("PurchaseOrder"), F.col("ReferenceSDDocumentItem").alias("PurchaseOrderItem"),
+    ).agg(
+        F.sum(quantity).alias("announced"),
+        F.sum(F.when(arrived, quantity)).alias("arrived"),
+        F.sum(F.when(~arrived, quantity)).alias("expected"),
+        F.min(F.when(~arrived, epoch_to_date(F.col("ProductAvailabilityDate")))).alias("NextAvailabilityDate"),
+    )
+    open_items = items.filter(is_false(F.col("IsCompletelyDelivered"))).select(
+        *ITEM_KEY, *SUPPLY_KEY, zero_if_null(to_quantity(F.col("OrderQuantity"), 3)).alias("ordered"))
+    return open_items.join(announced, ITEM_KEY, "left").select(
+        *ITEM_KEY, *SUPPLY_KEY,
+        wide("ordered", 3).alias("OrderQuantity"),
+        wide(zero_if_null("announced"), 3).alias("AnnouncedQty"),
+        wide(zero_if_null("arrived"), 3).alias("ArrivedQty"),
+        wide(zero_if_null("expected"), 3).alias("ExpectedQty"),
+        wide(F.col("ordered") - zero_if_null("announced"), 3).alias("OutstandingQty"),
+        "NextAvailabilityDate",
+    )
+
+
 def as_of_filter(lines: DataFrame, as_of: dt.date) -> DataFrame:
     """Schedule lines due on or after ``as_of``; NULL dates fail."""
     day = epoch_to_date(F.col("ScheduleLineDeliveryDate"))

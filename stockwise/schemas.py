@@ -60,6 +60,12 @@ BILLING_ITEM_COLUMNS = (
     "ReferenceSDDocument", "BillingDocumentDate", "CreationDate", "CreationTime",
 )
 
+DELIVERY_ITEM_COLUMNS = (
+    "DeliveryDocument", "DeliveryDocumentItem", "Material", "Plant", "StorageLocation",
+    "ActualDeliveryQuantity", "DeliveryQuantityUnit", "ProductAvailabilityDate",
+    "GoodsMovementStatus", "ReferenceSDDocument", "ReferenceSDDocumentItem",
+)
+
 # The 19 product columns, in entity order.
 PRODUCT_COLUMNS = (
     "Product", "ProductType", "CreationDate", "ProductHierarchy", "CreatedByUser",
@@ -109,6 +115,16 @@ BILLING_ITEMS = T.StructType(
        T.StructField("page_row", T.IntegerType())]
 )
 
+BILLING_HEADERS = T.StructType(
+    _strings("BillingDocument", "BillingDocumentType", "SalesOrganization", "DistributionChannel", "SoldToParty",
+             "PayerParty", "BillingDocumentDate", "CreationDate", "CreationTime", "TotalNetAmount",
+             "TransactionCurrency")
+    + [T.StructField("BillingDocumentIsCancelled", B), T.StructField("CancelledBillingDocument", S),
+       T.StructField("__metadata", METADATA), T.StructField("to_Item", DEFERRED_LINK)]
+)
+
+INBOUND_DELIVERY_ITEMS = T.StructType(_strings(*DELIVERY_ITEM_COLUMNS) + [T.StructField("__metadata", METADATA)])
+
 PRODUCTS = T.StructType(_product_fields() + [T.StructField("__metadata", METADATA)])
 
 PRODUCT_CHANGES = T.StructType(
@@ -137,6 +153,8 @@ LANDED = {
     "purchase_order_items": PURCHASE_ORDER_ITEMS,
     "purchase_schedule_lines": PURCHASE_SCHEDULE_LINES,
     "billing_items": BILLING_ITEMS,
+    "billing_headers": BILLING_HEADERS,
+    "inbound_delivery_items": INBOUND_DELIVERY_ITEMS,
     "products": PRODUCTS,
     "product_changes": PRODUCT_CHANGES,
     "product_descriptions": PRODUCT_DESCRIPTIONS,

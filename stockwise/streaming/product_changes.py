@@ -20,10 +20,10 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockwise.functions.dates import epoch_millis
+from stockwise.functions.dates import epoch_millis, epoch_to_timestamp
 from stockwise.operators.aggregations import last_per_key
 from stockwise.schemas import PRODUCT_CHANGES, PRODUCT_COLUMNS
 from stockwise.session import checkpoint_root, source_tag
@@ -50,9 +50,28 @@ def _versioned(df: DataFrame, is_change: bool) -> DataFrame:
 def merge_latest(current: DataFrame, changes: DataFrame) -> DataFrame:
     """Latest version per product of a snapshot (with ordering fields) and a batch of change rows."""
     both = current.unionByName(_versioned(changes, True))
-    # Versions tied on every ordering field are ordered by their values, so the pick is deterministic.
-    order = [F.col(c) for c in ORDER_COLUMNS] + [F.struct(*[F.col(c) for c in PRODUCT_COLUMNS])]
-    return last_per_key(both, ["Product"], order, columns=[*PRODUCT_COLUMNS, *ORDER_COLUMNS])
+    return last_per_key(both, ["Product"], _version_order(), columns=[*PRODUCT_COLUMNS, *ORDER_COLUMNS])
+
+
+def _version_order() -> list[Column]:
+    """Versions tied on every ordering field are ordered by their values, so the pick is deterministic."""
+    return [F.col(c) for c in ORDER_COLUMNS] + [F.struct(*[F.col(c) for c in PRODUCT_COLUMNS])]
+
+
+def version_history(products: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of each product with the time span in which it was valid.
+
+    Of versions with the same change instant the one that :func:`merge_latest` would choose
+    stays, so the current rows are its result. A late change takes its place by its instant.
+    """
+    both = _versioned(products, False).unionByName(_versioned(changes, True))
+    versions = last_per_key(both, ["Product", "_instant"], _version_order(), columns=PRODUCT_COLUMNS)
+    following = F.lead("ValidFrom").over(Window.partitionBy("Product").orderBy("_instant"))
+    return (
+        versions.withColumn("ValidFrom", epoch_to_timestamp("LastChangeDateTime"))
+        .withColumn("ValidTo", following)
+        .select(*PRODUCT_COLUMNS, "ValidFrom", "ValidTo", F.col("ValidTo").isNull().alias("IsCurrent"))
+    )
 
 
 def _fs(spark: SparkSession, path: str):
@@ -184,3 +203,9 @@ def start_product_change_stream(spark: SparkSession, source_dir: str, every: str
 def product_change_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """The product snapshot after applying every landed change page of ``source_dir``."""
     return run_product_change_stream(spark, source_dir)
+
+
+def product_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each product of ``source_dir``, with the time span in which it was valid."""
+    return version_history(read_landed(spark, source_dir, "products"),
+                           read_landed(spark, source_dir, "product_changes"))

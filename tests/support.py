@@ -20,7 +20,7 @@ from stockwise.session import build_session, checkpoint_root
 TABLES = (
     "stock_lines", "sales_orders", "sales_order_items", "sales_schedule_lines", "purchase_order_items",
     "purchase_schedule_lines", "billing_items", "products", "product_changes", "product_descriptions",
-    "product_sales_delivery", "hierarchy_map",
+    "product_sales_delivery", "hierarchy_map", "billing_headers", "inbound_delivery_items",
 )
 
 AS_OF = dt.date(2025, 7, 1)

@@ -36,6 +36,9 @@ CASES = {
     "null_safe_totals": (jobs.null_safe_totals, {}),
     "purchase_schedule_inner_join": (jobs.purchase_schedule_inner_join, {}),
     "as_of_filter": (partial(jobs.as_of_filter, as_of=AS_OF), {"as_of": AS_OF}),
+    "purchase_delivery_tracking": (jobs.purchase_delivery_tracking, {}),
+    "order_billing_status": (jobs.order_billing_status, {}),
+    "product_history": (product_changes.product_history, {}),
     "first_row_per_key": (jobs.first_row_per_key, {}),
     "hierarchy_prefix_join": (jobs.hierarchy_prefix_join, {}),
     "code_flag_filter": (jobs.code_flag_filter, {}),
