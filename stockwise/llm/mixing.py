@@ -120,5 +120,6 @@ def document_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the mix keeps."""
-    return drawn(described(docs)).filter("sampled").select(*docs.columns)
+    """The rows of ``docs`` that the mix keeps, with all their columns, whatever those are called."""
+    rows = described(docs.select(F.struct("*").alias("document"), "doc_id", "text", "source", "lang"))
+    return drawn(rows.drop("text", "source", "lang")).filter("sampled").select("document.*")

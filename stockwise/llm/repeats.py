@@ -364,7 +364,10 @@ def document_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def first_passages(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` with repeated passages cut from ``text``, and ``n_chars`` to match; null texts become empty."""
-    done = without_repeats(docs, whole_characters=True)
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    # Further columns travel as one, as they may have the names of columns that are added here.
+    held = docs.select("doc_id", "text", *([F.struct(*others).alias("others")] if others else []))
+    done = without_repeats(held, whole_characters=True)
     text = F.col("kept_bytes").cast("string")
-    now = {"text": text, "n_chars": F.length(text).cast("long")}
-    return done.select(*(now.get(c, F.col(c)).alias(c) for c in docs.columns))
+    now = {"doc_id": F.col("doc_id"), "text": text, "n_chars": F.length(text).cast("long")}
+    return done.select(*(now.get(c, F.col(f"others.{c}") if c in others else None).alias(c) for c in docs.columns))
