@@ -19,6 +19,7 @@ from stockwise.operators import cleaning, profiling
 from stockwise.operators.aggregations import first_per_key
 from stockwise.operators.filters import org_range_filter
 from stockwise.operators.ordering import union_batches
+from stockwise.plans.products import DESCRIPTION_LANGUAGE
 from stockwise.schemas import BILLING_ITEM_COLUMNS, STOCK_COLUMNS
 from stockwise.session import checkpoint_root, run_concurrently, table_root
 from stockwise.sinks.tables import replace_table
@@ -188,6 +189,7 @@ EXTRACTED = {
     "sales_orders": ("SalesOrder",),
     "sales_order_items": ("SalesOrder", "SalesOrderItem"),
     "billing_items": ("BillingDocument", "BillingDocumentItem"),
+    "profit_centers": ("ProfitCenter",),
 }
 
 
@@ -198,8 +200,15 @@ def _with_key_rows(kept: DataFrame, landed: DataFrame, keys: Sequence[str]) -> D
     return kept.join(counts, same_key, "left").drop(*[f"_{k}" for k in keys])
 
 
+def profit_center_names(texts: DataFrame, language: str = DESCRIPTION_LANGUAGE) -> DataFrame:
+    """One name per profit centre: in ``language``, else in the first other one that it has."""
+    ranked = texts.withColumn("other", F.col("Language") != F.lit(language))
+    return first_per_key(ranked, ["ProfitCenter"], ["other", "Language"],
+                         columns=["ProfitCenterName", "ProfitCenterLongName"])
+
+
 def sales_billing_extract(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Sales orders, their items and billing items in one table to explore.
+    """Sales orders, their items, billing items and named profit centres in one table to explore.
 
     ``Entity`` names the extract a row comes from; columns that an extract lacks are NULL.
     Dates are decoded, times are durations too (``*_td``), and both are combined to
@@ -214,6 +223,9 @@ def sales_billing_extract(spark: SparkSession, source_dir: str) -> DataFrame:
             kept = first_per_key(landed, keys, ["page_no", "page_row"], columns=BILLING_ITEM_COLUMNS)
         else:
             kept = landed.distinct()
+        if name == "profit_centers":
+            names = profit_center_names(read_landed(spark, source_dir, "profit_center_texts"))
+            kept = kept.join(names, "ProfitCenter", "left")
         timed = cleaning.combine_date_time(cleaning.parse_time_durations(kept))
         dated = cleaning.parse_suffix_dates(timed)
         parts.append(_with_key_rows(dated, landed, keys).select(F.lit(name).alias("Entity"), "*"))

@@ -142,6 +142,15 @@ PRODUCT_SALES_DELIVERY = T.StructType(
     + [T.StructField("__metadata", METADATA)]
 )
 
+PROFIT_CENTERS = T.StructType(
+    _strings("ProfitCenter", "ControllingArea", "CompanyCode", "Segment") + [T.StructField("__metadata", METADATA)]
+)
+
+PROFIT_CENTER_TEXTS = T.StructType(
+    _strings("ProfitCenter", "Language", "ProfitCenterName", "ProfitCenterLongName")
+    + [T.StructField("__metadata", METADATA)]
+)
+
 HIERARCHY_MAP = T.StructType(_strings(*HIERARCHY_COLUMNS))
 
 # Landed extract name -> declared schema.
@@ -160,4 +169,6 @@ LANDED = {
     "product_descriptions": PRODUCT_DESCRIPTIONS,
     "product_sales_delivery": PRODUCT_SALES_DELIVERY,
     "hierarchy_map": HIERARCHY_MAP,
+    "profit_centers": PROFIT_CENTERS,
+    "profit_center_texts": PROFIT_CENTER_TEXTS,
 }

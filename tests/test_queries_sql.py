@@ -134,14 +134,22 @@ def test_sales_and_billing_extract_holds_all_entities_and_counts_their_keys(spar
             [("9", "10", "PT1H0M0S", "/Date(0)/", 0, 0), ("9", "10", "PT2H0M0S", "/Date(0)/", 1, 0)],
             "BillingDocument string, BillingDocumentItem string, CreationTime string, CreationDate string, page_no long, page_row int",
         ),
+        "profit_centers": ([("P1",), ("P2",), ("P3",)], "ProfitCenter string"),
+        "profit_center_texts": (
+            [("P1", "DE", "Ventil"), ("P1", "EN", "Valve"), ("P2", "DE", "Lampe"), ("P9", "EN", "None")],
+            "ProfitCenter string, Language string, ProfitCenterName string",
+        ),
     }
     for name, (rows, schema) in tables.items():
         spark.createDataFrame(rows, schema).write.parquet(f"{landed}/{name}.parquet")
     got = staging.sales_billing_extract(spark, landed)
-    document = "coalesce(SalesOrder, BillingDocument) AS document"
+    document = "coalesce(SalesOrder, BillingDocument, ProfitCenter) AS document"
     rows = got.selectExpr("Entity", document, "day(CreationDate) AS day", "hour(CreationDateTime) AS hour", "KeyRows").collect()
     assert_same_bag([tuple(r) for r in rows], [
         ("sales_orders", "1", 2, None, 2), ("sales_orders", "2", 1, None, 2), ("sales_orders", "2", None, None, 2),
         ("sales_orders", None, None, None, 1), ("sales_order_items", "1", None, None, 1), ("sales_order_items", "1", None, None, 1),
         ("billing_items", "9", 1, 1, 2),
+        *[("profit_centers", p, None, None, 1) for p in ("P1", "P2", "P3")],
     ], "sales and billing extract")
+    names = got.filter("Entity = 'profit_centers'").select("ProfitCenter", "ProfitCenterName").collect()
+    assert {tuple(r) for r in names} == {("P1", "Valve"), ("P2", "Lampe"), ("P3", None)}
