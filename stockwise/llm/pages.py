@@ -3,7 +3,8 @@
 Pages of one host share a template. Their element trees are aligned by simple tree
 matching, which pairs the most nodes in order without crossing levels. Elements whose
 text is the same on nearly all pages are template; the slots that vary are content. Of
-those, slots that a page itself names as menu, footer, advert and so on are left out.
+those, menus, footers and so on are left out by their tag, and short ones also by the
+names that the page gives them. A name never takes away long text.
 """
 
 from __future__ import annotations
@@ -23,13 +24,15 @@ from stockwise.llm.tables import read_table
 GROUP_PAGES, GROUP_CHARS = 48, 1 << 24
 # An element is template if its text is equal on this share of at least so many different pages.
 CONSTANT_SHARE, LEAST_PAGES = 0.8, 4
+# An element with so many characters outside template and links is content, whatever its names say.
+LONG_TEXT = 400
 
 RAW = "script|style|noscript|template|textarea|iframe|svg|select|title|object"
 TOKEN = re.compile(
     rf"""<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>|<[!?/][^>]*>""",
     re.DOTALL | re.IGNORECASE,
 )
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup td th time tt u var wbr".split())
@@ -37,6 +40,7 @@ INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins
 BLOCKS = frozenset("address article aside blockquote center details dialog dd div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul li".split())
 ENDS = {"li": ("li", "ul ol menu"), "dd": ("dd dt", "dl"), "dt": ("dd dt", "dl"), "tr": ("tr td th", "table"), "td": ("td th", "tr table"), "th": ("td th", "tr table")}
 ENDS = {tag: (frozenset(ended.split()), frozenset(within.split())) for tag, (ended, within) in ENDS.items()}
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CHROME_TAGS = frozenset("head nav footer aside form menu button dialog".split())
 CHROME_NAMES = frozenset(
     """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer
@@ -47,30 +51,40 @@ CONTAINERS = frozenset("div section ul ol dl table header figure address details
 
 
 class Element:
-    """An element: ``items`` are texts and elements in order; ``shape`` and ``said`` stand for its structure and text."""
+    """An element: ``items`` are texts and elements in order; ``shape`` and ``said`` stand for its structure and text.
 
-    __slots__ = ("tag", "chrome", "items", "shape", "said")
+    ``chrome`` elements are page furniture or hidden; ``named`` ones only have a name that says so.
+    """
+
+    __slots__ = ("tag", "chrome", "named", "in_article", "items", "shape", "said")
 
-    def __init__(self, tag: str, chrome: bool) -> None:
-        self.tag, self.chrome, self.items = tag, chrome, []
+    def __init__(self, tag: str, attributes: str = "", in_article: bool = False) -> None:
+        self.tag, self.in_article, self.items = tag, in_article or tag == "article", []
+        judged = bool(attributes) and tag not in ("html", "body", "article", "main")
+        self.chrome = tag in CHROME_TAGS or (judged and bool(HIDDEN.search(attributes)))
+        self.named = judged and _is_named(tag, attributes, in_article)
         self.shape = self.said = 0
 
     def elements(self) -> list[Element]:
         return [x for x in self.items if not isinstance(x, str)]
 
 
-def _is_chrome(tag: str, attributes: str) -> bool:
-    if tag in CHROME_TAGS:
-        return True
-    if not attributes or tag in ("html", "body", "article", "main"):
-        return False
-    names = " ".join("".join(found) for found in NAMES.findall(attributes)).lower()
-    return bool(names and not CHROME_NAMES.isdisjoint(re.split(r"[^a-z]+", names))) or bool(HIDDEN.search(attributes))
+def _is_named(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether class, role or id name page furniture.
+
+    Ids of headings and within articles name the subject, and headers there hold the title.
+    """
+    titles = in_article or tag in HEADINGS
+    words: set[str] = set()
+    for kind, *found in NAMES.findall(attributes):
+        if not (titles and kind.lower() == "id"):
+            words.update(re.split(r"[^a-z]+", "".join(found).lower()))
+    return not CHROME_NAMES.isdisjoint(words - {"header"} if titles else words)
 
 
 def parse(page: str) -> Element:
     """The element tree of a page, with missing end tags supplied; it accepts any string."""
-    root = Element("html", False)
+    root = Element("html")
     stack, at = [root], 0
     for token in TOKEN.finditer(page):
         if token.start() > at:
@@ -96,7 +110,7 @@ def parse(page: str) -> Element:
                 break
             if stack[depth].tag in within or (stack[depth].tag in BLOCKS and not within):
                 break
-        element = Element(tag, _is_chrome(tag, token[4]))
+        element = Element(tag, token[4], stack[-1].in_article)
         stack[-1].items.append(element)
         if tag not in VOID and len(stack) < 200:
             stack.append(element)
@@ -200,30 +214,56 @@ def template_of(trees: list[Element]) -> list[set[int]]:
     return result
 
 
-def _roots(tree: Element) -> list[Element]:
-    """The outermost articles of a page, else its main elements, else the whole page."""
+def _named_furniture(tree: Element, template: set[int]) -> set[int]:
+    """The ids of elements that are named as page furniture and hold no long text."""
+    furniture = set()
+
+    def held(element: Element) -> int:
+        chars = 0
+        for item in element.items:
+            if isinstance(item, str):
+                chars += len(item.strip())
+            elif not item.chrome and id(item) not in template:
+                inside = held(item)
+                chars += inside if item.tag != "a" else 0
+        if element.named and chars < LONG_TEXT:
+            furniture.add(id(element))
+            return 0
+        return chars
+
+    held(tree)
+    return furniture
+
+
+def _roots(tree: Element, furniture: set[int]) -> list[Element]:
+    """The outermost articles of a page, else its main elements, else the whole page.
+
+    Those within the fewest elements of ``furniture`` count, so a layout's name hides no article.
+    """
     for tag in ("article", "main"):
-        found, todo = [], [tree]
+        found: dict[int, list[Element]] = {}
+        todo = [(tree, 0)]
         while todo:
-            element = todo.pop()
+            element, depth = todo.pop()
             if element.tag == tag:
-                found.append(element)
+                found.setdefault(depth, []).append(element)
             elif not element.chrome:
-                todo += reversed(element.elements())
+                depth += id(element) in furniture
+                todo += [(x, depth) for x in reversed(element.elements())]
         if found:
-            return found
+            return found[min(found)]
     return [tree]
 
 
-def main_text(tree: Element, template: set[int]) -> str:
-    """The text blocks of a page outside template and page furniture, one a line."""
+def _read(roots: list[Element], left_out: set[int]) -> str:
+    """The text blocks of some elements, one a line."""
     blocks: list[list[str]] = [[]]
 
     def read(element: Element, whole_page: bool) -> None:
         for item in element.items:
             if isinstance(item, str):
                 blocks[-1].append(item)
-            elif item.chrome or id(item) in template or (whole_page and item.tag == "header"):
+            elif item.chrome or id(item) in left_out or (whole_page and item.tag == "header"):
                 continue
             elif item.tag in INLINE:
                 if item.tag in ("br", "td", "th"):
@@ -234,13 +274,20 @@ def main_text(tree: Element, template: set[int]) -> str:
                 read(item, whole_page)
                 blocks.append([])
 
-    for root in _roots(tree):
+    for root in roots:
         blocks.append([])
         read(root, root.tag == "html")
     lines = (" ".join(html.unescape("".join(block)).split()) for block in blocks if block)
     return "\n".join(line for line in lines if line)
 
 
+def main_text(tree: Element, template: set[int]) -> str:
+    """The text of a page outside template and page furniture; names count only if they leave some text."""
+    furniture = _named_furniture(tree, template)
+    roots = _roots(tree, furniture)
+    return _read(roots, template | furniture) or (_read(roots, template) if furniture else "")
+
+
 def _groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Runs of pages of one host, cut where a group is full."""
     held, host, chars = [], None, 0

@@ -105,6 +105,17 @@ def test_main_text_leaves_out_page_furniture(spark):
     assert len(found) == len(rows)
 
 
+def test_names_of_layout_and_sections_hide_no_text():
+    def text(page: str) -> str:
+        return pages.main_text(pages.parse(page), set())
+
+    article = '<article><header class="entry-header"><h1>Title</h1></header><section id="related-work"><h2 id="search">Search</h2><p>Body</section><div class="share">Share</div></article>'
+    assert text(f'<div class="has-sidebar">{article}<div class="sidebar"><article>Teaser</article></div></div>') == "Title\nSearch\nBody"
+    story = "A long story. " * 40
+    assert text(f'<div class="has-sidebar"><p>{story}</p><div class="sidebar">Links</div></div>') == story.strip()
+    assert text('<div class="has-sidebar"><p>Short</div>') == "Short"
+
+
 def test_chat_round_trip(spark):
     texts = ["</s>[INST] ok [/INST]", r"<\|user|> <\\|", None, "", "é😀" * 50, "<|assistant|>\nhi</s>\n", "<s", "a\\"]
     rows = [(c, t, ["user", "assistant"][t % 2], texts[(c + t) % len(texts)]) for c in range(9) for t in range(6)]
