@@ -1,7 +1,8 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host share a template. Their element trees are aligned by simple tree
-matching, which pairs the most nodes in order without crossing levels. Elements whose
+Pages of one host share a template. The element trees of a sample of them are aligned by
+simple tree matching, which pairs the most nodes in order without crossing levels. What
+is found is the host's wrapper, which is then aligned with every page. Elements whose
 text is the same on nearly all pages are template; the slots that vary are content. Of
 those, menus, footers and so on are left out by their tag, and short ones also by the
 names that the page gives them. A name never takes away long text.
@@ -10,20 +11,27 @@ names that the page gives them. A name never takes away long text.
 from __future__ import annotations
 
 import html
+import json
 import re
 from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwise.llm.tables import read_table
+from stockwise.llm.tables import read_table, stored
 
-# Pages aligned with each other at once, and the characters of HTML they may hold together.
-GROUP_PAGES, GROUP_CHARS = 48, 1 << 24
-# An element is template if its text is equal on this share of at least so many different pages.
+# Different pages that a host's wrapper is learned from, and the characters of HTML after which no more are taken.
+SAMPLE_PAGES, SAMPLE_CHARS = 48, 1 << 24
+# Of so many hosts with the most pages, only about DRAWN different pages each are moved to draw the sample from.
+LARGE_HOSTS, DRAWN, DRAWS = 10_000, 4 * SAMPLE_PAGES, 1 << 20
+# An element is template if its text is equal on this share of the different pages that have it, and on so many at least.
 CONSTANT_SHARE, LEAST_PAGES = 0.8, 4
+# Wrappers and compared structures that a task remembers.
+KNOWN_WRAPPERS, KNOWN_SHAPES = 1000, 1 << 20
 # An element with so many characters outside template and links is content, whatever its names say.
 LONG_TEXT = 400
 
@@ -136,7 +144,8 @@ class Matcher:
         element.shape = self.shapes.setdefault(key, len(self.shapes))
         if element.shape == len(self.sizes):
             self.sizes.append(1 + sum(self.sizes[x.shape] for x in below))
-        element.said = hash(tuple(x.strip() if isinstance(x, str) else x.said for x in element.items))
+        # Wrappers are used in other processes, where the built-in hash of a string differs.
+        element.said = hash(tuple(xxhash.xxh3_64_intdigest(x.strip().encode()) if isinstance(x, str) else x.said for x in element.items))
 
     def size(self, a: Element, b: Element) -> int:
         """Number of pairs in the best matching of two trees."""
@@ -185,37 +194,92 @@ class Matcher:
             open_pairs += self.pairs(x.elements(), y.elements())
 
 
-def template_of(trees: list[Element]) -> list[set[int]]:
-    """For each page of a group, the ids of its elements that are template.
-
-    Pages with the same text count once, and only containers are judged: a paragraph that
-    many articles share is still part of them. If template would be most of a page, the
-    pages are copies of each other rather than of one template, and nothing is removed.
+class Wrapper:
+    """The template of a host: a model page, its constant texts, and the slots that hold long text whatever their name."""
+
+    def __init__(self, matcher: Matcher, model: Element, constant: dict[int, int], content: set[int]) -> None:
+        self.matcher, self.model, self.constant, self.content = matcher, model, constant, content
+
+    def slots(self, page: Element) -> tuple[set[int], set[int]]:
+        """The ids of a described page's elements that are template, and of those that are content by their slot."""
+        template, content = set(), set()
+        for x, y in self.matcher.align(self.model, page):
+            if self.constant.get(id(x)) == y.said:
+                template.add(id(y))
+            if id(x) in self.content:
+                content.add(id(y))
+        return template, content
+
+    def dump(self) -> str:
+        def of(x: Element) -> list:
+            return [x.tag, self.constant.get(id(x)), int(id(x) in self.content), *map(of, x.elements())]
+
+        return json.dumps(of(self.model), separators=(",", ":"))
+
+    @classmethod
+    def load(cls, matcher: Matcher, text: str) -> Wrapper:
+        constant, content = {}, set()
+
+        def of(node: list) -> Element:
+            x = Element(node[0])
+            if node[1] is not None:
+                constant[id(x)] = node[1]
+            if node[2]:
+                content.add(id(x))
+            x.items = [of(below) for below in node[3:]]
+            return x
+
+        model = of(json.loads(text))
+        matcher.describe(model)
+        return cls(matcher, model, constant, content)
+
+
+def _places(tree: Element) -> set[tuple]:
+    """The place of every element: the tags above it, each with its number among equal ones."""
+    found, todo = set(), [(tree, ())]
+    while todo:
+        element, place = todo.pop()
+        found.add(place)
+        seen: Counter = Counter()
+        for x in element.elements():
+            todo.append((x, (*place, x.tag, seen[x.tag])))
+            seen[x.tag] += 1
+    return found
+
+
+def learn_wrapper(trees: list[Element]) -> Wrapper | None:
+    """The wrapper of pages of one host, if enough of them differ.
+
+    Pages with the same main text count once, so copies of a page make no template. The
+    model is the page with most of the elements that half of the pages have. Only
+    containers are judged: a paragraph that many articles share is still part of them.
     """
+    trees = list({main_text(tree, set()): tree for tree in trees}.values())
+    if len(trees) < LEAST_PAGES:
+        return None
     matcher = Matcher()
     for tree in trees:
         matcher.describe(tree)
-    different = {tree.said: tree for tree in trees}
-    if len(different) < LEAST_PAGES:
-        return [set() for _ in trees]
-    model = trees[0]
+    places = [_places(tree) for tree in trees]
+    pages_with = Counter(place for found in places for place in found)
+    usual = {place for place, n in pages_with.items() if 2 * n >= len(trees)}
+    model = trees[max(range(len(trees)), key=lambda i: (len(places[i] & usual), -len(places[i])))]
     aligned = [[(id(x), y) for x, y in matcher.align(model, tree) if x.tag in CONTAINERS] for tree in trees]
-    counted = {tree.said: pairs for tree, pairs in zip(trees, aligned, strict=True)}
     texts: dict[int, Counter] = {}
-    for pairs in counted.values():
+    for pairs in aligned:
         for x, y in pairs:
             texts.setdefault(x, Counter())[y.said] += 1
-    constant = {x: text for x, found in texts.items() for text, n in found.most_common(1) if n >= CONSTANT_SHARE * len(different)}
-    result = []
+    constant = {x: text for x, found in texts.items() for text, n in found.most_common(1) if n >= max(LEAST_PAGES, CONSTANT_SHARE * found.total())}
+    long: Counter = Counter()
     for tree, pairs in zip(trees, aligned, strict=True):
-        fixed = {id(y) for x, y in pairs if constant.get(x) == y.said}
-        whole = len(main_text(tree, set()))
-        result.append(fixed if fixed and 2 * len(main_text(tree, fixed)) >= whole else set())
-    return result
+        template = {id(y) for x, y in pairs if constant.get(x) == y.said}
+        furniture = _named_furniture(tree, template, set())
+        long.update(x for x, y in pairs if y.named and id(y) not in template | furniture)
+    return Wrapper(matcher, model, constant, {x for x, n in long.items() if n > (1 - CONSTANT_SHARE) * texts[x].total()})
 
 
-def _named_furniture(tree: Element, template: set[int]) -> set[int]:
-    """The ids of elements that are named as page furniture and hold no long text."""
+def _named_furniture(tree: Element, template: set[int], content: set[int]) -> set[int]:
+    """The ids of elements that are named as page furniture, hold no long text and are not in ``content``."""
     furniture = set()
 
     def held(element: Element) -> int:
@@ -226,7 +290,7 @@ def _named_furniture(tree: Element, template: set[int]) -> set[int]:
             elif not item.chrome and id(item) not in template:
                 inside = held(item)
                 chars += inside if item.tag != "a" else 0
-        if element.named and chars < LONG_TEXT:
+        if element.named and chars < LONG_TEXT and id(element) not in content:
             furniture.add(id(element))
             return 0
         return chars
@@ -281,47 +345,94 @@ def _read(roots: list[Element], left_out: set[int]) -> str:
     return "\n".join(line for line in lines if line)
 
 
-def main_text(tree: Element, template: set[int]) -> str:
+def main_text(tree: Element, template: set[int], content: set[int] = frozenset()) -> str:
     """The text of a page outside template and page furniture; names count only if they leave some text."""
-    furniture = _named_furniture(tree, template)
+    furniture = _named_furniture(tree, template, content)
     roots = _roots(tree, furniture)
     return _read(roots, template | furniture) or (_read(roots, template) if furniture else "")
 
 
-def _groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Runs of pages of one host, cut where a group is full."""
-    held, host, chars = [], None, 0
+def wrapped_text(tree: Element, wrapper: Wrapper | None) -> str:
+    """The main text of a page of a host with this wrapper."""
+    if not wrapper:
+        return main_text(tree, set())
+    wrapper.matcher.describe(tree)
+    template, content = wrapper.slots(tree)
+    text = main_text(tree, template, content)
+    whole = main_text(tree, set(), content) if template else text
+    # If template would be most of a page, the page is taken for a copy.
+    return text if 2 * len(text) >= len(whole) else whole
+
+
+def _different(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first of equal pages of a host in a task."""
+    seen: set[tuple] = set()
+    for batch in batches:
+        new = []
+        for key in zip(batch["host"].to_pylist(), batch["digest"].to_pylist(), strict=True):
+            new.append(key not in seen)
+            seen.add(key)
+        yield batch.filter(pa.array(new, pa.bool_()))
+
+
+def _learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The wrapper of each host, from its first different pages; equal pages of a host follow each other."""
+
+    def learned() -> Iterator[pd.DataFrame]:
+        if held and (wrapper := learn_wrapper([parse(page) for page in held])):
+            yield pd.DataFrame({"host": [host], "wrapper": [wrapper.dump()]})
+
+    held, host, last, chars = [], None, None, 0
     for batch in batches:
         for row in batch.itertuples(index=False):
-            if held and (row.host != host or len(held) >= GROUP_PAGES or chars >= GROUP_CHARS):
-                yield held
-                held, chars = [], 0
-            held.append(row)
-            host, chars = row.host, chars + len(row.html)
-    if held:
-        yield held
+            if row.host != host:
+                yield from learned()
+                held, host, last, chars = [], row.host, None, 0
+            if row.digest != last and len(held) < SAMPLE_PAGES and chars < SAMPLE_CHARS:
+                held.append(row.html)
+                last, chars = row.digest, chars + len(row.html)
+    yield from learned()
+
+
+def host_wrappers(pages: DataFrame) -> DataFrame:
+    """``host, wrapper`` of the hosts of ``pages`` (``host, html``) that have enough different pages.
+
+    A wrapper is learned from the ``SAMPLE_PAGES`` different pages with the least hashes, so
+    it depends neither on partitions nor on how often a page is repeated.
+    """
+    keyed = pages.select("host", "html", F.xxhash64("html").alias("digest"))
+    count = keyed.groupBy("host").agg(F.approx_count_distinct("digest").alias("different"))
+    large = count.filter(F.col("different") > DRAWN).orderBy(F.desc("different"), "host").limit(LARGE_HOSTS)
+    rank = F.pmod("digest", F.lit(DRAWS))
+    drawn = keyed.join(F.broadcast(large), "host", "left").filter(F.coalesce(rank * F.col("different") < DRAWN * DRAWS, F.lit(True)))
+    drawn = drawn.select("host", "html", "digest").mapInArrow(_different, "host string, html string, digest long")
+    drawn = drawn.repartition("host").sortWithinPartitions("host", rank, "digest")
+    return drawn.mapInPandas(_learn, "host string, wrapper string")
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
     """Main text of ``pages`` (``page_id, url, html``): ``page_id, url, text, n_chars``.
 
     Every row gives one row. A null page is empty and has an empty text. Pages without a
-    host in their address are aligned with each other. Repeated rows are extracted alike.
+    host in their address count as one host. Repeated rows are extracted alike.
     """
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for group in _groups(batches):
-            trees = [parse(row.html) for row in group]
-            texts = [main_text(tree, fixed) for tree, fixed in zip(trees, template_of(trees), strict=True)]
-            yield pd.DataFrame({
-                "page_id": pd.array([r.page_id for r in group], "Int64"), "url": [r.url for r in group], "text": texts, "n_chars": [len(t) for t in texts],
-            })
+        matcher, wrappers = Matcher(), {}
+        for batch in batches:
+            texts = []
+            for page, wrapper in zip(batch["html"], batch["wrapper"], strict=True):
+                if len(wrappers) > KNOWN_WRAPPERS or len(matcher.known) + len(matcher.shapes) > KNOWN_SHAPES:
+                    matcher, wrappers = Matcher(), {}
+                if wrapper and wrapper not in wrappers:
+                    wrappers[wrapper] = Wrapper.load(matcher, wrapper)
+                texts.append(wrapped_text(parse(page), wrappers.get(wrapper)))
+            yield pd.DataFrame({"page_id": batch["page_id"].astype("Int64"), "url": batch["url"], "text": texts, "n_chars": [len(t) for t in texts]})
 
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^/]*//([^/?#]*)", 1)), F.lit(""))
     rows = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
-    # Ranges also spread a host that has a large share of all pages.
-    order = ["host", F.xxhash64("page_id", "url")]
-    rows = rows.repartitionByRange(*order).sortWithinPartitions(*order, "page_id", "html")
+    wrappers = stored(host_wrappers(rows), "wrappers")
+    rows = rows.join(wrappers, "host", "left").select("page_id", "url", "html", "wrapper")
     return rows.mapInPandas(extract, "page_id long, url string, text string, n_chars long")
 
 

@@ -116,6 +116,18 @@ def test_names_of_layout_and_sections_hide_no_text():
     assert text('<div class="has-sidebar"><p>Short</div>') == "Short"
 
 
+def test_every_page_of_a_host_loses_its_template(spark):
+    story = "<div><p>Story {0} about the town of {0}, its river and its bridges.</div>"
+    page = f"<div><p>Reading room, open daily</div>{story}<div><p>Printed in town</div>"
+    rows = [(i, "http://h.example/", page.format(i)) for i in range(49)]
+    rows += [(100 + i, "http://h.example/", f"<p>Error {i}") for i in range(5)] + [(200, "http://h.example/", "")]
+    for parts in (1, 7):
+        table = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(parts)
+        found = {r.page_id: r.text for r in pages.extract_pages(table).collect()}
+        assert [found[i] for i in range(49)] == [f"Story {i} about the town of {i}, its river and its bridges." for i in range(49)]
+        assert (found[100], found[200]) == ("Error 0", "")
+
+
 def test_chat_round_trip(spark):
     texts = ["</s>[INST] ok [/INST]", r"<\|user|> <\\|", None, "", "é😀" * 50, "<|assistant|>\nhi</s>\n", "<s", "a\\"]
     rows = [(c, t, ["user", "assistant"][t % 2], texts[(c + t) % len(texts)]) for c in range(9) for t in range(6)]
