@@ -299,8 +299,8 @@ def _named_furniture(tree: Element, template: set[int], content: set[int]) -> se
     return furniture
 
 
-def _roots(tree: Element, furniture: set[int]) -> list[Element]:
-    """The outermost articles of a page, else its main elements, else the whole page.
+def _roots(tree: Element, template: set[int], furniture: set[int]) -> list[Element]:
+    """The outermost articles of a page outside template, else its main elements, else the whole page.
 
     Those within the fewest elements of ``furniture`` count, so a layout's name hides no article.
     """
@@ -311,7 +311,7 @@ def _roots(tree: Element, furniture: set[int]) -> list[Element]:
             element, depth = todo.pop()
             if element.tag == tag:
                 found.setdefault(depth, []).append(element)
-            elif not element.chrome:
+            elif not element.chrome and id(element) not in template:
                 depth += id(element) in furniture
                 todo += [(x, depth) for x in reversed(element.elements())]
         if found:
@@ -348,20 +348,17 @@ def _read(roots: list[Element], left_out: set[int]) -> str:
 def main_text(tree: Element, template: set[int], content: set[int] = frozenset()) -> str:
     """The text of a page outside template and page furniture; names count only if they leave some text."""
     furniture = _named_furniture(tree, template, content)
-    roots = _roots(tree, furniture)
+    roots = _roots(tree, template, furniture)
     return _read(roots, template | furniture) or (_read(roots, template) if furniture else "")
 
 
 def wrapped_text(tree: Element, wrapper: Wrapper | None) -> str:
-    """The main text of a page of a host with this wrapper."""
+    """The main text of a page of a host with this wrapper; a page that is all template keeps its text."""
     if not wrapper:
         return main_text(tree, set())
     wrapper.matcher.describe(tree)
     template, content = wrapper.slots(tree)
-    text = main_text(tree, template, content)
-    whole = main_text(tree, set(), content) if template else text
-    # If template would be most of a page, the page is taken for a copy.
-    return text if 2 * len(text) >= len(whole) else whole
+    return main_text(tree, template, content) or main_text(tree, set(), content)
 
 
 def _different(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -128,6 +128,14 @@ def test_every_page_of_a_host_loses_its_template(spark):
         assert (found[100], found[200]) == ("Error 0", "")
 
 
+def test_template_longer_than_the_article_is_removed():
+    notice = f"<div><p>{'The reading room is open daily. ' * 30}</div>"
+    trees = [pages.parse(f"{notice}<div><p>Short story {i}</div>") for i in range(6)]
+    wrapper = pages.learn_wrapper(trees)
+    assert [pages.wrapped_text(tree, wrapper) for tree in trees] == [f"Short story {i}" for i in range(6)]
+    assert pages.learn_wrapper([trees[0]] * 6) is None
+
+
 def test_chat_round_trip(spark):
     texts = ["</s>[INST] ok [/INST]", r"<\|user|> <\\|", None, "", "é😀" * 50, "<|assistant|>\nhi</s>\n", "<s", "a\\"]
     rows = [(c, t, ["user", "assistant"][t % 2], texts[(c + t) % len(texts)]) for c in range(9) for t in range(6)]
