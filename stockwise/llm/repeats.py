@@ -10,7 +10,8 @@ To sort only where something can repeat, and in many independent parts, every st
 first assigned to an anchor: the short string with the least hash within the long one. Equal strings
 have equal anchors at the same place. So a start can only repeat one with the same
 anchor, anchors that occur once drop out, and so do anchors whose surroundings are all
-equal: there, everything but the first occurrence is a repeat.
+equal: there, everything but the first occurrence is a repeat. An anchor with very many
+different surroundings is split further, by the long string at each start.
 """
 
 from __future__ import annotations
@@ -28,11 +29,15 @@ LENGTH = 100
 ANCHOR = 48
 # Bytes worked on at once in a task: texts in which anchors are looked for, and surroundings that are sorted.
 SLICE, SORTED = 1 << 19, 1 << 17
+# An anchor with more different surroundings is split by start, and equal starts over so many groups of documents.
+CROWDED, GROUPS = 1024, 64
 # The place of a run of starts in a document: 23 bits that tell texts with one id apart, 32 bits of first
 # start, and 8 bits with the number of further starts. The last value marks a run known to be repeated.
 TEXT_BITS, WIDTH_BITS, SETTLED = 23, 8, 255
 RUNS = "anchor long, context long, doc long, place long"
 SPANS = "doc long, part int, start long, end long"
+# Spans of starts from split anchors have the anchor and the hash of their string; the earliest of these is no repeat.
+FOUND = f"{SPANS}, anchor long, own long"
 MULTIPLIERS = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 
 
@@ -241,7 +246,11 @@ def repeated_starts(data: np.ndarray, valid: np.ndarray, length: int) -> np.ndar
 
 
 def compare_contexts(length: int):
-    """Function from the surroundings of shared anchors, in order, to the spans that repeat among them."""
+    """Function from the surroundings of shared anchors, in order, to the spans that repeat among them.
+
+    Starts of split anchors come one by one. Later ones with the same string are repeats; the first of each group may be.
+    """
+    schema = pa.schema([("doc", pa.int64()), ("part", pa.int32()), ("start", pa.int64()), ("end", pa.int64()), ("anchor", pa.int64()), ("own", pa.int64())])
 
     def spans(held: list[tuple]) -> pa.RecordBatch | None:
         sizes = np.array([len(text) for *_, text in held])
@@ -260,12 +269,24 @@ def compare_contexts(length: int):
         doc, place = (np.array([h[i] for h in held])[row[head]] for i in (1, 2))
         shift = ((place >> WIDTH_BITS) & 0xFFFFFFFF) - begin[row[head]]
         part = (place >> (32 + WIDTH_BITS)).astype(np.int32)
-        return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(part), pa.array(starts[head] + shift), pa.array(starts[tail] + shift + length)], ["doc", "part", "start", "end"])
+        none = pa.nulls(len(head), pa.int64())
+        return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(part), pa.array(starts[head] + shift), pa.array(starts[tail] + shift + length), none, none], schema=schema)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, size, first = [], 0, None
         for batch in batches:
-            for entry in zip(*(batch[c].to_pylist() for c in ("anchor", "doc", "place", "context")), strict=True):
+            single = []
+            for *entry, own, group in zip(*(batch[c].to_pylist() for c in ("anchor", "doc", "place", "context", "own", "group")), strict=True):
+                if own is not None:
+                    anchor, doc, place, text = entry
+                    again = first is not None and first[:4] == (anchor, own, group, text)
+                    if again and first[4:] == (doc, place):
+                        continue
+                    if not again:
+                        first = anchor, own, group, text, doc, place
+                    start = (place >> WIDTH_BITS) & 0xFFFFFFFF
+                    single.append((doc, place >> (32 + WIDTH_BITS), start, start + length, *((None, None) if again else (anchor, own))))
+                    continue
                 if held and held[-1][:3] == entry[:3]:
                     continue
                 if size > SORTED and held[-1][0] != entry[0]:
@@ -274,12 +295,33 @@ def compare_contexts(length: int):
                     held, size = [], 0
                 held.append(entry)
                 size += len(entry[3])
+            if single:
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*single, strict=True), schema, strict=True)], schema=schema)
         if held and (found := spans(held)) is not None:
             yield found
 
     return compare
 
 
+def split_crowded(contexts: DataFrame, length: int) -> DataFrame:
+    """Deal ``contexts`` (``anchor, doc, place, context, crowded``) into parts that can be compared by themselves.
+
+    Adds ``own, group``, null unless the anchor is crowded. There, each start gets a row with its own
+    string: equal strings have equal hashes ``own``, and documents are dealt into groups.
+    """
+    width = F.col("place").bitwiseAND(SETTLED)
+    step = F.lit(1 << WIDTH_BITS)
+    each = F.transform(
+        F.sequence(F.lit(0), width.cast("int")),
+        lambda i: F.struct((F.col("place") - width + i * step).alias("place"), F.substring("context", i + 1, F.lit(length)).alias("context")),
+    )
+    parts = contexts.select("anchor", "doc", "crowded", F.explode(F.when(F.col("crowded"), each).otherwise(F.array(F.struct("place", "context")))).alias("at"))
+    return parts.select(
+        "anchor", "doc", "at.place", "at.context",
+        F.when(F.col("crowded"), F.xxhash64("at.context")).alias("own"), F.when(F.col("crowded"), F.pmod(F.xxhash64("doc"), F.lit(GROUPS))).alias("group"),
+    )
+
+
 def repeated_spans(texts: DataFrame, by_document: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc, part, start, end`` of repeated bytes; spans of one document may overlap.
 
@@ -296,13 +338,21 @@ def repeated_spans(texts: DataFrame, by_document: DataFrame, length: int = LENGT
     start = F.shiftright("place", WIDTH_BITS).bitwiseAND(0xFFFFFFFF)
     end = F.when(width == SETTLED, F.col("context")).otherwise(start + width + length)
     part = F.shiftright("place", 32 + WIDTH_BITS).cast("int")
-    runs = runs.select("anchor", "doc", part.alias("part"), "place", start.alias("start"), end.alias("end"), (F.col("repeat") | (width == SETTLED)).alias("repeat"))
+    runs = runs.withColumn("repeat", F.col("repeat") | (width == SETTLED))
+    crowded = F.count_if(~F.col("repeat")).over(shared) > CROWDED
+    runs = runs.select("anchor", "doc", part.alias("part"), "place", start.alias("start"), end.alias("end"), "repeat", crowded.alias("crowded"))
     runs = stored(runs, "runs")
     open_runs = by_document.join(runs.filter("not repeat"), ["doc", "part"])
     context = F.substring("text", F.col("start").cast("int") + 1, (F.col("end") - F.col("start")).cast("int"))
-    contexts = open_runs.select("anchor", "doc", "place", context.alias("context"))
-    contexts = contexts.repartition("anchor").sortWithinPartitions("anchor", "doc", "place")
-    return contexts.mapInArrow(compare_contexts(length), SPANS).unionByName(runs.filter("repeat").select("doc", "part", "start", "end"))
+    contexts = split_crowded(open_runs.select("anchor", "doc", "place", context.alias("context"), "crowded"), length)
+    parts = ["anchor", "own", "group"]
+    found = contexts.repartition(*parts).sortWithinPartitions(*parts, "doc", "place").mapInArrow(compare_contexts(length), FOUND)
+    # Of the first starts of all groups with one string, the earliest stays. Other rows are only spread.
+    here = F.struct("doc", "part", "start")
+    alone = F.when(F.col("own").isNull(), F.xxhash64("doc", "start"))
+    found = found.withColumn("first", F.min(here).over(Window.partitionBy("anchor", "own", alone)))
+    found = found.filter(F.col("own").isNull() | (here != F.col("first"))).select("doc", "part", "start", "end")
+    return found.unionByName(runs.filter("repeat").select("doc", "part", "start", "end"))
 
 
 def _without(text: bytes, spans: list[dict]) -> tuple[bytes, int]:

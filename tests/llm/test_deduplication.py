@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stockwise.llm import repeats, simhash, vectors
 
@@ -52,6 +53,20 @@ def test_repeated_passages_match_brute_force(spark):
     assert found == removed_bytes(rows, repeats.LENGTH)
 
 
+def test_passage_with_very_many_surroundings_is_compared_in_parts(spark):
+    rng = random.Random(8)
+    passage = "".join(rng.choices("abcdefgh", k=130))
+    texts = ["".join(rng.choices("abcdefgh", k=60)) + passage + "".join(rng.choices("abcdefgh", k=60)) for _ in range(repeats.CROWDED + 100)]
+    rows = [(i, t, "x", "y") for i, t in enumerate(texts)]
+    done = repeats.without_repeats(spark.createDataFrame([*rows, *rows[:3]], DOCS)).collect()
+    found = {r.doc_id: (r.n_bytes, hashlib.sha256(r.kept_bytes).hexdigest(), r.n_spans) for r in done}
+    assert found == removed_bytes(rows, repeats.LENGTH)
+    around = [(1, i, 52 << repeats.WIDTH_BITS | 52, (passage[:100] + t[:52]).encode(), True) for i, t in enumerate(texts)]
+    parts = repeats.split_crowded(spark.createDataFrame(around, "anchor long, doc long, place long, context binary, crowded boolean"), repeats.LENGTH)
+    assert parts.count() == 53 * len(texts)
+    assert parts.groupBy("anchor", "own", "group").count().agg(F.max("count")).first()[0] < len(texts) / 16
+
+
 def test_a_row_given_twice_is_one_document(spark):
     text = made_up_texts()[0][1] * 3
     docs = spark.createDataFrame([(1, text, "", ""), (1, text, "", ""), (None, "other", "", "")], DOCS)
