@@ -54,20 +54,34 @@ def tempered_targets(cells: DataFrame, dimension: str, temper: float = TEMPER) -
     return cells.groupBy(F.col(dimension).alias("value")).agg(F.pow(F.sum("tokens"), F.lit(temper)).alias("target"))
 
 
+def _level(share: DataFrame, budget: float) -> float:
+    """Tokens for each unit of ``target`` at which all values of a dimension, none above ``held``, add up to the budget."""
+    level = 0.0
+    while True:
+        full = F.col("held") <= F.col("target") * F.lit(level)
+        given, open_targets = share.agg(F.sum(F.when(full, F.col("held"))), F.sum(F.when(~full, F.col("target")))).first()
+        if not open_targets:
+            return level
+        raised = (budget - (given or 0.0)) / open_targets
+        if raised <= level * (1 + 1e-9):
+            return level
+        level = raised
+
+
 def rake(cells: DataFrame, targets: Mapping[str, DataFrame], keep: float = KEEP) -> DataFrame:
     """Add ``wanted``, the tokens to keep, to cells that hold ``tokens``.
 
     ``targets`` has a table ``(value, target)`` for each dimension; targets are weights
     of any scale, and values without one get nothing. ``keep`` is the share of all tokens
-    to keep. No cell can give more than it holds, so where targets ask for more the totals
-    come as near as the data allow.
+    to keep. Where a value holds less than its target, the others of its dimension share the
+    rest. No cell can give more than it holds, so the totals come as near as the data allow.
     """
     budget = (cells.agg(F.sum("tokens")).first()[0] or 0) * keep
     for name, target in targets.items():
-        total = target.agg(F.sum("target")).first()[0] or 1.0
         held = cells.groupBy(F.col(name).alias("value")).agg(F.sum("tokens").cast("double").alias("held"))
-        want = F.least("held", F.col("target") / F.lit(total) * F.lit(budget))
-        share = stored(target.join(held, "value").select(F.col("value").alias(name), want.alias(f"want_{name}")), "targets")
+        share = stored(target.join(held, "value").select("value", F.col("target").cast("double").alias("target"), "held"), "targets")
+        want = F.least("held", F.col("target") * F.lit(_level(share, float(budget))))
+        share = share.select(F.col("value").alias(name), want.alias(f"want_{name}"))
         cells = cells.join(share, name, "left").fillna(0.0, [f"want_{name}"])
     cells = cells.withColumn("wanted", F.col("tokens") * F.lit(float(keep)))
     for _ in range(MAX_STEPS):

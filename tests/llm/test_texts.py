@@ -80,6 +80,14 @@ def test_mix_reaches_targets_and_is_repeatable(spark):
     assert mixing.mixed_documents(docs.limit(0)).count() == 0
 
 
+def test_what_a_full_value_cannot_give_goes_to_the_others(spark):
+    cells = spark.createDataFrame([(s, t, n) for s, n in (("small", 50), ("mid", 400), ("large", 1550)) for t in "ab"], "source string, lang string, tokens long")
+    even = {"source": ["small", "mid", "large"], "lang": ["a", "b"]}
+    targets = {d: spark.createDataFrame([(v, 1.0) for v in values], "value string, target double") for d, values in even.items()}
+    kept = {r.source: r.n for r in mixing.rake(cells, targets, 0.5).groupBy("source").agg(F.sum("wanted").alias("n")).collect()}
+    assert {s: round(n) for s, n in kept.items()} == {"small": 100, "mid": 800, "large": 1100}
+
+
 def test_bins_hold_every_piece_once(spark):
     rng = random.Random(8)
     lengths = [(i, int(rng.paretovariate(0.7) * 50)) for i in range(800)] + [(9000, None), (9001, 0), (9001, 0)]
