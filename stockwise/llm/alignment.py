@@ -28,8 +28,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from stockwise.llm.tables import read_table, stored
 
 # Texts are encoded in batches of this many bytes, and links are numbered within blocks of this many.
-BATCH_BYTES = 1 << 20
-BLOCK_BYTES = 8 << 20
+BATCH_BYTES = 1 << 19
+BLOCK_BYTES = 2 << 20
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 

@@ -94,13 +94,13 @@ def kernel_rows(phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 def support_vectors(x: np.ndarray, y: np.ndarray, cost: np.ndarray) -> np.ndarray:
     """Weights, then the bias, of the machine with squared hinge loss, by Newton steps on the rows within the margin."""
-    x = np.column_stack([x, np.ones(len(x))])
+    x = np.column_stack([x, np.ones(len(x), np.float32)])
     keep = np.eye(x.shape[1])
     keep[-1, -1] = 1e-3
     w, inside = np.zeros(x.shape[1]), np.ones(len(x), bool)
     for _ in range(30):
-        part = x[inside] * cost[inside, None]
-        w = np.linalg.solve(keep + part.T @ x[inside], part.T @ y[inside])
+        part = x[inside] * np.sqrt(cost[inside, None]).astype(np.float32)
+        w = np.linalg.solve(keep + part.T @ part, part.T @ (np.sqrt(cost) * y)[inside])
         now = y * (x @ w) < 1
         if (now == inside).all():
             break
@@ -169,22 +169,25 @@ def worst_places(code: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.
 def machine(phrases: np.ndarray, y: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     """Fit the support vector machine on Nyström features and fold it into one weight per four letters."""
     marks = np.concatenate([rng.permutation(np.flatnonzero(y == s))[: LANDMARKS // 2] for s in (1, -1)])
-    row, key, value = kernel_rows(phrases)
     mark, held_key, held = kernel_rows(phrases[marks])
     order = np.argsort(held_key, kind="stable")
     mark, held_key, held = mark[order], held_key[order], held[order]
-    # Similarity of every phrase to every landmark: each of its features meets the landmarks that share it.
-    first, last = (np.searchsorted(held_key, key, side) for side in ("left", "right"))
-    meets = last - first
-    each = np.repeat(np.arange(len(key)), meets)
-    at = np.arange(len(each)) - np.repeat(np.cumsum(meets) - meets, meets) + first[each]
-    near = np.bincount(row[each] * len(marks) + mark[at], value[each] * held[at], len(phrases) * len(marks))
-    near = near.reshape(len(phrases), len(marks))
-    size, vector = np.linalg.eigh(near[marks])
+
+    def similarity(part: np.ndarray) -> np.ndarray:
+        """Each feature of a phrase meets the landmarks that share it."""
+        row, key, value = kernel_rows(part)
+        first, last = (np.searchsorted(held_key, key, side) for side in ("left", "right"))
+        meets = last - first
+        each = np.repeat(np.arange(len(key)), meets)
+        at = np.arange(len(each)) - np.repeat(np.cumsum(meets) - meets, meets) + first[each]
+        near = np.bincount(row[each] * len(marks) + mark[at], value[each] * held[at], len(part) * len(marks))
+        return near.reshape(len(part), len(marks))
+
+    size, vector = np.linalg.eigh(similarity(phrases[marks]))
     kept = size > 1e-4 * size[-1]
     basis = vector[:, kept] / np.sqrt(size[kept])
-    cost = PENALTY / np.where(y > 0, (y > 0).sum(), (y < 0).sum())
-    share = basis @ support_vectors(near @ basis, y, cost)[:-1]
+    x = np.concatenate([(similarity(phrases[i : i + 512]) @ basis).astype(np.float32) for i in range(0, len(phrases), 512)])
+    share = basis @ support_vectors(x, y, PENALTY / np.where(y > 0, (y > 0).sum(), (y < 0).sum()))[:-1]
     return np.bincount(held_key, held * share[mark], LETTERS**4).astype(np.float32)
 
 
