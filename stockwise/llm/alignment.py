@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,8 @@ from stockwise.llm.tables import read_table, stored
 # Texts are encoded in batches of this many bytes, and links are numbered within blocks of this many.
 BATCH_BYTES = 1 << 19
 BLOCK_BYTES = 2 << 20
+KNOWN_LETTERS = 4 << 20
+WORD = re.compile(" *[^ ]+| +")
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -56,17 +60,29 @@ class ByteTokenizer:
 
 
 class PieceTokenizer:
-    """A sentencepiece model that puts a space before each text."""
+    """A sentencepiece model that puts a space before each text.
+
+    If no piece has a space after another character, words never share a piece. Each different
+    word is then encoded once and remembered until ``KNOWN_LETTERS`` are reached.
+    """
 
     def __init__(self, content: bytes):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=content)
-        self.token_bytes = []
-        for i in range(self.model.get_piece_size()):
-            piece = self.model.id_to_piece(i)
-            self.token_bytes.append(bytes([int(piece[3:5], 16)]) if self.model.is_byte(i) else piece.replace("▁", " ").encode())
+        pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
+        self.token_bytes = [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.by_word = not any(re.search("[^▁]▁", p) for p in pieces)
+        self.known, self.letters = {}, KNOWN_LETTERS
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return self.model.encode(texts, num_threads=1)
+        if not self.by_word:
+            return self.model.encode(texts, num_threads=1)
+        if self.letters >= KNOWN_LETTERS:
+            self.known, self.letters = {" ": [self.model.piece_to_id("▁")]}, 0
+        words = [WORD.findall(" " + t) for t in texts]
+        new = list(set(chain.from_iterable(words)) - self.known.keys())
+        self.letters += sum(map(len, new))
+        self.known.update(zip(new, self.model.encode([w[1:] for w in new], num_threads=1), strict=True))
+        return [list(chain.from_iterable(map(self.known.__getitem__, w))) for w in words]
 
 
 def shared_ends(a: np.ndarray, b: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -144,11 +160,11 @@ class Aligner:
         groups = np.diff(np.searchsorted(cut_a, last_a), prepend=0)
 
         # Each group is written as its tokens of the first side, then those of the second.
-        of_a, of_b = np.searchsorted(cut_a, np.arange(len(a))), np.searchsorted(cut_b, np.arange(len(b)))
-        text = np.zeros(len(a) + len(b), np.int64)
-        before_b = np.concatenate([[0], cut_b + 1])[of_a]
         closing_a, closing_b = np.zeros(len(a), bool), np.zeros(len(b), bool)
         closing_a[cut_a], closing_b[cut_b] = True, True
+        of_a, of_b = np.cumsum(closing_a) - closing_a, np.cumsum(closing_b) - closing_b
+        text = np.zeros(len(a) + len(b), np.int64)
+        before_b = np.concatenate([[0], cut_b + 1])[of_a]
         text[np.arange(len(a)) + before_b] = a + closing_a * self.first
         text[np.arange(len(b)) + cut_a[of_b] + 1] = 2 * self.first + b + closing_b * len(self.lengths[1])
         edges = np.concatenate([[0], last_a + last_b]).tolist()
