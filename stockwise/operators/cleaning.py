@@ -7,10 +7,10 @@ that single profile row reaches the driver.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,26 +88,47 @@ def drop_empty_columns(df: DataFrame) -> DataFrame:
     return cleaned.select(*[quoted(c) for c in keep])
 
 
-def epoch_columns(df: DataFrame, share: float = EPOCH_SHARE) -> list[str]:
-    """String columns where strictly more than ``share`` of non-NULL values start with ``/Date(``."""
-    strings = _string_columns(df)
-    if not strings:
-        return []
+def epoch_counts(df: DataFrame) -> list[Column]:
+    """Aggregates that :func:`mostly_epoch` decides from: per string column, its values and those like ``/Date(``."""
     aggs = []
-    for i, c in enumerate(strings):
+    for i, c in enumerate(_string_columns(df)):
         aggs.append(F.count(quoted(c)).alias(f"__n{i}"))
         aggs.append(F.count_if(starts_like_epoch(quoted(c))).alias(f"__e{i}"))
-    row = df.agg(*aggs).first()
+    return aggs
+
+
+def mostly_epoch(df: DataFrame, counts: Mapping[str, int], share: float = EPOCH_SHARE) -> list[str]:
+    """String columns where strictly more than ``share`` of non-NULL values start with ``/Date(``."""
     # Compare as exact fractions: e / n > share, with share as written (0.8 is 4/5).
     ratio = Fraction(str(share))
     picked = []
-    for i, c in enumerate(strings):
-        n, e = row[f"__n{i}"], row[f"__e{i}"]
+    for i, c in enumerate(_string_columns(df)):
+        n, e = counts[f"__n{i}"], counts[f"__e{i}"]
         if n and e * ratio.denominator > ratio.numerator * n:
             picked.append(c)
     return picked
 
 
+def epoch_columns(df: DataFrame, share: float = EPOCH_SHARE) -> list[str]:
+    """String columns that mostly hold epoch text, found by one pass over the rows."""
+    aggs = epoch_counts(df)
+    return mostly_epoch(df, df.agg(*aggs).first().asDict(), share) if aggs else []
+
+
+def checkpoint_and_decode(df: DataFrame, share: float = EPOCH_SHARE) -> tuple[DataFrame, list[str]]:
+    """Checkpoint the rows, count epoch text while they are written, and decode the columns that mostly hold it.
+
+    The rows are computed once and not read again to find the columns.
+    """
+    aggs = epoch_counts(df)
+    if not aggs:
+        return df.checkpoint(), []
+    seen = Observation()
+    kept = df.observe(seen, *aggs).checkpoint()
+    columns = mostly_epoch(df, seen.get, share)
+    return decode_epoch_columns(kept, columns), columns
+
+
 def decode_epoch_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Decode the named columns from ``/Date(ms)/`` text; other values become NULL."""
     chosen = set(columns)

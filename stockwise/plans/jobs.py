@@ -239,14 +239,17 @@ def _summaries(spark: SparkSession, source_dir: str, as_of: dt.date) -> dict[str
     return mart_inputs(partial(_read, spark, source_dir), as_of)
 
 
+# Models that are stored on the way to the mart.
+MODEL_TABLES = {"inventory": "INT_Inventory", "sales": "INT_Sales", "purchase": "INT_PurchaseOrders",
+                "products": "INT_Products"}
+
+
 def store_mart(spark: SparkSession, parts: dict[str, DataFrame], target_dir: str | None = None) -> DataFrame:
     """Store the models that the mart joins, then the mart computed from them; returns the stored mart."""
-    tables = {"inventory": "INT_Inventory", "sales": "INT_Sales", "purchase": "INT_PurchaseOrders",
-              "products": "INT_Products"}
     written = run_concurrently([
-        partial(replace_table, parts[key], _stored(spark, name, target_dir)) for key, name in tables.items()
+        partial(replace_table, parts[key], _stored(spark, name, target_dir)) for key, name in MODEL_TABLES.items()
     ])
-    stored = dict(zip(tables, written))
+    stored = dict(zip(MODEL_TABLES, written))
     mart = avail.availability_mart(stored["inventory"], stored["sales"], parts["future"],
                                    stored["purchase"], stored["products"])
     return replace_table(mart, _stored(spark, "MART_Availability", target_dir))

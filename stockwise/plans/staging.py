@@ -71,11 +71,10 @@ def staged_rows(landed: DataFrame, spec: StagingSpec) -> DataFrame:
 def stage_frame(landed: DataFrame, spec: StagingSpec) -> tuple[DataFrame, list[str]]:
     """The staged rows of one extract and the columns decoded as dates.
 
-    The deduplicated rows are checkpointed, so that finding the date columns and writing
-    the table don't each deduplicate the extract.
+    The deduplicated rows are checkpointed, and the date columns are found while that is written.
     """
     checkpoint_root(landed.sparkSession)
-    return cleaning.decode_epoch_dates(staged_rows(landed, spec).checkpoint())
+    return cleaning.checkpoint_and_decode(staged_rows(landed, spec))
 
 
 def staging_full_load(spark: SparkSession, source_dir: str, target_dir: str | None = None,
@@ -97,14 +96,14 @@ def plant_stock_load(spark: SparkSession, source_dir: str, plants: Sequence[str]
                      target_dir: str | None = None) -> DataFrame:
     """Load distinct stock records of the listed plants into the plant stock staging table.
 
-    The plant list is pushed into the Parquet scan. The table is written with one
-    folder per plant, so later reads of some plants prune the others; the result
-    does not depend on how the plants are split across reads.
+    The plant list is pushed into the Parquet scan. The table is written in order of
+    plant, so later reads of some plants skip the others; the result does not depend on
+    how the plants are split across reads.
     """
     stock = read_landed(spark, source_dir, "stock_lines")
     picked = stock.filter(F.col("Plant").isin(sorted(set(plants)))).select(*STOCK_COLUMNS).distinct()
     root = (target_dir or table_root(spark)).rstrip("/")
-    return replace_table(picked, f"{root}/STG_MaterialStockPlant", partition_by=("Plant",))
+    return replace_table(picked, f"{root}/STG_MaterialStockPlant", sort_by=("Plant",))
 
 
 # ---------------------------------------------------------------- cleaning steps as jobs

@@ -2,8 +2,8 @@
 
 A stored table is a folder of versions, ``<table>/_versions/<n>.<id>``, each a complete
 Parquet table. Spark skips names with an underscore, so a plain read of the table's
-folder fails instead of adding up versions; the current one is also a view of the
-session under the table's name. A version counts once its ``_SUCCESS`` marker exists, and readers
+folder fails instead of adding up versions; the current one is also a view in the catalog
+under the table's name, for every session. A version counts once its ``_SUCCESS`` marker exists, and readers
 take the latest (:func:`read_latest`). A full refresh writes a new version in one
 job, so content and schema are replaced at once and readers never see a partial
 table. Nothing is deleted: earlier versions stay until an operator removes them.
@@ -27,34 +27,39 @@ TEXT_NARROW = 100
 WIDE_TEXT_MARKERS = ("description", "name", "text")
 
 
-def replace_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> DataFrame:
+def replace_table(df: DataFrame, path: str, fmt: str = "parquet", sort_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path`` with ``df`` (a new version, one write) and return it read back.
 
-    With ``partition_by`` the version is laid out in one folder per value, so readers
-    filtering on those columns skip the other folders; the read-back keeps ``df``'s
-    column order and declared types.
+    With ``sort_by`` each task sorts its rows before it writes them. Row groups then hold
+    narrow ranges of those columns, so readers that filter on them skip the others.
     """
-    version = new_version_path(df.sparkSession, path)
-    writer = df.write.mode("errorifexists").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(version)
-    current = read_version(df.sparkSession, version, df.schema if partition_by else None, fmt)
-    name = path.rstrip("/").rpartition("/")[2]
-    if name.isidentifier():
-        current.createOrReplaceTempView(name)
-    return current
-
-
-def read_version(spark: SparkSession, version: str, schema: T.StructType | None = None,
-                 fmt: str = "parquet") -> DataFrame:
-    """One version folder read back; with ``schema``, partition values keep their declared types."""
-    reader = spark.read.format(fmt)
-    if schema is not None:
-        # The declared schema keeps partition values as written (codes like "0010" are not read as numbers).
-        reader = reader.schema(schema)
-    back = reader.load(version)
-    return back.select(*[F.col(f"`{c}`") for c in schema.fieldNames()]) if schema is not None else back
+    spark, version = df.sparkSession, new_version_path(df.sparkSession, path)
+    rows = df.sortWithinPartitions(*sort_by) if sort_by else df
+    rows.write.mode("errorifexists").format(fmt).save(version)
+    publish(spark, path, version, fmt)
+    return spark.read.format(fmt).load(version)
+
+
+def publish(spark: SparkSession, table_path: str, version: str, fmt: str = "parquet") -> str | None:
+    """Let the catalog's view named like the table show this version; returns the name.
+
+    The view is replaced in one step and belongs to the catalog, not to the session: other
+    sessions see the new rows at once, and with a metastore later applications do too.
+    Folders whose name is no plain identifier get no view.
+    """
+    name = table_path.rstrip("/").rpartition("/")[2]
+    if not name.isidentifier():
+        return None
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM {fmt}.`{version}`")
+    return name
+
+
+def publish_all(spark: SparkSession, root: str) -> list[str]:
+    """Make every table stored below ``root`` readable by its name, for an application without a metastore."""
+    folder, fs, _ = _fs(spark, root)
+    found = [status.getPath().toString() for status in fs.listStatus(folder)] if fs.exists(folder) else []
+    latest = [(path, latest_version_path(spark, path)) for path in sorted(found)]
+    return [name for path, version in latest if version and (name := publish(spark, path, version))]
 
 
 def append_rows(df: DataFrame, path: str, chunk_size: int = 100_000, fmt: str = "parquet") -> DataFrame:
@@ -157,9 +162,13 @@ def list_versions(spark: SparkSession, table_path: str) -> list[tuple[int, str]]
 
 
 def new_version_path(spark: SparkSession, table_path: str) -> str:
-    """Folder for the next version of a table; unique even when writers race."""
+    """Folder for the next version of a table. Its number is taken by an empty file, so no two writers share it."""
     versions = list_versions(spark, table_path)
     n = versions[-1][0] + 1 if versions else 0
+    root, fs, jvm = _fs(spark, f"{table_path.rstrip('/')}/{VERSIONS}")
+    fs.mkdirs(root)
+    while not fs.createNewFile(jvm.org.apache.hadoop.fs.Path(root, f"_{n:010d}")):
+        n += 1
     return f"{table_path.rstrip('/')}/{VERSIONS}/{n:010d}.{uuid.uuid4().hex[:12]}"
 
 
@@ -168,16 +177,12 @@ def latest_version_path(spark: SparkSession, table_path: str) -> str | None:
     return versions[-1][1] if versions else None
 
 
-def read_latest(spark: SparkSession, table_path: str, fmt: str = "parquet",
-                schema: T.StructType | None = None) -> DataFrame:
-    """The current content of a stored table: its latest committed version.
-
-    Pass the table's ``schema`` when it is partitioned, so partition values keep their types.
-    """
+def read_latest(spark: SparkSession, table_path: str, fmt: str = "parquet") -> DataFrame:
+    """The current content of a stored table: its latest committed version."""
     version = latest_version_path(spark, table_path)
     if version is None:
         raise FileNotFoundError(f"no committed version of {table_path}")
-    return read_version(spark, version, schema, fmt)
+    return spark.read.format(fmt).load(version)
 
 
 def keyed_upsert(base: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[Column],

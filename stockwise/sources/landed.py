@@ -26,11 +26,11 @@ def read_landed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return reader.parquet(landed_path(source_dir, name))
 
 
-def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
+def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read a stored staging table or model: its latest committed version."""
     from stockwise.sinks.tables import read_latest
 
-    return read_latest(spark, path, fmt, schema)
+    return read_latest(spark, path, fmt)
 
 
 def read_jdbc_table(spark: SparkSession, url: str, table: str, partition_column: str | None = None,

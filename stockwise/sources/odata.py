@@ -46,9 +46,11 @@ def read_json_pages(spark: SparkSession, path: str, record: T.StructType, lenien
     return pages.select(F.inline(records))
 
 
-def write_json_pages(records: DataFrame, path: str, page_size: int = 5000) -> None:
+def write_json_pages(records: DataFrame, path: str, page_size: int = 5000, leave_out_nulls: bool = False) -> None:
     """Write records as page documents of at most ``page_size`` records, one page per line.
 
+    Fields that are NULL are written as such, or left out of their record with ``leave_out_nulls``.
+
     Pages are numbered within each partition by the record's position there, so a
     page never gathers more than ``page_size`` records, however skewed the data.
     """
@@ -61,5 +63,5 @@ def write_json_pages(records: DataFrame, path: str, page_size: int = 5000) -> No
         F.floor(position / F.lit(int(page_size))).alias("page"),
     )
     pages = paged.groupBy("part", "page").agg(F.collect_list("record").alias(RESULTS))
-    pages.select(F.to_json(F.struct(F.struct(F.col(RESULTS)).alias(ENVELOPE)), {"ignoreNullFields": "false"})
+    pages.select(F.to_json(F.struct(F.struct(F.col(RESULTS)).alias(ENVELOPE)), {"ignoreNullFields": str(leave_out_nulls).lower()})
                  .alias("value")).write.mode("errorifexists").text(path)

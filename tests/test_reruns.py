@@ -34,7 +34,7 @@ def test_stream_starts_anew_when_extracts_are_landed_again(spark, scratch):
     counts = []
     for source in ("sf0.001", "sf0.01"):
         for name in ("products.parquet", "product_changes.parquet"):
-            shutil.copy(f"{data_dir(source)}/{name}", folder / name)
+            shutil.copyfile(f"{data_dir(source)}/{name}", folder / name)
         rows = stream.product_change_stream(spark, str(folder))
         both = [read_landed(spark, str(folder), n).select("Product") for n in ("products", "product_changes")]
         counts.append((rows.count(), both[0].union(both[1]).distinct().count()))

@@ -106,14 +106,15 @@ def test_staging_load_report(spark):
     assert report["STG_BillingItem"].columns_written == 12
 
 
-def test_plant_stock_table_prunes_plant_folders(spark, scratch):
+def test_plant_stock_is_written_in_order_of_plant(spark, scratch):
     target = str(scratch / "plant-stock")
-    loaded = staging.plant_stock_load(spark, data_dir("sf0.001"), plants=["1010", "1020", "210A"], target_dir=target)
+    loaded = staging.plant_stock_load(spark, data_dir("sf0.01"), plants=["1010", "1020", "210A", ""], target_dir=target)
     assert loaded.columns[:3] == ["Material", "Plant", "StorageLocation"]
-    stored = read_table(spark, f"{target}/STG_MaterialStockPlant", schema=loaded.schema)
-    plan = _plan(stored.filter(F.col("Plant") == "1010"))
-    assert "PartitionFilters: [isnotnull(Plant" in plan and "(Plant#" in plan
-    assert {r.Plant for r in loaded.select("Plant").distinct().collect()} <= {"1010", "1020", "210A"}
+    stored = read_table(spark, f"{target}/STG_MaterialStockPlant")
+    assert "PushedFilters: [IsNotNull(Plant), EqualTo(Plant,1010)]" in _plan(stored.filter(F.col("Plant") == "1010"))
+    for file in stored.inputFiles():
+        plants = [r.Plant for r in spark.read.parquet(file).coalesce(1).select("Plant").collect()]
+        assert plants == sorted(plants)
 
 
 def test_numeric_plant_codes_stay_text(spark, scratch):
