@@ -4,8 +4,8 @@ Pages of one host share a template. The element trees of a sample of them are al
 simple tree matching, which pairs the most nodes in order without crossing levels. What
 is found is the host's wrapper, which is then aligned with every page. Elements whose
 text is the same on nearly all pages are template; the slots that vary are content. Of
-those, menus, footers and so on are left out by their tag, and short ones also by the
-names that the page gives them. A name never takes away long text.
+those, menus, footers, notices, reader comments and so on are left out by their tag or by
+the names that the page gives them, unless they hold the article. Length decides nothing.
 """
 
 from __future__ import annotations
@@ -32,16 +32,19 @@ LARGE_HOSTS, DRAWN, DRAWS = 10_000, 4 * SAMPLE_PAGES, 1 << 20
 CONSTANT_SHARE, LEAST_PAGES = 0.8, 4
 # Wrappers and compared structures that a task remembers.
 KNOWN_WRAPPERS, KNOWN_SHAPES = 1000, 1 << 20
-# An element with so many characters outside template and links is content, whatever its names say.
-LONG_TEXT = 400
+# Two lists of elements are matched in the best way up to so many pairs; longer ones by equal structure alone.
+BEST_PAIRS = 1 << 20
 
 RAW = "script|style|noscript|template|textarea|iframe|svg|select|title|object"
+# A tag ends at its ">", and holds no "<" outside quotes; anything else that starts like a tag is text. No part
+# of the pattern gives back what it took, so a page is read once from left to right.
+REST = r"""(?:"[^"]*+"|'[^']*+'|[^<>"'])*+"""
 TOKEN = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>|<[!?/][^>]*>""",
+    rf"""<!--.*?(?:-->|\Z)|<({RAW})(?=[\s/>]){REST}>.*?(?:</\1\s*+>|\Z)|<(/?)([a-z][^\s/<>]*+)({REST})>|<[!?/][^<>]*+>""",
     re.DOTALL | re.IGNORECASE,
 )
-NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s"'<>/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++)))?+""")
+UNSEEN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup td th time tt u var wbr".split())
 # Elements that end an open element of the second set, up to one of the third.
@@ -55,6 +58,9 @@ CHROME_NAMES = frozenset(
     gdpr header masthead menu modal nav navbar navigation newsletter notice pagination pager popup promo promoted related
     respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget complementary contentinfo search""".split()
 )
+COMMENT_NAMES = frozenset("comment comments disqus respond".split())
+# A name that starts so tells what a layout has beside the text, as in "has-sidebar".
+LAYOUT = frozenset("has with without no".split())
 CONTAINERS = frozenset("div section ul ol dl table header figure address details center".split())
 
 
@@ -64,34 +70,38 @@ class Element:
     ``chrome`` elements are page furniture or hidden; ``named`` ones only have a name that says so.
     """
 
-    __slots__ = ("tag", "chrome", "named", "in_article", "items", "shape", "said")
+    __slots__ = ("tag", "chrome", "named", "comments", "in_article", "items", "shape", "said")
 
     def __init__(self, tag: str, attributes: str = "", in_article: bool = False) -> None:
         self.tag, self.in_article, self.items = tag, in_article or tag == "article", []
-        judged = bool(attributes) and tag not in ("html", "body", "article", "main")
-        self.chrome = tag in CHROME_TAGS or (judged and bool(HIDDEN.search(attributes)))
-        self.named = judged and _is_named(tag, attributes, in_article)
-        self.shape = self.said = 0
+        self.chrome, self.named, self.comments, self.shape, self.said = tag in CHROME_TAGS, False, False, 0, 0
+        if attributes.strip("/ ") and tag not in ("html", "body", "main"):
+            given = {name.lower(): a or b or c for name, a, b, c in reversed(ATTRIBUTE.findall(attributes))}
+            self.chrome |= "hidden" in given or bool(UNSEEN.search(given.get("style", "")))
+            words = _names(tag, given, in_article)
+            self.comments = not COMMENT_NAMES.isdisjoint(words)
+            self.named = self.comments or (tag != "article" and not CHROME_NAMES.isdisjoint(words))
 
     def elements(self) -> list[Element]:
         return [x for x in self.items if not isinstance(x, str)]
 
 
-def _is_named(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether class, role or id name page furniture.
+def _names(tag: str, given: dict[str, str], in_article: bool) -> set[str]:
+    """The words of an element's class, role and id.
 
     Ids of headings and within articles name the subject, and headers there hold the title.
     """
     titles = in_article or tag in HEADINGS
     words: set[str] = set()
-    for kind, *found in NAMES.findall(attributes):
-        if not (titles and kind.lower() == "id"):
-            words.update(re.split(r"[^a-z]+", "".join(found).lower()))
-    return not CHROME_NAMES.isdisjoint(words - {"header"} if titles else words)
+    for kind in ("class", "role") if titles else ("class", "role", "id"):
+        for name in given.get(kind, "").lower().split():
+            parts = re.split(r"[^a-z]+", name)
+            words.update(parts if parts[0] not in LAYOUT else ())
+    return words - {"header"} if titles else words
 
 
 def parse(page: str) -> Element:
-    """The element tree of a page, with missing end tags supplied; it accepts any string."""
+    """The element tree of a page, with missing end tags supplied; it accepts any string, in time that grows with its length."""
     root = Element("html")
     stack, at = [root], 0
     for token in TOKEN.finditer(page):
@@ -169,6 +179,8 @@ class Matcher:
         a, b = a[head : len(a) - tail], b[head : len(b) - tail]
         if not a or not b:
             return ends
+        if len(a) * len(b) > BEST_PAIRS:
+            return ends + self.equal_pairs(a, b)
         best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
         for i, x in enumerate(a):
             row, above = best[i + 1], best[i]
@@ -185,6 +197,23 @@ class Matcher:
                 ends.append((a[i], b[j]))
         return ends
 
+    @staticmethod
+    def equal_pairs(a: list[Element], b: list[Element]) -> list[tuple[Element, Element]]:
+        """Pairs of equal structure in order, each with the next one free."""
+        places: dict[int, list[int]] = {}
+        for j in range(len(b) - 1, -1, -1):
+            places.setdefault(b[j].shape, []).append(j)
+        pairs, free = [], 0
+        for x in a:
+            found = places.get(x.shape, [])
+            while found and found[-1] < free:
+                found.pop()
+            # A partner far ahead would leave the ones before it without any.
+            if found and found[-1] - free <= 1000:
+                free = found.pop() + 1
+                pairs.append((x, b[free - 1]))
+        return pairs
+
     def align(self, model: Element, page: Element) -> Iterator[tuple[Element, Element]]:
         """All matched pairs of two trees, from the top."""
         open_pairs = [(model, page)]
@@ -195,43 +224,35 @@ class Matcher:
 
 
 class Wrapper:
-    """The template of a host: a model page, its constant texts, and the slots that hold long text whatever their name."""
+    """The template of a host: a model page and its constant texts."""
 
-    def __init__(self, matcher: Matcher, model: Element, constant: dict[int, int], content: set[int]) -> None:
-        self.matcher, self.model, self.constant, self.content = matcher, model, constant, content
+    def __init__(self, matcher: Matcher, model: Element, constant: dict[int, int]) -> None:
+        self.matcher, self.model, self.constant = matcher, model, constant
 
-    def slots(self, page: Element) -> tuple[set[int], set[int]]:
-        """The ids of a described page's elements that are template, and of those that are content by their slot."""
-        template, content = set(), set()
-        for x, y in self.matcher.align(self.model, page):
-            if self.constant.get(id(x)) == y.said:
-                template.add(id(y))
-            if id(x) in self.content:
-                content.add(id(y))
-        return template, content
+    def template(self, page: Element) -> set[int]:
+        """The ids of a described page's elements that are template."""
+        return {id(y) for x, y in self.matcher.align(self.model, page) if self.constant.get(id(x)) == y.said}
 
     def dump(self) -> str:
         def of(x: Element) -> list:
-            return [x.tag, self.constant.get(id(x)), int(id(x) in self.content), *map(of, x.elements())]
+            return [x.tag, self.constant.get(id(x)), *map(of, x.elements())]
 
         return json.dumps(of(self.model), separators=(",", ":"))
 
     @classmethod
     def load(cls, matcher: Matcher, text: str) -> Wrapper:
-        constant, content = {}, set()
+        constant = {}
 
         def of(node: list) -> Element:
             x = Element(node[0])
             if node[1] is not None:
                 constant[id(x)] = node[1]
-            if node[2]:
-                content.add(id(x))
-            x.items = [of(below) for below in node[3:]]
+            x.items = [of(below) for below in node[2:]]
             return x
 
         model = of(json.loads(text))
         matcher.describe(model)
-        return cls(matcher, model, constant, content)
+        return cls(matcher, model, constant)
 
 
 def _places(tree: Element) -> set[tuple]:
@@ -270,33 +291,23 @@ def learn_wrapper(trees: list[Element]) -> Wrapper | None:
         for x, y in pairs:
             texts.setdefault(x, Counter())[y.said] += 1
     constant = {x: text for x, found in texts.items() for text, n in found.most_common(1) if n >= max(LEAST_PAGES, CONSTANT_SHARE * found.total())}
-    long: Counter = Counter()
-    for tree, pairs in zip(trees, aligned, strict=True):
-        template = {id(y) for x, y in pairs if constant.get(x) == y.said}
-        furniture = _named_furniture(tree, template, set())
-        long.update(x for x, y in pairs if y.named and id(y) not in template | furniture)
-    return Wrapper(matcher, model, constant, {x for x, n in long.items() if n > (1 - CONSTANT_SHARE) * texts[x].total()})
+    return Wrapper(matcher, model, constant)
 
 
-def _named_furniture(tree: Element, template: set[int], content: set[int]) -> set[int]:
-    """The ids of elements that are named as page furniture, hold no long text and are not in ``content``."""
-    furniture = set()
+def _named_furniture(tree: Element) -> tuple[set[int], set[int]]:
+    """The ids of elements that are named as page furniture, and of those among them that hold a main heading."""
+    furniture, titled = set(), set()
 
-    def held(element: Element) -> int:
-        chars = 0
-        for item in element.items:
-            if isinstance(item, str):
-                chars += len(item.strip())
-            elif not item.chrome and id(item) not in template:
-                inside = held(item)
-                chars += inside if item.tag != "a" else 0
-        if element.named and chars < LONG_TEXT and id(element) not in content:
+    def holds_title(element: Element) -> bool:
+        held = any([holds_title(x) for x in element.elements() if not x.chrome]) or element.tag == "h1"
+        if element.named:
             furniture.add(id(element))
-            return 0
-        return chars
+            if held and not element.comments:
+                titled.add(id(element))
+        return held and not element.comments
 
-    held(tree)
-    return furniture
+    holds_title(tree)
+    return furniture, titled
 
 
 def _roots(tree: Element, template: set[int], furniture: set[int]) -> list[Element]:
@@ -309,10 +320,10 @@ def _roots(tree: Element, template: set[int], furniture: set[int]) -> list[Eleme
         todo = [(tree, 0)]
         while todo:
             element, depth = todo.pop()
+            depth += id(element) in furniture
             if element.tag == tag:
                 found.setdefault(depth, []).append(element)
             elif not element.chrome and id(element) not in template:
-                depth += id(element) in furniture
                 todo += [(x, depth) for x in reversed(element.elements())]
         if found:
             return found[min(found)]
@@ -345,10 +356,16 @@ def _read(roots: list[Element], left_out: set[int]) -> str:
     return "\n".join(line for line in lines if line)
 
 
-def main_text(tree: Element, template: set[int], content: set[int] = frozenset()) -> str:
-    """The text of a page outside template and page furniture; names count only if they leave some text."""
-    furniture = _named_furniture(tree, template, content)
+def main_text(tree: Element, template: set[int]) -> str:
+    """The text of a page outside template and page furniture.
+
+    Names count only if they leave some text. On a page without article or main element, an
+    element that holds the main heading isn't judged by its name.
+    """
+    furniture, titled = _named_furniture(tree)
     roots = _roots(tree, template, furniture)
+    if roots[0] is tree:
+        furniture -= titled
     return _read(roots, template | furniture) or (_read(roots, template) if furniture else "")
 
 
@@ -357,8 +374,7 @@ def wrapped_text(tree: Element, wrapper: Wrapper | None) -> str:
     if not wrapper:
         return main_text(tree, set())
     wrapper.matcher.describe(tree)
-    template, content = wrapper.slots(tree)
-    return main_text(tree, template, content) or main_text(tree, set(), content)
+    return main_text(tree, wrapper.template(tree)) or main_text(tree, set())
 
 
 def _different(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -411,7 +427,8 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     """Main text of ``pages`` (``page_id, url, html``): ``page_id, url, text, n_chars``.
 
     Every row gives one row. A null page is empty and has an empty text. Pages without a
-    host in their address count as one host. Repeated rows are extracted alike.
+    host in their address count as one host. Repeated rows are extracted alike. Pages of any
+    length are read whole, and an empty table gives an empty one.
     """
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

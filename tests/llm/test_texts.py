@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -124,6 +125,39 @@ def test_names_of_layout_and_sections_hide_no_text():
     assert text('<div class="has-sidebar"><p>Short</div>') == "Short"
 
 
+def test_attributes_tags_and_signs_take_no_text_away():
+    def text(body: str) -> str:
+        return pages.main_text(pages.parse(f"<article>{body}</article><footer>End</footer>"), set())
+
+    assert text('<section title="The hidden cost"><p>One</section><div class="card hidden md:block">Two</div>') == "One\nTwo"
+    assert text('<p>Seen<p hidden>No<p style="color:red; display : none">No<div HIDDEN="">No</div>') == "Seen"
+    assert text("<title-bar>One</title-bar><select-menu>Two</select-menu><p>Three") == "One\nTwo\nThree"
+    assert text("<p>if x <y then stop</p><p>a < b, c<d and <3") == "if x <y then stop\na < b, c<d and <3"
+    assert text("<p a='>' b=\">\">In</p><br/>quotes") == "In\nquotes"
+
+
+def test_comments_and_notices_go_whatever_their_length():
+    said = "I read this twice and still disagree. " * 40  # made up for the test
+    page = f'''<div class="cookie-notice"><p>{said}</div><div class="has-sidebar"><article><h1>Title</h1><p>Body
+        <section class="comments"><article class="comment"><p>{said}</article></section></article>
+        <ol class="comment-list"><li><article><p>{said}</article></ol></div>'''
+    assert pages.main_text(pages.parse(page), set()) == "Title\nBody"
+    plain = f'<div class="widget content"><h1>Title</h1><p>Body</div><div id="comments">{said}</div>'
+    assert pages.main_text(pages.parse(plain), set()) == "Title\nBody"
+
+
+def test_long_and_broken_pages_take_seconds(spark):
+    start = time.monotonic()
+    parts = ["<y ", "</y ", "<script ", "<a 'x", '<a b="', "<!", "x <b", "<div><p>a</p>", "<p>a<i>b</i>"]
+    rows = [(i, "http://long.example/", part * (10_000_000 // len(part) // 5)) for i, part in enumerate(parts)]
+    rows.append((99, "http://long.example/", "<div>" * 100_000 + "deep" + "<y " * 3_000_000))
+    table = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4)
+    found = {r.page_id: r.n_chars for r in pages.extract_pages(table).collect()}
+    assert found[0] == len(rows[0][2].strip()) and found[99] > 8_000_000 and found[7] > 100_000
+    assert time.monotonic() - start < 240
+    assert pages.extract_pages(table.limit(0)).count() == 0
+
+
 def test_every_page_of_a_host_loses_its_template(spark):
     story = "<div><p>Story {0} about the town of {0}, its river and its bridges.</div>"
     page = f"<div><p>Reading room, open daily</div>{story}<div><p>Printed in town</div>"
