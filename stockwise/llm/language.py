@@ -9,11 +9,11 @@ a batch is two matrix products.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,9 +22,11 @@ from stockwise.llm.tables import held_out, read_table
 # Bounds on the texts a model is fitted on, and on those among them that serve as landmarks, per language.
 FIT_PER_LANGUAGE = 400
 LANDMARKS_PER_LANGUAGE = 40
+# Longer texts aren't learned from, so that what is collected has a fixed bound per language. All texts are scored whole.
+FIT_BYTES = 50_000
 RIDGE = 0.01
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 # Bytes are compared in 64 classes: letters without case, one for digits, one for white space, one for
 # other ASCII marks, and UTF-8 lead and continuation bytes, the latter by their low bits.
 CODE = np.full(256, 1, np.int64)
@@ -94,14 +96,17 @@ def fit(texts: list[bytes], languages: list[str], landmarks: list[int]) -> Langu
 def fit_languages(
     docs: DataFrame, per_language: int = FIT_PER_LANGUAGE, landmarks: int = LANDMARKS_PER_LANGUAGE
 ) -> LanguageModel | None:
-    """Fit on at most ``per_language`` texts of each language in ``docs`` (``doc_id, text, lang``), chosen by hash of id."""
+    """Fit on at most ``per_language`` texts of each language in ``docs`` (``doc_id, text, lang``), chosen by hash of id.
+
+    Rows without an id, language or letter, and texts above ``FIT_BYTES``, are left out. Of rows that
+    share an id and a language the least text counts.
+    """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    docs = docs.filter((F.octet_length("text") <= FIT_BYTES) & F.col("text").rlike(r"\p{L}"))
     chosen = docs.filter("lang is not null and doc_id is not null").select("doc_id", "lang").distinct()
     chosen = chosen.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= per_language)
     rows = docs.select("doc_id", "text", "lang").join(F.broadcast(chosen), ["doc_id", "lang"])
-    rows = rows.filter(F.col("text").rlike(r"\p{L}")).orderBy("lang", "rank", "text").select(
-        F.col("text").cast("binary").alias("text"), "lang", "rank"
-    ).toPandas()
+    rows = rows.groupBy("lang", "rank").agg(F.min("text").cast("binary").alias("text")).orderBy("lang", "rank").toPandas()
     texts, languages = [bytes(t) for t in rows["text"]], rows["lang"].tolist()
     marks = rows.groupby("lang").head(landmarks).index.tolist()
     return fit(texts, languages, marks)
@@ -130,7 +135,10 @@ def predicted_language(text: str, model: LanguageModel | None) -> Column:
 
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Predicted language of every document: ``doc_id, held_out, lang_pred, score``."""
+    """Predicted language of every document: ``doc_id, held_out, lang_pred, score``.
+
+    Every fourth id by hash is held out of the fit. A text that is null or has no letter is ``und``.
+    """
     docs = read_table(spark, source_dir, "documents")
     out = held_out("doc_id", 4, 2)
     model = fit_languages(docs.filter(~out))

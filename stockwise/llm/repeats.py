@@ -31,11 +31,12 @@ ANCHOR = 48
 SLICE, SORTED = 1 << 19, 1 << 17
 # An anchor with more different surroundings is split by start, and equal starts over so many groups of documents.
 CROWDED, GROUPS = 1024, 64
-# The place of a run of starts in a document: 23 bits that tell texts with one id apart, 32 bits of first
-# start, and 8 bits with the number of further starts. The last value marks a run known to be repeated.
-TEXT_BITS, WIDTH_BITS, SETTLED = 23, 8, 255
-RUNS = "anchor long, context long, doc long, place long"
-SPANS = "doc long, part int, start long, end long"
+# The place of a run of starts in a document: its first start, and in the low bits the number of further
+# starts. The last number marks a run known to be repeated.
+WIDTH_BITS, SETTLED = 8, 255
+# A document is named by its id and, as ids may repeat, the whole hash of its text.
+RUNS = "anchor long, context long, doc long, part long, place long"
+SPANS = "doc long, part long, start long, end long"
 # Spans of starts from split anchors have the anchor and the hash of their string; the earliest of these is no repeat.
 FOUND = f"{SPANS}, anchor long, own long"
 MULTIPLIERS = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
@@ -137,31 +138,32 @@ def find_runs(length: int):
             for docs, keys, at, data, bounds in _pieces(doc, key, batch["text"], length):
                 anchor, context, row, start, count = finder.runs(data, bounds)
                 start += at[row]
-                place = (keys[row].astype(np.int64) << (32 + WIDTH_BITS)) | (start << WIDTH_BITS) | (count - 1)
-                owner = docs[row]
+                place = (start << WIDTH_BITS) | (count - 1)
+                owner, text = docs[row], keys[row]
                 both = _mixed(anchor + context * np.uint64(3))
                 order = np.argsort(both, kind="stable")
                 later = np.concatenate([[False], both[order][1:] == both[order][:-1]])
                 first = order[np.maximum.accumulate(np.where(later, 0, np.arange(len(order))))]
                 repeat, same = np.zeros(len(order), bool), np.zeros(len(order), bool)
                 repeat[order] = later
-                same[order] = (owner[order] == owner[first]) & (place[order] == place[first])
+                same[order] = (owner[order] == owner[first]) & (text[order] == text[first]) & (place[order] == place[first])
                 settled = repeat & ~same
-                yield _batch(anchor[~repeat], context[~repeat], owner[~repeat], place[~repeat])
+                yield _batch(*(x[~repeat] for x in (anchor, context, owner, text, place)))
                 row, start, end = row[settled], start[settled], (start + count - 1 + length)[settled]
                 if len(row):
                     new = np.concatenate([[True], (row[1:] != row[:-1]) | (start[1:] > end[:-1])])
                     head = np.flatnonzero(new)
-                    place = (keys[row[head]].astype(np.int64) << (32 + WIDTH_BITS)) | (start[head] << WIDTH_BITS) | SETTLED
-                    owner = docs[row[head]]
+                    place = (start[head] << WIDTH_BITS) | SETTLED
+                    owner, text = docs[row[head]], keys[row[head]]
                     # Their anchor only spreads them; the context holds where the run ends.
-                    yield _batch(_mixed(owner.view(np.uint64) + place.view(np.uint64)), end[np.append(head[1:], len(row)) - 1], owner, place)
+                    spread = _mixed((owner + text + place).view(np.uint64))
+                    yield _batch(spread, end[np.append(head[1:], len(row)) - 1], owner, text, place)
 
     return find
 
 
-def _batch(anchor: np.ndarray, context: np.ndarray, doc: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (anchor, context, doc, place)], ["anchor", "context", "doc", "place"])
+def _batch(*columns: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in columns], [c.split()[0] for c in RUNS.split(", ")])
 
 
 def _refined(names: np.ndarray, key: np.ndarray) -> np.ndarray:
@@ -250,7 +252,7 @@ def compare_contexts(length: int):
 
     Starts of split anchors come one by one. Later ones with the same string are repeats; the first of each group may be.
     """
-    schema = pa.schema([("doc", pa.int64()), ("part", pa.int32()), ("start", pa.int64()), ("end", pa.int64()), ("anchor", pa.int64()), ("own", pa.int64())])
+    schema = pa.schema([("doc", pa.int64()), ("part", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("anchor", pa.int64()), ("own", pa.int64())])
 
     def spans(held: list[tuple]) -> pa.RecordBatch | None:
         sizes = np.array([len(text) for *_, text in held])
@@ -266,9 +268,8 @@ def compare_contexts(length: int):
         new = np.concatenate([[True], (row[1:] != row[:-1]) | (starts[1:] - starts[:-1] > length)])
         head = np.flatnonzero(new)
         tail = np.append(head[1:], len(starts)) - 1
-        doc, place = (np.array([h[i] for h in held])[row[head]] for i in (1, 2))
-        shift = ((place >> WIDTH_BITS) & 0xFFFFFFFF) - begin[row[head]]
-        part = (place >> (32 + WIDTH_BITS)).astype(np.int32)
+        doc, part, place = (np.array([h[i] for h in held])[row[head]] for i in (1, 2, 3))
+        shift = (place >> WIDTH_BITS) - begin[row[head]]
         none = pa.nulls(len(head), pa.int64())
         return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(part), pa.array(starts[head] + shift), pa.array(starts[tail] + shift + length), none, none], schema=schema)
 
@@ -276,25 +277,25 @@ def compare_contexts(length: int):
         held, size, first = [], 0, None
         for batch in batches:
             single = []
-            for *entry, own, group in zip(*(batch[c].to_pylist() for c in ("anchor", "doc", "place", "context", "own", "group")), strict=True):
+            for *entry, own, group in zip(*(batch[c].to_pylist() for c in ("anchor", "doc", "part", "place", "context", "own", "group")), strict=True):
                 if own is not None:
-                    anchor, doc, place, text = entry
+                    anchor, doc, part, place, text = entry
                     again = first is not None and first[:4] == (anchor, own, group, text)
-                    if again and first[4:] == (doc, place):
+                    if again and first[4:] == (doc, part, place):
                         continue
                     if not again:
-                        first = anchor, own, group, text, doc, place
-                    start = (place >> WIDTH_BITS) & 0xFFFFFFFF
-                    single.append((doc, place >> (32 + WIDTH_BITS), start, start + length, *((None, None) if again else (anchor, own))))
+                        first = anchor, own, group, text, doc, part, place
+                    start = place >> WIDTH_BITS
+                    single.append((doc, part, start, start + length, *((None, None) if again else (anchor, own))))
                     continue
-                if held and held[-1][:3] == entry[:3]:
+                if held and held[-1][:4] == entry[:4]:
                     continue
                 if size > SORTED and held[-1][0] != entry[0]:
                     if (found := spans(held)) is not None:
                         yield found
                     held, size = [], 0
                 held.append(entry)
-                size += len(entry[3])
+                size += len(entry[4])
             if single:
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*single, strict=True), schema, strict=True)], schema=schema)
         if held and (found := spans(held)) is not None:
@@ -304,7 +305,7 @@ def compare_contexts(length: int):
 
 
 def split_crowded(contexts: DataFrame, length: int) -> DataFrame:
-    """Deal ``contexts`` (``anchor, doc, place, context, crowded``) into parts that can be compared by themselves.
+    """Deal ``contexts`` (``anchor, doc, part, place, context, crowded``) into parts that can be compared by themselves.
 
     Adds ``own, group``, null unless the anchor is crowded. There, each start gets a row with its own
     string: equal strings have equal hashes ``own``, and documents are dealt into groups.
@@ -315,10 +316,10 @@ def split_crowded(contexts: DataFrame, length: int) -> DataFrame:
         F.sequence(F.lit(0), width.cast("int")),
         lambda i: F.struct((F.col("place") - width + i * step).alias("place"), F.substring("context", i + 1, F.lit(length)).alias("context")),
     )
-    parts = contexts.select("anchor", "doc", "crowded", F.explode(F.when(F.col("crowded"), each).otherwise(F.array(F.struct("place", "context")))).alias("at"))
+    parts = contexts.select("anchor", "doc", "part", "crowded", F.explode(F.when(F.col("crowded"), each).otherwise(F.array(F.struct("place", "context")))).alias("at"))
     return parts.select(
-        "anchor", "doc", "at.place", "at.context",
-        F.when(F.col("crowded"), F.xxhash64("at.context")).alias("own"), F.when(F.col("crowded"), F.pmod(F.xxhash64("doc"), F.lit(GROUPS))).alias("group"),
+        "anchor", "doc", "part", "at.place", "at.context",
+        F.when(F.col("crowded"), F.xxhash64("at.context")).alias("own"), F.when(F.col("crowded"), F.pmod(F.xxhash64("doc", "part"), F.lit(GROUPS))).alias("group"),
     )
 
 
@@ -331,22 +332,21 @@ def repeated_spans(texts: DataFrame, by_document: DataFrame, length: int = LENGT
     runs = texts.mapInArrow(find_runs(length), RUNS).repartition("anchor")
     shared, alike = Window.partitionBy("anchor"), Window.partitionBy("anchor", "context")
     width = F.col("place").bitwiseAND(SETTLED)
-    here = F.struct("doc", "place")
+    here = F.struct("doc", "part", "place")
     runs = runs.select(
         "*", (F.min(here).over(alike) != here).alias("repeat"), (F.min("context").over(shared) != F.max("context").over(shared)).alias("differ"),
     ).filter(F.col("repeat") | F.col("differ") | (width == SETTLED))
-    start = F.shiftright("place", WIDTH_BITS).bitwiseAND(0xFFFFFFFF)
+    start = F.shiftright("place", WIDTH_BITS)
     end = F.when(width == SETTLED, F.col("context")).otherwise(start + width + length)
-    part = F.shiftright("place", 32 + WIDTH_BITS).cast("int")
     runs = runs.withColumn("repeat", F.col("repeat") | (width == SETTLED))
     crowded = F.count_if(~F.col("repeat")).over(shared) > CROWDED
-    runs = runs.select("anchor", "doc", part.alias("part"), "place", start.alias("start"), end.alias("end"), "repeat", crowded.alias("crowded"))
+    runs = runs.select("anchor", "doc", "part", "place", start.alias("start"), end.alias("end"), "repeat", crowded.alias("crowded"))
     runs = stored(runs, "runs")
     open_runs = by_document.join(runs.filter("not repeat"), ["doc", "part"])
     context = F.substring("text", F.col("start").cast("int") + 1, (F.col("end") - F.col("start")).cast("int"))
-    contexts = split_crowded(open_runs.select("anchor", "doc", "place", context.alias("context"), "crowded"), length)
+    contexts = split_crowded(open_runs.select("anchor", "doc", "part", "place", context.alias("context"), "crowded"), length)
     parts = ["anchor", "own", "group"]
-    found = contexts.repartition(*parts).sortWithinPartitions(*parts, "doc", "place").mapInArrow(compare_contexts(length), FOUND)
+    found = contexts.repartition(*parts).sortWithinPartitions(*parts, "doc", "part", "place").mapInArrow(compare_contexts(length), FOUND)
     # Of the first starts of all groups with one string, the earliest stays. Other rows are only spread.
     here = F.struct("doc", "part", "start")
     alone = F.when(F.col("own").isNull(), F.xxhash64("doc", "start"))
@@ -389,10 +389,9 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, whole_characters: boo
     hash of the text. Null ids come first. Cuts may split a character, unless ``whole_characters``
     is set.
     """
-    part = F.shiftrightunsigned(TEXT_KEY, 64 - TEXT_BITS).cast("int")
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     others = [c for c in docs.columns if c not in ("doc_id", "text")]
-    rows = with_keys(docs).select(F.col(DOC_KEY).alias("doc"), part.alias("part"), text.alias("text"), *([F.struct(*others).alias("others")] if others else []))
+    rows = with_keys(docs).select(F.col(DOC_KEY).alias("doc"), F.col(TEXT_KEY).alias("part"), text.alias("text"), *([F.struct(*others).alias("others")] if others else []))
     # Without further columns, one shuffle of the texts serves both the comparison and the removal.
     by_document = rows.repartition("doc", "part")
     spans = repeated_spans(rows.select("doc", "part", "text"), by_document.select("doc", "part", "text"), length)

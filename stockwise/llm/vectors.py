@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -152,25 +153,11 @@ def _slices(i: np.ndarray, j: np.ndarray, size: int = 1 << 16) -> Iterator[tuple
         yield i[start : start + size], j[start : start + size]
 
 
-def near_duplicate_vectors(vectors: DataFrame, threshold: float) -> DataFrame:
-    """Links of cosine ``threshold`` or more between vectors of the same label.
-
-    ``vectors`` has ``vec_id`` (unique), ``embedding`` and ``label``. Returns one row per
-    vector: ``vec_id, n_links, component_id, kept``. Equal vectors are compared once, and
-    links are counted, not listed. Vectors with a null label, and those that are null,
-    empty, zero, of another length than most, or hold a null or non-finite component, link
-    with nothing.
-    """
-    plain = vectors.select("vec_id", F.col("label").cast("int").alias("label"), F.col("embedding").cast("array<float>").alias("embedding"))
-    finite = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    sound = F.coalesce(F.col("label").isNotNull() & finite & F.exists("embedding", lambda v: v != 0), F.lit(False))
-    usual = plain.filter(sound).groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    distinct = plain.filter(sound & (F.size("embedding") == (usual.n if usual else 0)))
-    distinct = distinct.groupBy("label", "embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-    distinct = stored(distinct, "vectors")
-    sample = distinct.orderBy(F.xxhash64("first_id")).limit(FIT_ROWS).select("embedding").toPandas()
-    if sample.empty:
-        return plain.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+def linked_classes(distinct: DataFrame, width: int, threshold: float) -> DataFrame:
+    """``kind, embedding, n_links, component_id`` of different vectors (``kind, embedding, first_id, copies``) of up to ``width`` components."""
+    filled = F.concat("embedding", F.array_repeat(F.lit(0.0).cast("float"), F.lit(width) - F.size("embedding")))
+    padded = distinct.select(F.col("kind").alias("label"), F.col("first_id").alias("vec_id"), "copies", filled.alias("embedding"))
+    sample = padded.orderBy(F.xxhash64("vec_id")).limit(FIT_ROWS).select("embedding").toPandas()
     quantizer = fit_quantizer(unit(sample["embedding"]), distinct.count())
     reach = math.sqrt(2 - 2 * threshold)
 
@@ -180,8 +167,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float) -> DataFrame:
                 own, near = quantizer.probes(unit(b["embedding"]), reach)
                 yield b.assign(cell=own, probes=[np.flatnonzero(n) for n in near])
 
-    dealt = distinct.select("label", F.col("first_id").alias("vec_id"), "copies", "embedding")
-    dealt = stored(dealt.mapInPandas(own_cell, "label int, vec_id long, copies long, embedding array<float>, cell int, probes array<int>"), "cells")
+    dealt = stored(padded.mapInPandas(own_cell, "label long, vec_id long, copies long, embedding array<float>, cell int, probes array<int>"), "cells")
     blocks = dealt.groupBy("label", "cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     entries = dealt.join(blocks, ["label", "cell"]).withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
     entries = entries.select("label", "cell", "block", F.lit(False).alias("query"), "vec_id", "copies", "embedding")
@@ -194,12 +180,37 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float) -> DataFrame:
     found = stored(found.mapInPandas(_links(quantizer, threshold, reach), "vec_id long, links long, least long"), "vector-links")
     links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     component = connected_components(found.select(F.col("vec_id").alias("a"), F.col("least").alias("b")))
-    classes = (
+    return (
         distinct.join(links, F.col("first_id") == F.col("vec_id"), "left")
         .join(component, F.col("first_id") == F.col("node"), "left")
-        .select("label", "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first_id").alias("component_id"))
+        .select("kind", "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first_id").alias("component_id"))
     )
-    rows = plain.join(classes, ["label", "embedding"], "left")
+
+
+def near_duplicate_vectors(vectors: DataFrame, threshold: float) -> DataFrame:
+    """Links of cosine ``threshold`` or more between vectors of the same label and length.
+
+    ``vectors`` has ``vec_id``, ``embedding`` and ``label``. Returns one row per vector:
+    ``vec_id, n_links, component_id, kept``. Equal vectors are compared once, and links are
+    counted, not listed. Rows that share an id count as vectors of their own. Vectors with a null
+    label, and those that are null, empty, zero, or hold a null or non-finite component, link
+    with nothing.
+    """
+    plain = vectors.select("vec_id", F.col("label").cast("int").alias("label"), F.col("embedding").cast("array<float>").alias("embedding"))
+    finite = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
+    sound = F.coalesce(F.col("label").isNotNull() & finite & F.exists("embedding", lambda v: v != 0), F.lit(False))
+    # Label and length in one number: only vectors that share both are compared.
+    kind = F.when(sound, F.shiftleft(F.col("label").cast("long"), 32) + F.size("embedding"))
+    plain = plain.withColumn("kind", kind).drop("label")
+    distinct = plain.filter("kind is not null").groupBy("kind", "embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+    # Lengths up to the same power of two share a quantiser, so there are few, whatever lengths occur.
+    width = F.pow(F.lit(2.0), F.ceil(F.log2(F.size("embedding").cast("double")))).cast("int")
+    distinct = stored(distinct.withColumn("width", width), "vectors")
+    widths = [r.width for r in distinct.select("width").distinct().collect()]
+    if not widths:
+        return plain.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    classes = reduce(DataFrame.unionByName, [linked_classes(distinct.filter(F.col("width") == w), w, threshold) for w in widths])
+    rows = plain.join(classes, ["kind", "embedding"], "left")
     own = F.coalesce("component_id", "vec_id")
     return rows.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), own.alias("component_id"), (own == F.col("vec_id")).alias("kept"))
 

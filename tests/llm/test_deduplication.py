@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from stockwise.llm import repeats, simhash, vectors
@@ -53,6 +54,20 @@ def test_repeated_passages_match_brute_force(spark):
     assert found == removed_bytes(rows, repeats.LENGTH)
 
 
+def test_texts_that_share_an_id_and_most_of_a_hash_stay_apart(spark):
+    rng = random.Random(6)
+    passage, own, other = ("".join(rng.choices("abcdefgh", k=150)) for _ in range(3))
+    ends: dict = {}
+    for i in range(20_000):
+        text = f"{passage}{own}{i}"
+        ends[xxhash.xxh64_intdigest(text, 42) >> 41] = text
+    alone = (f"{other}{other[::-1]}{i}" for i in range(10**6))
+    alone = next(t for t in alone if xxhash.xxh64_intdigest(t, 42) >> 41 in ends)
+    texts = [passage, ends[xxhash.xxh64_intdigest(alone, 42) >> 41], alone]
+    done = repeats.without_repeats(spark.createDataFrame([(i, t, "", "") for i, t in zip((1, 5, 5), texts, strict=True)], DOCS))
+    assert {bytes(r.kept_bytes).decode() for r in done.collect()} == {passage, texts[1][150:], alone}
+
+
 def test_passage_with_very_many_surroundings_is_compared_in_parts(spark):
     rng = random.Random(8)
     passage = "".join(rng.choices("abcdefgh", k=130))
@@ -61,8 +76,8 @@ def test_passage_with_very_many_surroundings_is_compared_in_parts(spark):
     done = repeats.without_repeats(spark.createDataFrame([*rows, *rows[:3]], DOCS)).collect()
     found = {r.doc_id: (r.n_bytes, hashlib.sha256(r.kept_bytes).hexdigest(), r.n_spans) for r in done}
     assert found == removed_bytes(rows, repeats.LENGTH)
-    around = [(1, i, 52 << repeats.WIDTH_BITS | 52, (passage[:100] + t[:52]).encode(), True) for i, t in enumerate(texts)]
-    parts = repeats.split_crowded(spark.createDataFrame(around, "anchor long, doc long, place long, context binary, crowded boolean"), repeats.LENGTH)
+    around = [(1, i, 7, 52 << repeats.WIDTH_BITS | 52, (passage[:100] + t[:52]).encode(), True) for i, t in enumerate(texts)]
+    parts = repeats.split_crowded(spark.createDataFrame(around, "anchor long, doc long, part long, place long, context binary, crowded boolean"), repeats.LENGTH)
     assert parts.count() == 53 * len(texts)
     assert parts.groupBy("anchor", "own", "group").count().agg(F.max("count")).first()[0] < len(texts) / 16
 
@@ -106,6 +121,21 @@ def test_one_document_of_each_group_stays(spark):
     assert simhash.one_per_group(docs.limit(0)).count() == 0
 
 
+def test_vectors_of_every_length_are_compared_with_their_like(spark):
+    rng = np.random.default_rng(4)
+    rows = []
+    for size, copies in ((8, 3), (3, 2), (7, 4), (1, 2), (300, 2)):
+        x = rng.normal(size=size).astype(np.float32)
+        rows += [(len(rows) + i, (x * (i + 1)).tolist(), 0) for i in range(copies)]
+        rows.append((len(rows), [*x.tolist(), 0.0], 0))
+    found = vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"), 0.98)
+    expected = {}
+    for i, x, _ in rows:
+        like = [j for j, y, _ in rows if len(x) == len(y) and np.dot(x, y) >= 0.98 * np.linalg.norm(x) * np.linalg.norm(y)]
+        expected[i] = len(like) - 1, min(like)
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found.collect()} == expected
+
+
 def test_vector_links_match_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(40, 16))

@@ -57,7 +57,7 @@ def test_language_is_learned_from_half_and_right_on_the_rest(spark):
     rng = random.Random(6)
     kinds = {"aa": ["tho", "ning", "the"], "bb": ["über", "sch", "keit"], "cc": ["ción", "que", "los"]}  # made up for the test
     rows = [(i, " ".join(rng.choices(kinds[k], k=15)), k) for i, k in enumerate(sorted(kinds) * 40)]
-    docs = spark.createDataFrame([*rows, (900, None, None), (901, "12 - 7", None), (902, "", "aa")], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame([*rows, (900, None, None), (901, "12 - 7", None), (902, "", "aa"), (903, "² ½ ① Ⅷ", "aa")], "doc_id long, text string, lang string")
     model = language.fit_languages(docs.filter("doc_id % 2 = 0"))
     found = docs.select("doc_id", "lang", language.predicted_language("text", model).alias("p")).collect()
     assert all(r.p.lang_pred == (r.lang if r.doc_id < 900 else "und") for r in found)
