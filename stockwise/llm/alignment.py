@@ -32,7 +32,7 @@ from stockwise.llm.tables import read_table, stored
 # Texts are encoded in batches of this many bytes, and links are numbered within blocks of this many.
 BATCH_BYTES = 1 << 19
 BLOCK_BYTES = 2 << 20
-KNOWN_LETTERS = 4 << 20
+KNOWN_LETTERS = 1 << 20
 WORD = re.compile(" *[^ ]+| +")
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
