@@ -1,14 +1,16 @@
-"""What has been billed for each sales order, against what the order is worth."""
+"""What has been billed: against what each sales order is worth, and per profit centre."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockwise.functions.dates import epoch_to_date
 from stockwise.functions.quantities import to_quantity, wide
 from stockwise.functions.text import is_blank
 from stockwise.operators.aggregations import first_per_key, sum_or_zero
 from stockwise.plans.demand import not_rejected
+from stockwise.plans.products import DESCRIPTION_LANGUAGE
 
 
 def cancelled_documents(headers: DataFrame) -> DataFrame:
@@ -52,3 +54,22 @@ def order_billing_status(orders: DataFrame, order_items: DataFrame, billing_head
         wide(ordered - billed, 3).alias("OpenAmount"),
         sum_or_zero(F.col("documents")).alias("BillingDocuments"),
     )
+
+
+def profit_center_billing(billing_items: DataFrame, billing_headers: DataFrame, centers: DataFrame, texts: DataFrame,
+                          language: str = DESCRIPTION_LANGUAGE) -> DataFrame:
+    """Billed amount and items per profit centre, month and currency, without cancelled documents.
+
+    ``billing_items`` has a ``ProfitCenter``. Re-fetched items count once, as first fetched.
+    Amounts are summed before the centres' names and companies are joined; unknown centres keep their rows.
+    """
+    first = first_per_key(billing_items, ["BillingDocument", "BillingDocumentItem"], ["page_no", "page_row"],
+                          columns=["ProfitCenter", "BillingDocumentDate", "TransactionCurrency", "NetAmount"])
+    counted = first.join(cancelled_documents(billing_headers), "BillingDocument", "left_anti")
+    month = F.trunc(epoch_to_date("BillingDocumentDate"), "month").alias("BillingMonth")
+    billed = counted.groupBy("ProfitCenter", month, "TransactionCurrency").agg(
+        wide(sum_or_zero(to_quantity("NetAmount")), 3).alias("BilledAmount"), F.count(F.lit(1)).alias("BilledItems"))
+    names = texts.filter(F.col("Language") == language).groupBy("ProfitCenter").agg(F.min("ProfitCenterName").alias("ProfitCenterName"))
+    owners = first_per_key(centers, ["ProfitCenter"], ["CompanyCode", "Segment"], columns=["CompanyCode", "Segment"])
+    return billed.join(names, "ProfitCenter", "left").join(owners, "ProfitCenter", "left").select(
+        "ProfitCenter", "BillingMonth", "TransactionCurrency", "ProfitCenterName", "CompanyCode", "Segment", "BilledAmount", "BilledItems")

@@ -22,7 +22,7 @@ from stockwise.operators import ordering
 from stockwise.operators.filters import blank_rows, org_range_filter as org_range
 from stockwise.operators.ordering import with_position
 from stockwise.plans import availability as avail
-from stockwise.plans import billing, demand, inventory, products as prod, promises, supply
+from stockwise.plans import billing, demand, inventory, products as prod, promises, supply, transfers
 from stockwise.schemas import BILLING_ITEM_COLUMNS, HIERARCHY_COLUMNS, PRODUCT_COLUMNS, STOCK_COLUMNS
 from stockwise.session import checkpoint_root, resolve_as_of, run_concurrently, table_root
 from stockwise.sinks.tables import replace_table
@@ -284,6 +284,11 @@ def negative_atp_locations(spark: SparkSession, source_dir: str) -> DataFrame:
     return avail.negative_atp_locations(inventory_balances(spark, source_dir), sales_demand(spark, source_dir))
 
 
+def stock_transfer_proposals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transfers that cover overpromised locations with free stock of the same material elsewhere."""
+    return transfers.stock_transfer_proposals(inventory_balances(spark, source_dir), sales_demand(spark, source_dir))
+
+
 def demand_without_stock(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Demand and supply keys that the mart drops for lack of a stock row."""
     day = resolve_as_of(spark, as_of)
