@@ -22,7 +22,7 @@ from stockwise.operators import ordering
 from stockwise.operators.filters import blank_rows, org_range_filter as org_range
 from stockwise.operators.ordering import with_position
 from stockwise.plans import availability as avail
-from stockwise.plans import billing, demand, inventory, products as prod, promises, supply, transfers
+from stockwise.plans import billing, demand, forecast, inventory, products as prod, promises, supply, transfers
 from stockwise.schemas import BILLING_ITEM_COLUMNS, HIERARCHY_COLUMNS, PRODUCT_COLUMNS, STOCK_COLUMNS
 from stockwise.session import checkpoint_root, resolve_as_of, run_concurrently, table_root
 from stockwise.sinks.tables import replace_table
@@ -109,6 +109,13 @@ def future_demand(spark: SparkSession, source_dir: str, as_of: dt.date | str | N
                                 _read(spark, source_dir, "sales_orders"), resolve_as_of(spark, as_of))
 
 
+def demand_forecast(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Expected demand per material, plant and unit in the month of ``as_of`` and the two after it."""
+    return forecast.demand_forecast(_read(spark, source_dir, "sales_order_items"),
+                                    _read(spark, source_dir, "sales_schedule_lines"),
+                                    resolve_as_of(spark, as_of).replace(day=1))
+
+
 def org_range_filter(spark: SparkSession, source_dir: str, low: str = "7500", high: str = "7600") -> DataFrame:
     """Sales headers whose organisation lies in ``[low, high)`` as text."""
     return org_range(_read(spark, source_dir, "sales_orders"), low, high)

@@ -19,6 +19,7 @@ from stockwise.plans.availability import GROUP_KEY, LOCATION_KEY
 LINE_KEY = ["SalesOrder", "SalesOrderItem", "ScheduleLine"]
 # Order lines that wait for the same stock.
 QUEUE = LOCATION_KEY + ["Unit"]
+QUEUE_DAY = [*QUEUE, "RequestedDeliveryDate"]
 
 
 def _not_before(day: str, as_of: dt.date) -> Column:
@@ -66,63 +67,74 @@ def availability_timeline(inventory: DataFrame, demand_lines: DataFrame, supply_
     )
 
 
-def _with_need(open_lines: DataFrame) -> DataFrame:
-    """Order lines with ``need``: their open quantity and that of all lines before them in their queue.
+def _requested_days(open_lines: DataFrame) -> DataFrame:
+    """Per queue and requested day, the open quantity of all ``earlier`` days and that ``upto`` its end."""
+    by_day = Window.partitionBy(*QUEUE).orderBy(F.col("RequestedDeliveryDate").asc_nulls_last())
+    totals = open_lines.groupBy(*QUEUE_DAY).agg(F.sum("OpenQty").alias("total"))
+    days = totals.withColumn("upto", wide(F.sum("total").over(_so_far(by_day)), 3))
+    return days.select(*QUEUE_DAY, wide(F.col("upto") - F.col("total"), 3).alias("earlier"), "upto")
 
-    Days are summed first and then the lines of each day, so that a long queue is worked
-    on by many tasks.
-    """
-    day = [*QUEUE, "RequestedDeliveryDate"]
-    earlier = Window.partitionBy(*QUEUE).orderBy(F.col("RequestedDeliveryDate").asc_nulls_last())
-    totals = open_lines.groupBy(*day).agg(F.sum("OpenQty").alias("total"))
-    before = totals.select(
-        *[F.col(c).alias(f"_{c}") for c in day],
-        zero_if_null(F.sum("total").over(earlier.rowsBetween(Window.unboundedPreceding, -1))).alias("earlier"),
-    )
-    within = Window.partitionBy(*day).orderBy(*LINE_KEY)
-    lines = open_lines.withColumn("within", F.sum("OpenQty").over(_so_far(within)))
-    joined = lines.join(before, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in day], "inner")
-    return joined.withColumn("need", wide(F.col("earlier") + F.col("within"), 3))
-
-
-def _supply_steps(inventory: DataFrame, supply_lines: DataFrame, as_of: dt.date) -> DataFrame:
-    """Days on which a queue's supply arrives, with the range of needs that each is the first to serve.
 
-    The last day of a queue also takes all needs that its supply never serves, so every
-    need above zero falls on one day.
-    """
+def _supply_levels(inventory: DataFrame, supply_lines: DataFrame, as_of: dt.date) -> DataFrame:
+    """Days on which a queue's supply rises above all it ``reached`` before, with its total ``supply``."""
     arrivals = inventory.select(
         *LOCATION_KEY, F.col("MaterialBaseUnit").alias("Unit"), F.lit(as_of).alias("day"),
         wide("ValuateFreeStock", 3).alias("quantity"),
     ).unionByName(supply_lines.filter("DeliveryDay IS NOT NULL").select(
         *QUEUE, _not_before("DeliveryDay", as_of).alias("day"), wide("EffectiveQty", 3).alias("quantity")))
-    daily = arrivals.groupBy(*QUEUE, "day").agg(wide(sum_or_zero(F.col("quantity")), 3).alias("quantity"))
+    daily = arrivals.dropna(subset=QUEUE).groupBy(*QUEUE, "day").agg(
+        wide(sum_or_zero(F.col("quantity")), 3).alias("quantity"))
     queue = Window.partitionBy(*QUEUE)
     by_day = queue.orderBy("day")
     return (
-        daily.withColumn("balance", F.sum("quantity").over(_so_far(by_day)))
-        .withColumn("supply", F.sum("quantity").over(queue))
-        .withColumn("reached", F.max("balance").over(_so_far(by_day)))
-        .withColumn("reached_before", zero_if_null(F.lag("reached").over(by_day)))
-        .withColumn("last", F.lead("day").over(by_day).isNull())
-        .select(*[F.col(c).alias(f"s_{c}") for c in QUEUE], "day", "supply", "reached", "reached_before", "last")
+        daily.withColumn("reached", wide(F.sum("quantity").over(_so_far(by_day)), 3))
+        .withColumn("supply", wide(F.sum("quantity").over(queue), 3))
+        .withColumn("before", F.max("reached").over(by_day.rowsBetween(Window.unboundedPreceding, -1)))
+        .filter(F.col("reached") > F.greatest(F.lit(0), "before"))
+        .select(*QUEUE, "day", "reached", "supply")
     )
 
 
+def _nearest_above(value: str, *keys: str) -> Column:
+    """``value`` of the row with the smallest ``level`` at or above this row's, of those that have one."""
+    return F.last(value, ignorenulls=True).over(Window.partitionBy(*keys).orderBy(F.col("level").desc()))
+
+
 def order_promise_dates(open_lines: DataFrame, inventory: DataFrame, supply_lines: DataFrame,
                         as_of: dt.date) -> DataFrame:
     """The first day on which each open order line can be served, earlier requests first.
 
     ``open_lines`` are demand lines with an open quantity above zero. They are read twice,
     so pass stored ones. Lines without any supply have no date and are covered by nothing.
+
+    A line needs its own quantity and that of all lines before it, and is served on the first
+    day whose supply reaches that level. Needs and supply are put in one order by level, first
+    for whole requested days and then for the lines of each day. So no line meets more than one
+    supply day, and many tasks share a long queue.
     """
-    lines = _with_need(open_lines)
-    steps = _supply_steps(inventory, supply_lines, as_of)
-    served = [F.col(c) == F.col(f"s_{c}") for c in QUEUE]
-    served += [F.col("need") > F.col("reached_before"), F.col("last") | (F.col("need") <= F.col("reached"))]
-    left_over = zero_if_null(F.col("supply") - (F.col("need") - F.col("OpenQty")))
-    return lines.join(steps, served, "left").select(
-        *LINE_KEY, *QUEUE, "RequestedDeliveryDate", "OpenQty",
-        F.when(F.col("need") <= F.col("reached"), F.col("day")).alias("PromiseDate"),
+    requested = _requested_days(open_lines)
+    levels = _supply_levels(inventory, supply_lines, as_of)
+    merged = requested.select(
+        *QUEUE, F.struct("RequestedDeliveryDate", "earlier").alias("request"), F.col("upto").alias("level"),
+    ).unionByName(levels.select(*QUEUE, "day", "supply", F.col("reached").alias("level")), allowMissingColumns=True)
+    merged = merged.select(
+        *QUEUE, "level", "day", F.col("request").isNotNull().alias("is_request"),
+        _nearest_above("request", *QUEUE).alias("request"), _nearest_above("day", *QUEUE).alias("day_after"),
+        F.max("supply").over(Window.partitionBy(*QUEUE)).alias("supply"),
+    ).select("*", "request.*")
+    days = merged.filter("is_request").select(
+        *[F.col(c).alias(f"_{c}") for c in QUEUE_DAY], "earlier", "day_after", "supply")
+    arrivals = merged.filter("NOT is_request AND request IS NOT NULL").select(*QUEUE_DAY, "level", "day")
+
+    within = Window.partitionBy(*QUEUE_DAY).orderBy(*LINE_KEY)
+    lines = open_lines.withColumn("within", F.sum("OpenQty").over(_so_far(within))).join(
+        days, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in QUEUE_DAY], "inner")
+    lines = lines.select(*LINE_KEY, *QUEUE_DAY, "OpenQty", "supply", "day_after",
+                         wide(F.col("earlier") + F.col("within"), 3).alias("level"))
+    served = lines.unionByName(arrivals, allowMissingColumns=True).withColumn(
+        "PromiseDate", F.coalesce(_nearest_above("day", *QUEUE_DAY), "day_after"))
+    left_over = zero_if_null(F.col("supply") - (F.col("level") - F.col("OpenQty")))
+    return served.filter("OpenQty IS NOT NULL").select(
+        *LINE_KEY, *QUEUE_DAY, "OpenQty", "PromiseDate",
         wide(F.greatest(F.lit(0), F.least(F.col("OpenQty"), left_over)), 3).alias("CoveredQty"),
     )

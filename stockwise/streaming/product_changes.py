@@ -17,9 +17,6 @@ replaces it, in whichever batch it arrives.
 
 from __future__ import annotations
 
-import re
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,11 +25,11 @@ from stockwise.operators.aggregations import last_per_key
 from stockwise.schemas import PRODUCT_CHANGES, PRODUCT_COLUMNS
 from stockwise.session import checkpoint_root, source_tag
 from stockwise.sources.landed import landed_path, read_landed
+from stockwise.streaming.batches import committed_snapshots, is_file, landing_identity, new_snapshot, stream_path
 
 ORDER_COLUMNS = ("_instant", "_is_change", "_landed_at", "_page_no", "_page_row")
 # Layout and merge-rule version of the stored stream state; a new version starts from a fresh state.
 STATE_VERSION = "state-2"
-_VERSION = re.compile(r"v=(\d+)\.([0-9a-f]+)")
 
 
 def _versioned(df: DataFrame, is_change: bool) -> DataFrame:
@@ -48,9 +45,20 @@ def _versioned(df: DataFrame, is_change: bool) -> DataFrame:
 
 
 def merge_latest(current: DataFrame, changes: DataFrame) -> DataFrame:
-    """Latest version per product of a snapshot (with ordering fields) and a batch of change rows."""
-    both = current.unionByName(_versioned(changes, True))
-    return last_per_key(both, ["Product"], _version_order(), columns=[*PRODUCT_COLUMNS, *ORDER_COLUMNS])
+    """Latest version per product of a snapshot (with ordering fields) and a batch of change rows.
+
+    ``current`` has one row per product. The batch is reduced before it meets the snapshot,
+    so a batch small enough to broadcast leaves the snapshot's rows where they are.
+    """
+    columns = [*PRODUCT_COLUMNS, *ORDER_COLUMNS]
+    version = F.struct(*ORDER_COLUMNS, *PRODUCT_COLUMNS)
+    newest = last_per_key(_versioned(changes, True), ["Product"], _version_order(), columns=columns)
+    updates = newest.select("Product", version.alias("_update"))
+    kept = current.withColumn("_version", version).select("Product", "_version").join(updates, "Product", "left")
+    known = current.select("Product").join(newest.select("Product"), "Product", "left_semi")
+    added = newest.join(known, "Product", "left_anti")
+    return kept.select(F.greatest("_version", "_update").alias("_latest")).select(
+        *[F.col(f"_latest.{c}").alias(c) for c in columns]).unionByName(added.select(*columns))
 
 
 def _version_order() -> list[Column]:
@@ -74,25 +82,6 @@ def version_history(products: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
-
-
-def committed_snapshots(spark: SparkSession, snapshots: str) -> dict[int, str]:
-    """Batch id -> folder of every committed snapshot."""
-    root, fs, jvm = _fs(spark, snapshots)
-    if not fs.exists(root):
-        return {}
-    out = {}
-    for status in fs.listStatus(root):
-        m = _VERSION.fullmatch(status.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out[int(m.group(1))] = status.getPath().toString()
-    return out
-
-
 class SnapshotWriter:
     """``foreachBatch`` function that turns each change batch into the next snapshot."""
 
@@ -101,7 +90,8 @@ class SnapshotWriter:
         self.base_dir = base_dir
 
     def starting_snapshot(self, spark: SparkSession) -> DataFrame:
-        return _versioned(read_landed(spark, self.base_dir, "products"), False)
+        landed = _versioned(read_landed(spark, self.base_dir, "products"), False)
+        return last_per_key(landed, ["Product"], _version_order(), columns=[*PRODUCT_COLUMNS, *ORDER_COLUMNS])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -111,7 +101,7 @@ class SnapshotWriter:
         earlier = [b for b in done if b < batch_id]
         current = spark.read.parquet(done[max(earlier)]) if earlier else self.starting_snapshot(spark)
         merged = merge_latest(current, batch)
-        merged.write.mode("errorifexists").parquet(f"{self.snapshots}/v={batch_id:010d}.{uuid.uuid4().hex}")
+        merged.write.mode("errorifexists").parquet(new_snapshot(self.snapshots, batch_id))
 
 
 def latest_snapshot(spark: SparkSession, snapshots: str) -> DataFrame | None:
@@ -126,13 +116,6 @@ def snapshots_of(checkpoint: str) -> str:
     return f"{checkpoint.rstrip('/')}/snapshots"
 
 
-def _identity(spark: SparkSession, path: str) -> str:
-    """Names, sizes and times of the files of an extract, which change when it is landed again."""
-    root, fs, _ = _fs(spark, path)
-    files = sorted(fs.listStatus(root), key=lambda s: s.getPath().getName()) if fs.exists(root) else []
-    return ";".join(f"{s.getPath().getName()}:{s.getLen()}:{s.getModificationTime()}" for s in files)
-
-
 def stream_checkpoint(spark: SparkSession, source_dir: str, changes_path: str | None = None) -> str:
     """Checkpoint of the stream for one input folder, under the checkpoint root.
 
@@ -141,21 +124,12 @@ def stream_checkpoint(spark: SparkSession, source_dir: str, changes_path: str |
     to a folder of changes continue the stream; those already there must not be rewritten.
     """
     changes = changes_path or landed_path(source_dir, "product_changes")
-    landed = [source_dir, _identity(spark, landed_path(source_dir, "products")), changes]
-    path, fs, _ = _fs(spark, changes)
-    if fs.exists(path) and fs.getFileStatus(path).isFile():
-        landed.append(_identity(spark, changes))
+    landed = [source_dir, landing_identity(spark, landed_path(source_dir, "products")), changes]
+    if is_file(spark, changes):
+        landed.append(landing_identity(spark, changes))
     return f"{checkpoint_root(spark)}/stockwise/product_change_stream/{STATE_VERSION}/{source_tag('|'.join(landed))}"
 
 
-def _stream_path(spark: SparkSession, path: str) -> str:
-    p, fs, _ = _fs(spark, path)
-    if fs.exists(p) and fs.getFileStatus(p).isFile():
-        # A file stream needs a folder or a pattern; a one-letter character class matches just this file.
-        return path[:-1] + "[" + path[-1] + "]"
-    return path
-
-
 def run_product_change_stream(spark: SparkSession, source_dir: str, changes_path: str | None = None,
                               files_per_batch: int | None = None, checkpoint: str | None = None) -> DataFrame:
     """Apply every change page landed so far, then return the latest snapshot.
@@ -165,7 +139,7 @@ def run_product_change_stream(spark: SparkSession, source_dir: str, changes_path
     """
     checkpoint = checkpoint or stream_checkpoint(spark, source_dir, changes_path)
     snapshots = snapshots_of(checkpoint)
-    path = _stream_path(spark, changes_path or landed_path(source_dir, "product_changes"))
+    path = stream_path(spark, changes_path or landed_path(source_dir, "product_changes"))
     # Page files may land in sub-folders of the landing folder.
     reader = spark.readStream.schema(PRODUCT_CHANGES).option("recursiveFileLookup", "true")
     if files_per_batch:
@@ -191,7 +165,7 @@ def start_product_change_stream(spark: SparkSession, source_dir: str, every: str
     """
     checkpoint = checkpoint or stream_checkpoint(spark, source_dir, changes_path)
     snapshots = snapshots_of(checkpoint)
-    path = _stream_path(spark, changes_path or landed_path(source_dir, "product_changes"))
+    path = stream_path(spark, changes_path or landed_path(source_dir, "product_changes"))
     # Page files may land in sub-folders of the landing folder.
     reader = spark.readStream.schema(PRODUCT_CHANGES).option("recursiveFileLookup", "true")
     if files_per_batch:
