@@ -22,6 +22,12 @@ def test_roots_come_from_the_session(spark):
     assert root == (spark.conf.get("spark.checkpoint.dir", None) or root)
 
 
+def test_a_cluster_may_share_its_tables_under_a_plain_path(spark, monkeypatch):
+    # A made-up cluster: only its name matters here.
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://cluster:7077")
+    assert session.table_root(spark) == spark.conf.get(session.TABLE_DIR_CONF).rstrip("/")
+
+
 def test_source_tag_is_stable_and_distinct():
     assert session.source_tag("/data/a/") == session.source_tag("/data/a")
     assert session.source_tag("/data/a") != session.source_tag("/data/b")
