@@ -175,9 +175,10 @@ class Aligner:
         return Aligned(counts, digests, a[cut_a] << 32 | b[cut_b])
 
 
-# Columns of a block: its documents, the place of each of their links in ``pairs``, and how often each pair occurs.
-BLOCK = {"block": pa.int64()} | dict.fromkeys(["doc_ids", "n_a", "n_b", "n_groups"], pa.list_(pa.int64()))
-BLOCK |= {"digests": pa.list_(pa.string()), "links": pa.binary()} | dict.fromkeys(["pairs", "times"], pa.list_(pa.int64()))
+# One row per document. ``links`` holds the place of each link among the different pairs of its block; the
+# first document of a block also has those ``pairs`` and how often each occurs.
+COLUMNS = {"block": pa.int64()} | dict.fromkeys(["doc_id", "n_a", "n_b", "n_groups"], pa.int64())
+COLUMNS |= {"digest": pa.string(), "links": pa.binary()} | dict.fromkeys(["pairs", "times"], pa.list_(pa.int64()))
 RESULT = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
 
 
@@ -194,17 +195,19 @@ class Block:
         self.parts.append(aligner.align(texts))
         self.size += size
 
-    def row(self, number: int) -> pa.RecordBatch:
+    def rows(self, number: int) -> pa.RecordBatch:
         pairs, links, times = np.unique(np.concatenate([p.pairs for p in self.parts]), return_inverse=True, return_counts=True)
         counts = np.concatenate([p.counts for p in self.parts])
         digests = [d for p in self.parts for d in p.digests]
-        values = [number, self.doc_ids, *counts.T, digests, links.astype(np.int32).tobytes(), pairs, times]
-        columns = [pa.array([v], t) for v, t in zip(values, BLOCK.values(), strict=True)]
-        return pa.RecordBatch.from_arrays(columns, list(BLOCK))
+        links = [part.tobytes() for part in np.split(links.astype(np.int32), np.cumsum(counts[:-1, 2]))]
+        others = [None] * (len(counts) - 1)
+        values = [[number] * len(counts), self.doc_ids, *counts.T, digests, links, [pairs, *others], [times, *others]]
+        columns = [pa.array(v, t) for v, t in zip(values, COLUMNS.values(), strict=True)]
+        return pa.RecordBatch.from_arrays(columns, list(COLUMNS))
 
 
-def aligned_blocks(docs: DataFrame, byte_file: bytes, piece_file: bytes) -> DataFrame:
-    """Align all texts; one row per block of documents, with the columns of ``BLOCK``."""
+def aligned_documents(docs: DataFrame, byte_file: bytes, piece_file: bytes) -> DataFrame:
+    """Align all texts; one row per document, with the columns of ``COLUMNS``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, block = Aligner(byte_file, piece_file), Block()
@@ -219,14 +222,14 @@ def aligned_blocks(docs: DataFrame, byte_file: bytes, piece_file: bytes) -> Data
                     block.add(ids, texts, size, aligner)
                     ids, texts, size = [], [], 0
                 if block.size >= BLOCK_BYTES:
-                    yield block.row(number)
+                    yield block.rows(number)
                     block, number = Block(), number + 1
             if ids:
                 block.add(ids, texts, size, aligner)
         if block.parts:
-            yield block.row(number)
+            yield block.rows(number)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, from_arrow_schema(pa.schema(BLOCK)))
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, from_arrow_schema(pa.schema(COLUMNS)))
 
 
 def alignment(docs: DataFrame, byte_file: bytes, piece_file: bytes) -> DataFrame:
@@ -238,31 +241,29 @@ def alignment(docs: DataFrame, byte_file: bytes, piece_file: bytes) -> DataFrame
     the groups' ids. Texts that are null, empty or not spelled exactly by the tokens have zeros and
     an empty digest. Rows that share an id stay apart.
     """
-    blocks = stored(aligned_blocks(docs, byte_file, piece_file), "aligned")
-    pairs = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "times")).alias("place", "p")).select("block", "place", "p.*")
+    aligned = stored(aligned_documents(docs, byte_file, piece_file), "aligned")
+    pairs = aligned.filter("pairs is not null").select("block", F.posexplode(F.arrays_zip("pairs", "times")).alias("place", "p"))
+    pairs = pairs.select("block", "place", "p.*")
     counts = pairs.groupBy("pairs").agg(F.sum("times").alias("total"))
     counts = stored(counts.withColumn("b", F.col("pairs").bitwiseAND((1 << 32) - 1)), "links")
     most = counts.groupBy("b").agg(F.max("total").alias("most"))
     counts = counts.join(most, "b").select("pairs", "total", (F.col("total") == F.col("most")).cast("long").alias("best"))
-    known = pairs.join(counts, "pairs").groupBy("block").agg(F.sort_array(F.collect_list(F.struct("place", "total", "best"))).alias("known"))
-    rows = blocks.drop("pairs", "times").join(known, "block", "left")
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(len(batch)):
-                block = dict(zip(batch.schema.names, [c[i] for c in batch.columns], strict=True))
-                groups = block["n_groups"].values.to_numpy()
-                links = np.frombuffer(block["links"].as_py(), np.int32)
-                ends = np.concatenate([[0], np.cumsum(groups)])
-                sums = []
-                for name in ("best", "total"):
-                    values = block["known"].values.field(name).to_numpy()[links] if len(links) else np.zeros(0, np.int64)
-                    sums.append(np.diff(np.concatenate([[0], np.cumsum(values)])[ends]))
-                columns = [block[c].values for c in ("doc_ids", "n_a", "n_b", "n_groups")]
-                columns += [pa.array(c, pa.int64()) for c in (groups, *sums)] + [block["digests"].values]
-                yield pa.RecordBatch.from_arrays(columns, RESULT)
-
-    return rows.mapInArrow(add_up, ", ".join(f"{c} {'string' if c == RESULT[-1] else 'long'}" for c in RESULT))
+    known = pairs.join(counts, "pairs").select(F.col("block").alias("of"), "place", "total", "best")
+
+    def add_up(rows: pa.Table, known: pa.Table) -> pa.Table:
+        """The results of one block's documents, given the counts of its pairs."""
+        links = np.frombuffer(b"".join(rows["links"].to_pylist()), np.int32)
+        ends = np.concatenate([[0], np.cumsum(rows["n_groups"].to_numpy())])
+        sums = []
+        for name in ("best", "total"):
+            values = np.zeros(len(known), np.int64)
+            values[known["place"].to_numpy()] = known[name].to_numpy()
+            sums.append(np.diff(np.concatenate([[0], np.cumsum(values[links])])[ends]))
+        columns = [rows[c] for c in ("doc_id", "n_a", "n_b", "n_groups", "n_groups")]
+        return pa.table([*columns, *map(pa.array, sums), rows["digest"]], RESULT)
+
+    schema = ", ".join(f"{c} {'string' if c == RESULT[-1] else 'long'}" for c in RESULT)
+    return aligned.drop("pairs", "times").groupBy("block").cogroup(known.groupBy("of")).applyInArrow(add_up, schema)
 
 
 def document_alignment(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -186,6 +186,15 @@ def test_alignment_matches_a_plain_version(spark, tokenizer_files):
     assert alignment.alignment(docs.limit(0), *tokenizer_files).count() == 0
 
 
+def test_aligned_documents_are_stored_one_by_one(spark, tokenizer_files):
+    docs = spark.createDataFrame([(i, f"text number {i}") for i in range(50)] + [(50, None)], "doc_id long, text string").coalesce(1)
+    rows = alignment.aligned_documents(docs, *tokenizer_files).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(51))
+    assert [len(r.links) for r in rows] == [4 * r.n_groups for r in rows]
+    # The pairs of a block are kept once, not with each document.
+    assert sum(r.pairs is not None for r in rows) == len({r.block for r in rows}) == 1
+
+
 def test_shared_ends_are_all_found():
     rng = np.random.default_rng(3)
     for share in (0.02, 0.3, 0.9):
