@@ -1,21 +1,23 @@
 """Exact top-k search by BM25 with block-max pruning.
 
-Every task indexes shards of the documents it reads and runs all queries on them. Scores
-use statistics of the whole collection, so the best of all shards merge to the exact
-answer. Within a shard, a query adds up the postings of its rare terms. For frequent terms
-it first takes the most that they give in each block of documents. Blocks where no sum of
-both can reach the query's k-th best score so far are skipped; the rest are scored, many
-queries at a time, and only the documents that can be among the best are scored exactly.
+All documents are indexed once, in shards that are stored and serve every pass over the
+queries. Scores use statistics of the whole collection, so the best of all shards merge to
+the exact answer. Within a shard, a query adds up the postings of its rare terms. For
+frequent terms it first takes the most that they give in each block of documents. Blocks
+where no sum of both can reach the query's k-th best score so far are skipped; the rest are
+scored, many queries at a time, and only the documents that can be among the best are
+scored exactly.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType
@@ -29,12 +31,17 @@ BLOCK = 16
 FREQUENT = 24
 # Bound on the query terms sent to all tasks at once; more queries run in several passes.
 PASS_TERMS = 4_000_000
-# A first pass over one in so many documents gives each query a score that its k-th best can't fall below.
+# Searching one in so many documents first gives each query a score that its k-th best can't fall below.
 FIRST_LOOK = 8
 # Queries run together on a shard, and the error that their rough scores may have.
 TOGETHER, SLACK = 64, 1e-2
+# Blocks are only skipped if fewer than this share of them is left.
+MOSTLY = 0.6
 SEPARATORS = bytes(32 if i < 128 and not chr(i).isalnum() and chr(i) != "_" else i for i in range(256))
 HITS = "query_id long, doc_id long, score double"
+# A shard: its documents and their lengths, its words and in how many documents each occurs,
+# and for every posting, in the order of words, the document's place (uint16) and the count (int32).
+INDEX = "docs array<long>, lengths array<long>, words array<binary>, sizes array<long>, places binary, counts binary"
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -54,9 +61,6 @@ class Queries:
     floor: np.ndarray
     mean_length: float = 1.0
 
-    def places(self) -> dict[bytes, int]:
-        return {word: i for i, word in enumerate(self.vocabulary.to_pylist())}
-
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[str | None]]]:
     ids, texts, chars = [], [], 0
@@ -72,39 +76,58 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, lis
         yield np.array(ids), texts
 
 
-def _postings(texts: list[str | None], places: dict[bytes, int]) -> tuple[np.ndarray, ...]:
-    """Term, document and count of every posting in the order of terms, and the documents' lengths in words."""
-    found, lengths = [], np.zeros(len(texts), np.int64)
-    for i, text in enumerate(texts):
-        words = words_of(text)
-        lengths[i] = len(words)
-        terms = np.fromiter(map(places.get, words, repeat(-1)), np.int64, len(words))
-        found.append(terms[terms >= 0] * len(texts) + i)
-    both, count = np.unique(np.concatenate(found), return_counts=True)
-    return both // len(texts), both % len(texts), count, lengths
+def _indexed(docs: DataFrame) -> DataFrame:
+    """Inverted indexes of the documents, one row per shard."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, texts in _shards(batches):
+            terms: defaultdict[bytes, int] = defaultdict()
+            terms.default_factory = terms.__len__
+            found, lengths = [], np.zeros(len(texts), np.int64)
+            for i, text in enumerate(texts):
+                words = words_of(text)
+                lengths[i] = len(words)
+                found.append(np.fromiter(map(terms.__getitem__, words), np.int64, len(words)) * len(texts) + i)
+            both, count = np.unique(np.concatenate(found), return_counts=True)
+            sizes = np.bincount(both // len(texts), minlength=len(terms))
+            numbers = [pa.array([column], pa.list_(pa.int64())) for column in (ids, lengths, sizes)]
+            postings = [pa.array([column.tobytes()]) for column in ((both % len(texts)).astype(np.uint16), count.astype(np.int32))]
+            yield pa.RecordBatch.from_arrays(
+                [*numbers[:2], pa.array([list(terms)], pa.list_(pa.binary())), numbers[2], *postings],
+                ["docs", "lengths", "words", "sizes", "places", "counts"],
+            )
+
+    return docs.mapInArrow(run, INDEX)
 
-class Shard:
-    """An inverted index of some documents, with the scores that each term gives them."""
 
-    def __init__(self, ids: np.ndarray, texts: list[str | None], queries: Queries, places: dict[bytes, int]) -> None:
-        self.ids, size = ids, len(ids)
-        term, self.doc, count, lengths = _postings(texts, places)
+class Shard:
+    """An inverted index of some documents, with the scores that each query term gives them."""
+
+    def __init__(self, row: dict[str, pa.Scalar], queries: Queries) -> None:
+        self.ids, lengths, sizes = (row[name].values.to_numpy() for name in ("docs", "lengths", "sizes"))
+        size, terms = len(self.ids), len(queries.weight)
+        term = pc.index_in(row["words"].values, value_set=queries.vocabulary).fill_null(-1).to_numpy()
+        asked = term >= 0
+        kept, term, sizes = np.repeat(asked, sizes), term[asked], sizes[asked]
+        self.doc = np.frombuffer(row["places"].as_buffer(), np.uint16)[kept].astype(np.int64)
+        count = np.frombuffer(row["counts"].as_buffer(), np.int32)[kept]
         norm = K1 * (1 - B + B * lengths / queries.mean_length)
-        self.score = queries.weight[term] * count * (K1 + 1) / (count + norm[self.doc])
-        self.begin = np.searchsorted(term, np.arange(len(queries.weight) + 1))
-        common = np.flatnonzero(np.diff(self.begin) * FREQUENT >= size)
-        self.column = np.full(len(queries.weight), -1)
+        self.score = np.repeat(queries.weight[term], sizes) * count * (K1 + 1) / (count + norm[self.doc])
+        self.begin, self.size = np.zeros(terms, np.int64), np.zeros(terms, np.int64)
+        self.begin[term], self.size[term] = np.cumsum(sizes) - sizes, sizes
+        common = np.flatnonzero(self.size * FREQUENT >= size)
+        self.column = np.full(terms, -1)
         self.column[common] = np.arange(len(common))
         self.full = np.zeros((-(-size // BLOCK) * BLOCK, len(common)))
-        dense = self.column[term] >= 0
-        self.full[self.doc[dense], self.column[term[dense]]] = self.score[dense]
+        column = np.repeat(self.column[term], sizes)
+        dense = column >= 0
+        self.full[self.doc[dense], column[dense]] = self.score[dense]
         self.rough = self.full.astype(np.float32)
         self.most = self.rough.reshape(-1, BLOCK, len(common)).max(axis=1)
 
     def _rare(self, terms: np.ndarray) -> np.ndarray:
         """What rare terms give each document."""
-        begin, sizes = self.begin[terms], self.begin[terms + 1] - self.begin[terms]
+        begin, sizes = self.begin[terms], self.size[terms]
         at = np.repeat(begin - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
         return np.bincount(self.doc[at], self.score[at], len(self.full))
 
@@ -117,55 +140,40 @@ class Shard:
         for i, column in enumerate(columns):
             asked[column, i] = 1
         most = partial.reshape(len(queries), -1, BLOCK).max(axis=2) + (self.most @ asked).T + SLACK
-        blocks = np.flatnonzero((most >= floors[:, None]).any(axis=0))
-        docs = (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel()
-        docs = docs[docs < len(self.ids)]
-        rough = partial[:, docs] + (self.rough[docs] @ asked).T
+        blocks = (most >= floors[:, None]).any(axis=0)
+        if blocks.mean() < MOSTLY:
+            docs = np.flatnonzero(np.repeat(blocks, BLOCK))
+            rough = partial[:, docs] + asked.T @ self.rough[docs].T
+        else:  # copying the blocks would take longer than scoring all
+            docs = np.arange(len(self.full))
+            rough = partial + asked.T @ self.rough.T
         for column, exact, bound, floor in zip(columns, partial, rough, floors, strict=True):
-            if len(docs) > k:
-                floor = max(floor, np.partition(bound, -k)[-k] - SLACK)
-            found = docs[bound >= max(floor - SLACK, 1e-9)]
+            reached = np.flatnonzero(bound >= max(floor - SLACK, 1e-9))
+            if len(reached) > k:
+                bound = bound[reached]
+                reached = reached[bound >= np.partition(bound, -k)[-k] - 2 * SLACK]
+            found = docs[reached]
             score = np.round(exact[found] + self.full[found[:, None], column].sum(axis=1), 9)
             keep = np.lexsort((self.ids[found], -score))[:k]
             keep = keep[score[keep] > 0]
             yield self.ids[found[keep]], score[keep]
 
 
-def _search(docs: DataFrame, queries: Queries, k: int) -> DataFrame:
+def _search(index: DataFrame, queries: Queries, k: int) -> DataFrame:
     """The k best documents of every shard for every query."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places = queries.places()
-        for ids, texts in _shards(batches):
-            shard = Shard(ids, texts, queries, places)
-            found = []
-            for i in range(0, len(queries.ids), TOGETHER):
-                bounds = queries.bounds[i : i + TOGETHER + 1]
-                found += shard.best(np.split(queries.terms[bounds[0] : bounds[-1]], bounds[1:-1] - bounds[0]), queries.floor[i : i + TOGETHER], k)
-            query = np.repeat(queries.ids, [len(f[0]) for f in found])
-            yield pa.RecordBatch.from_arrays([pa.array(query), *(pa.array(np.concatenate([f[i] for f in found])) for i in range(2))], ["query_id", "doc_id", "score"])
-
-    return docs.mapInArrow(run, HITS)
-
-
-def _statistics(docs: DataFrame, queries: Queries) -> tuple[int, float, np.ndarray]:
-    """Number of documents, their mean length, and in how many of them each term occurs."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, found = queries.places(), np.zeros(len(queries.vocabulary) + 2, np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                words = words_of(text.as_py())
-                found[-2:] += 1, len(words)
-                for place in map(places.get, set(words), repeat(-3)):
-                    found[place] += place != -3
-        at = np.flatnonzero(found)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(found[at])], ["place", "n"])
+            for row in range(batch.num_rows):
+                shard = Shard({name: batch[name][row] for name in batch.schema.names}, queries)
+                found = []
+                for i in range(0, len(queries.ids), TOGETHER):
+                    bounds = queries.bounds[i : i + TOGETHER + 1]
+                    found += shard.best(np.split(queries.terms[bounds[0] : bounds[-1]], bounds[1:-1] - bounds[0]), queries.floor[i : i + TOGETHER], k)
+                query = np.repeat(queries.ids, [len(f[0]) for f in found])
+                yield pa.RecordBatch.from_arrays([pa.array(query), *(pa.array(np.concatenate([f[i] for f in found])) for i in range(2))], ["query_id", "doc_id", "score"])
 
-    total = docs.mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
-    found = np.zeros(len(queries.vocabulary) + 2, np.int64)
-    found[total["place"]] = total["n"]
-    return int(found[-2]), float(max(1, found[-1]) / max(1, found[-2])), found[:-2]
+    return index.mapInArrow(run, HITS)
 
 
 def _collected(rows: DataFrame) -> Queries | None:
@@ -198,20 +206,30 @@ def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
     asked = queries.filter("query_id is not null").groupBy(F.col("query_id").cast("long").alias("query_id")).agg(F.min("text").alias("text"))
     asked = stored(asked.select("query_id", _terms("text").alias("terms")).filter("size(terms) > 0"), "queries")
     passes = -(-(asked.agg(F.sum(F.size("terms"))).first()[0] or 0) // PASS_TERMS)
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LOWEST_ID)).alias("doc"), "text")
     hits = docs.sparkSession.createDataFrame([], HITS)
+    if passes:
+        texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LOWEST_ID)).alias("doc"), "text")
+        early = F.pmod(F.xxhash64("doc"), F.lit(FIRST_LOOK)) == 0
+        sample = texts.filter(early).repartition(max(1, docs.count() // FIRST_LOOK // SHARD_DOCS))
+        index = stored(_indexed(sample).withColumn("early", F.lit(True)).unionByName(_indexed(texts.filter(~early)).withColumn("early", F.lit(False))), "index")
+        size, length = index.agg(F.sum(F.size("docs")), F.sum(F.expr("aggregate(lengths, 0L, (a, b) -> a + b)"))).first()
+        pairs = index.select(F.explode(F.arrays_zip("words", "sizes")).alias("pair")).select("pair.*")
+        frequency = stored(pairs.groupBy("words").agg(F.sum("sizes").alias("n")), "words")
     for i in range(passes):
-        block = _collected(asked.filter(F.pmod(F.xxhash64("query_id"), F.lit(passes)) == i))
+        rows = asked.filter(F.pmod(F.xxhash64("query_id"), F.lit(passes)) == i)
+        block = _collected(rows)
         if block is None:
             continue
-        size, block.mean_length, found = _statistics(texts, block)
-        block.weight = np.log(1 + (size - found + 0.5) / (found + 0.5))
-        sample = texts.filter(F.pmod(F.xxhash64("doc"), F.lit(FIRST_LOOK)) == 0)
-        look = _search(sample.repartition(max(1, size // FIRST_LOOK // SHARD_DOCS)), block, k)
+        known = frequency.join(rows.select(F.explode("terms").alias("words")).distinct(), "words").toArrow()
+        found = np.zeros(len(block.vocabulary))
+        found[pc.index_in(known["words"], value_set=block.vocabulary).to_numpy()] = known["n"].to_numpy()
+        block.weight = np.log(1 + ((size or 0) - found + 0.5) / (found + 0.5))
+        block.mean_length = max(1, length or 0) / max(1, size or 0)
+        look = stored(_search(index.filter("early").drop("early"), block, k), "hits")
         kth = _best(look, k).filter(F.col("rank") == k).select("query_id", "score").toPandas()
         floors = dict(zip(kth["query_id"], kth["score"], strict=True))
         block.floor = np.array([floors.get(q, 0.0) for q in block.ids.tolist()])
-        hits = hits.unionByName(stored(_search(texts, block, k), "hits"))
+        hits = hits.unionByName(look).unionByName(stored(_search(index.filter("not early").drop("early"), block, k), "hits"))
     return _best(hits, k).select("query_id", "rank", F.when(F.col("doc_id") != LOWEST_ID, F.col("doc_id")).alias("doc_id"), "score")
 
 

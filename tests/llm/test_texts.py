@@ -39,6 +39,27 @@ def test_search_matches_brute_force(spark):
     assert search.top_documents(docs, asked.limit(0)).count() == 0
 
 
+def test_search_reads_documents_equally_often_for_one_pass_and_for_many(spark, monkeypatch):
+    texts = [f"w{i % 7} w{i % 11} w{i % 13}" for i in range(60)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    asked = rows.filter("doc_id % 5 = 0").withColumnRenamed("doc_id", "query_id")
+    reads, results = [], []
+    for terms in (1000, 9):
+        monkeypatch.setattr(search, "PASS_TERMS", terms)
+        read = spark.sparkContext.accumulator(0)
+
+        def count(batches, read=read):
+            for batch in batches:
+                read.add(batch.num_rows)
+                yield batch
+
+        found = search.top_documents(rows.mapInArrow(count, rows.schema), asked, k=3)
+        results.append(sorted(map(tuple, found.collect())))
+        reads.append(read.value)
+    assert results[0] == results[1]
+    assert reads[0] == reads[1]
+
+
 def test_quality_is_learned_from_half_and_right_on_the_rest(spark):
     rng = random.Random(4)
     good = [" ".join(rng.choices(["tea", "house", "green", "walks", "over"], k=60)) + "." for _ in range(150)]
