@@ -1,8 +1,8 @@
 """Exact top-k search by BM25 with block-max pruning.
 
-All documents are indexed once, in shards that are stored and serve every pass over the
-queries. Scores use statistics of the whole collection, so the best of all shards merge to
-the exact answer. Within a shard, a query adds up the postings of its rare terms. For
+All documents are indexed once, in small parts that are stored and serve every pass over the
+queries. A task searches several parts together, as a shard. Scores use statistics of the
+whole collection, so the best of all shards merge to the exact answer. Within a shard, a query adds up the postings of its rare terms. For
 frequent terms it first takes the most that they give in each block of documents. Blocks
 where no sum of both can reach the query's k-th best score so far are skipped; the rest are
 scored, many queries at a time, and only the documents that can be among the best are
@@ -25,7 +25,9 @@ from pyspark.sql.types import ArrayType, BinaryType
 from stockwise.llm.tables import LOWEST_ID, read_table, stored
 
 K1, B = 1.2, 0.75
-SHARD_DOCS, SHARD_CHARS = 8192, 1 << 25
+# Parts are stored as single rows, so they are small; a shard takes parts until it holds so many documents or postings.
+PART_DOCS, PART_CHARS = 1024, 1 << 22
+SHARD_DOCS, SHARD_POSTINGS, SMALL_REST = 8192, 1 << 22, 0.25
 BLOCK = 16
 # A term is frequent in a shard if it occurs in one of so many documents.
 FREQUENT = 24
@@ -39,9 +41,11 @@ TOGETHER, SLACK = 64, 1e-2
 MOSTLY = 0.6
 SEPARATORS = bytes(32 if i < 128 and not chr(i).isalnum() and chr(i) != "_" else i for i in range(256))
 HITS = "query_id long, doc_id long, score double"
-# A shard: its documents and their lengths, its words and in how many documents each occurs,
-# and for every posting, in the order of words, the document's place (uint16) and the count (int32).
-INDEX = "docs array<long>, lengths array<long>, words array<binary>, sizes array<long>, places binary, counts binary"
+# A part: its documents and their lengths; its words joined, and for each the length in bytes and in how many documents
+# it occurs (int32); for every posting, in the order of words, the document's place (uint16) and the count (int32).
+INDEX = "docs array<long>, lengths array<long>, words binary, widths binary, sizes binary, places binary, counts binary"
+# Rows of an index are large, so a writer looks at what it holds after each of them.
+LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.block.size.row.check.min": "1", "parquet.block.size": str(1 << 25)}
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -62,14 +66,14 @@ class Queries:
     mean_length: float = 1.0
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[str | None]]]:
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[str | None]]]:
     ids, texts, chars = [], [], 0
     for batch in batches:
-        for doc, text in zip(batch["doc"].to_pylist(), batch["text"], strict=True):
-            ids.append(doc)
+        for doc, text in zip(batch["doc"], batch["text"], strict=True):
+            ids.append(doc.as_py())
             texts.append(text.as_py())
             chars += len(texts[-1] or "")
-            if len(ids) >= SHARD_DOCS or chars >= SHARD_CHARS:
+            if len(ids) >= PART_DOCS or chars >= PART_CHARS:
                 yield np.array(ids), texts
                 ids, texts, chars = [], [], 0
     if ids:
@@ -77,10 +81,10 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, lis
 
 
 def _indexed(docs: DataFrame) -> DataFrame:
-    """Inverted indexes of the documents, one row per shard."""
+    """Inverted indexes of the documents, one row per part."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in _shards(batches):
+        for ids, texts in _parts(batches):
             terms: defaultdict[bytes, int] = defaultdict()
             terms.default_factory = terms.__len__
             found, lengths = [], np.zeros(len(texts), np.int64)
@@ -89,39 +93,80 @@ def _indexed(docs: DataFrame) -> DataFrame:
                 lengths[i] = len(words)
                 found.append(np.fromiter(map(terms.__getitem__, words), np.int64, len(words)) * len(texts) + i)
             both, count = np.unique(np.concatenate(found), return_counts=True)
-            sizes = np.bincount(both // len(texts), minlength=len(terms))
-            numbers = [pa.array([column], pa.list_(pa.int64())) for column in (ids, lengths, sizes)]
-            postings = [pa.array([column.tobytes()]) for column in ((both % len(texts)).astype(np.uint16), count.astype(np.int32))]
+            widths = np.fromiter(map(len, terms), np.int32, len(terms))
+            sizes = np.bincount(both // len(texts), minlength=len(terms)).astype(np.int32)
+            packed = [widths, sizes, (both % len(texts)).astype(np.uint16), count.astype(np.int32)]
             yield pa.RecordBatch.from_arrays(
-                [*numbers[:2], pa.array([list(terms)], pa.list_(pa.binary())), numbers[2], *postings],
-                ["docs", "lengths", "words", "sizes", "places", "counts"],
+                [*(pa.array([column], pa.list_(pa.int64())) for column in (ids, lengths)), *(pa.array([column]) for column in (b"".join(terms), *(p.tobytes() for p in packed)))],
+                ["docs", "lengths", "words", "widths", "sizes", "places", "counts"],
             )
 
     return docs.mapInArrow(run, INDEX)
 
 
+Part = dict[str, pa.Scalar]
+
+
+def _numbers(part: Part, name: str, kind: type = np.int32) -> np.ndarray:
+    return np.frombuffer(part[name].as_buffer(), kind)
+
+
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Part]]:
+    """Parts of an index in groups that are searched together; a small rest joins the group before it."""
+    parts, shares = [], []
+    for batch in batches:
+        for row in range(batch.num_rows):
+            parts.append({name: batch[name][row] for name in batch.schema.names})
+            shares.append(max(len(parts[-1]["docs"]) / SHARD_DOCS, _numbers(parts[-1], "sizes").sum() / SHARD_POSTINGS))
+            if sum(shares) >= 1 + SMALL_REST:
+                full = int(np.searchsorted(np.cumsum(shares), 1)) + 1
+                yield parts[:full]
+                parts, shares = parts[full:], shares[full:]
+    if parts:
+        yield parts
+
+
+def _places_in(vocabulary: pa.Array, parts: list[Part]) -> list[np.ndarray]:
+    """The place in ``vocabulary`` of each word of each part, -1 for words that it lacks."""
+    widths = [_numbers(part, "widths") for part in parts]
+    ends = np.cumsum(np.concatenate([[0], *widths]), dtype=np.int32)
+    joined = b"".join(part["words"].as_buffer() for part in parts)
+    words = pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(joined)])
+    found = pc.index_in(words, value_set=vocabulary).fill_null(-1).to_numpy()
+    return np.split(found, np.cumsum([len(w) for w in widths])[:-1])
+
+
 class Shard:
     """An inverted index of some documents, with the scores that each query term gives them."""
 
-    def __init__(self, row: dict[str, pa.Scalar], queries: Queries) -> None:
-        self.ids, lengths, sizes = (row[name].values.to_numpy() for name in ("docs", "lengths", "sizes"))
+    def __init__(self, parts: list[Part], queries: Queries) -> None:
+        self.ids = np.concatenate([part["docs"].values.to_numpy() for part in parts])
         size, terms = len(self.ids), len(queries.weight)
-        term = pc.index_in(row["words"].values, value_set=queries.vocabulary).fill_null(-1).to_numpy()
-        asked = term >= 0
-        kept, term, sizes = np.repeat(asked, sizes), term[asked], sizes[asked]
-        self.doc = np.frombuffer(row["places"].as_buffer(), np.uint16)[kept].astype(np.int64)
-        count = np.frombuffer(row["counts"].as_buffer(), np.int32)[kept]
-        norm = K1 * (1 - B + B * lengths / queries.mean_length)
-        self.score = np.repeat(queries.weight[term], sizes) * count * (K1 + 1) / (count + norm[self.doc])
-        self.begin, self.size = np.zeros(terms, np.int64), np.zeros(terms, np.int64)
-        self.begin[term], self.size[term] = np.cumsum(sizes) - sizes, sizes
-        common = np.flatnonzero(self.size * FREQUENT >= size)
-        self.column = np.full(terms, -1)
+        places = _places_in(queries.vocabulary, parts)
+        self.size = np.zeros(terms, np.int32)
+        for part, term in zip(parts, places, strict=True):
+            self.size[term[term >= 0]] += _numbers(part, "sizes")[term >= 0]
+        self.begin = np.cumsum(self.size, dtype=np.int32) - self.size
+        common = np.flatnonzero(self.size * FREQUENT >= max(1, size))
+        self.column = np.full(terms, -1, np.int32)
         self.column[common] = np.arange(len(common))
+        self.doc, self.score = np.zeros(self.size.sum(), np.uint16), np.zeros(self.size.sum())
         self.full = np.zeros((-(-size // BLOCK) * BLOCK, len(common)))
-        column = np.repeat(self.column[term], sizes)
-        dense = column >= 0
-        self.full[self.doc[dense], column[dense]] = self.score[dense]
+        free, first = self.begin.copy(), 0
+        for part, term in zip(parts, places, strict=True):
+            asked, sizes = term >= 0, _numbers(part, "sizes")
+            kept, term, sizes = np.repeat(asked, sizes), term[asked], sizes[asked]
+            doc, count = _numbers(part, "places", np.uint16)[kept], _numbers(part, "counts")[kept]
+            lengths = part["lengths"].values.to_numpy()
+            norm = K1 * (1 - B + B * lengths / queries.mean_length)
+            score = np.repeat(queries.weight[term], sizes) * count * (K1 + 1) / (count + norm[doc])
+            at = np.repeat(free[term] - np.cumsum(sizes) + sizes, sizes) + np.arange(len(doc))
+            self.doc[at], self.score[at] = doc + first, score
+            column = np.repeat(self.column[term], sizes)
+            dense = column >= 0
+            self.full[doc[dense] + first, column[dense]] = score[dense]
+            free[term] += sizes
+            first += len(lengths)
         self.rough = self.full.astype(np.float32)
         self.most = self.rough.reshape(-1, BLOCK, len(common)).max(axis=1)
 
@@ -163,19 +208,35 @@ def _search(index: DataFrame, queries: Queries, k: int) -> DataFrame:
     """The k best documents of every shard for every query."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                shard = Shard({name: batch[name][row] for name in batch.schema.names}, queries)
-                found = []
-                for i in range(0, len(queries.ids), TOGETHER):
-                    bounds = queries.bounds[i : i + TOGETHER + 1]
-                    found += shard.best(np.split(queries.terms[bounds[0] : bounds[-1]], bounds[1:-1] - bounds[0]), queries.floor[i : i + TOGETHER], k)
-                query = np.repeat(queries.ids, [len(f[0]) for f in found])
-                yield pa.RecordBatch.from_arrays([pa.array(query), *(pa.array(np.concatenate([f[i] for f in found])) for i in range(2))], ["query_id", "doc_id", "score"])
+        for parts in _shards(batches):
+            shard = Shard(parts, queries)
+            found = []
+            for i in range(0, len(queries.ids), TOGETHER):
+                bounds = queries.bounds[i : i + TOGETHER + 1]
+                found += shard.best(np.split(queries.terms[bounds[0] : bounds[-1]], bounds[1:-1] - bounds[0]), queries.floor[i : i + TOGETHER], k)
+            query = np.repeat(queries.ids, [len(f[0]) for f in found])
+            yield pa.RecordBatch.from_arrays([pa.array(query), *(pa.array(np.concatenate([f[i] for f in found])) for i in range(2))], ["query_id", "doc_id", "score"])
 
     return index.mapInArrow(run, HITS)
 
 
+def _frequencies(index: DataFrame, vocabulary: pa.Array) -> np.ndarray:
+    """In how many documents each word of ``vocabulary`` occurs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(len(vocabulary), np.int64)
+        for parts in _shards(batches):
+            for part, term in zip(parts, _places_in(vocabulary, parts), strict=True):
+                n[term[term >= 0]] += _numbers(part, "sizes")[term >= 0]
+        term = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(term), pa.array(n[term])], ["term", "n"])
+
+    known = index.select("docs", "words", "widths", "sizes").mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    found = np.zeros(len(vocabulary))
+    found[known["term"].to_numpy()] = known["n"].to_numpy()
+    return found
+
+
 def _collected(rows: DataFrame) -> Queries | None:
     table = rows.select("query_id", "terms").toArrow()
     if not table.num_rows:
@@ -185,7 +246,7 @@ def _collected(rows: DataFrame) -> Queries | None:
     bounds = np.concatenate([[0], np.cumsum(terms.value_lengths().to_numpy())])
     size = len(words.dictionary)
     return Queries(
-        table["query_id"].to_numpy(), bounds, words.indices.to_numpy().astype(np.int64), words.dictionary,
+        table["query_id"].to_numpy(), bounds, words.indices.to_numpy(), words.dictionary,
         np.zeros(size), np.zeros(table.num_rows),
     )
 
@@ -204,25 +265,22 @@ def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
     queries without an id are left out. Rows repeating a document are documents of their own.
     """
     asked = queries.filter("query_id is not null").groupBy(F.col("query_id").cast("long").alias("query_id")).agg(F.min("text").alias("text"))
-    asked = stored(asked.select("query_id", _terms("text").alias("terms")).filter("size(terms) > 0"), "queries")
+    # Words are stored before they are looked at: a filter on them would split each text twice, in Python processes of its own.
+    asked = stored(asked.select("query_id", _terms("text").alias("terms")), "queries").filter("size(terms) > 0")
     passes = -(-(asked.agg(F.sum(F.size("terms"))).first()[0] or 0) // PASS_TERMS)
-    hits = docs.sparkSession.createDataFrame([], HITS)
+    hits = docs.sparkSession.range(0).selectExpr("id as query_id", "id as doc_id", "double(id) as score")
     if passes:
         texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LOWEST_ID)).alias("doc"), "text")
         early = F.pmod(F.xxhash64("doc"), F.lit(FIRST_LOOK)) == 0
         sample = texts.filter(early).repartition(max(1, docs.count() // FIRST_LOOK // SHARD_DOCS))
-        index = stored(_indexed(sample).withColumn("early", F.lit(True)).unionByName(_indexed(texts.filter(~early)).withColumn("early", F.lit(False))), "index")
+        index = stored(_indexed(sample).withColumn("early", F.lit(True)).unionByName(_indexed(texts.filter(~early)).withColumn("early", F.lit(False))), "index", LARGE_ROWS)
         size, length = index.agg(F.sum(F.size("docs")), F.sum(F.expr("aggregate(lengths, 0L, (a, b) -> a + b)"))).first()
-        pairs = index.select(F.explode(F.arrays_zip("words", "sizes")).alias("pair")).select("pair.*")
-        frequency = stored(pairs.groupBy("words").agg(F.sum("sizes").alias("n")), "words")
     for i in range(passes):
         rows = asked.filter(F.pmod(F.xxhash64("query_id"), F.lit(passes)) == i)
         block = _collected(rows)
         if block is None:
             continue
-        known = frequency.join(rows.select(F.explode("terms").alias("words")).distinct(), "words").toArrow()
-        found = np.zeros(len(block.vocabulary))
-        found[pc.index_in(known["words"], value_set=block.vocabulary).to_numpy()] = known["n"].to_numpy()
+        found = _frequencies(index, block.vocabulary)
         block.weight = np.log(1 + ((size or 0) - found + 0.5) / (found + 0.5))
         block.mean_length = max(1, length or 0) / max(1, size or 0)
         look = stored(_search(index.filter("early").drop("early"), block, k), "hits")

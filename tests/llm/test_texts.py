@@ -60,6 +60,27 @@ def test_search_reads_documents_equally_often_for_one_pass_and_for_many(spark, m
     assert reads[0] == reads[1]
 
 
+def test_search_holds_little_at_once_and_splits_each_query_once(spark, monkeypatch):
+    rows = spark.createDataFrame([(i, f"all w{i % 50} u{i}") for i in range(2600)], "doc_id long, text string").coalesce(1)
+    plans, tables, store = {}, {}, search.stored
+
+    def kept(df, name, *options):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        tables[name] = store(df, name, *options)
+        return tables[name]
+
+    monkeypatch.setattr(search, "stored", kept)
+    asked = rows.filter("doc_id % 100 = 7").withColumnRenamed("doc_id", "query_id")
+    found: dict = {}
+    for r in search.top_documents(rows, asked, k=4).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.doc_id)
+    assert found == {q: [q, *[i for i in range(7, 2600, 50) if i != q][:3]] for q in range(7, 2600, 100)}
+    sizes = [len(r.docs) for r in tables["index"].select("docs").collect()]
+    assert sum(sizes) == 2600
+    assert max(sizes) <= 1024
+    assert plans["queries"].count("ArrowEvalPython") == 1
+
+
 def test_quality_is_learned_from_half_and_right_on_the_rest(spark):
     rng = random.Random(4)
     good = [" ".join(rng.choices(["tea", "house", "green", "walks", "over"], k=60)) + "." for _ in range(150)]
